@@ -50,13 +50,8 @@ def _split(parsed: DataFrame, reason: Column, good_cols: list[Column], input_col
     return Parsed(good, bad)
 
 
-def parse_int_readings(lines: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> Parsed:
-    """``name,time,value`` lines to ``(name STRING, time BIGINT, value BIGINT)``.
-
-    A line is good when it has at least three fields and fields 2 and 3 are an
-    optional sign and ASCII digits fitting 64 bits.  The name is kept exactly
-    as written: no trimming, case kept, a byte-order mark kept.
-    """
+def classify_int_lines(lines: DataFrame) -> DataFrame:
+    """Input lines with ``name``, ``time``, ``value`` and a ``reason`` (null when good)."""
     f = comma_fields()
     staged = lines.select(
         *lines.columns,
@@ -71,17 +66,25 @@ def parse_int_readings(lines: DataFrame, keep: tuple[str, ...] = ("line_id",)) -
         .when(F.col("time").isNull(), F.lit("time is not a 64-bit integer"))
         .when(F.col("value").isNull(), F.lit("value is not a 64-bit integer"))
     )
-    good_cols = [F.col(c) for c in keep] + [F.col("name"), F.col("time"), F.col("value")]
-    return _split(staged, reason, good_cols, lines.columns)
+    return staged.withColumn(REASON, reason)
 
 
-def parse_float_readings(lines: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> Parsed:
-    """``id, timestamp, temperature`` lines to ``(id STRING, timestamp BIGINT, temperature DOUBLE)``.
+def parse_int_readings(lines: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> Parsed:
+    """``name,time,value`` lines to ``(name STRING, time BIGINT, value BIGINT)``.
 
-    The first three fields are trimmed of characters at or below U+0020
-    (spaces, tabs, carriage returns).  The timestamp is a 64-bit integer and
-    the temperature any decimal ``Double.parseDouble`` reads, NaN included.
+    A line is good when it has at least three fields and fields 2 and 3 are an
+    optional sign and ASCII digits fitting 64 bits.  The name is kept exactly
+    as written: no trimming, case kept, a byte-order mark kept.
     """
+    staged = classify_int_lines(lines)
+    good_cols = [F.col(c) for c in keep] + [F.col("name"), F.col("time"), F.col("value")]
+    good = staged.where(F.col(REASON).isNull()).select(*good_cols)
+    bad = staged.where(F.col(REASON).isNotNull()).select(*lines.columns, REASON)
+    return Parsed(good, bad)
+
+
+def classify_float_lines(lines: DataFrame) -> DataFrame:
+    """Input lines with ``id``, ``timestamp``, ``temperature`` and a ``reason`` (null when good)."""
     f = comma_fields()
     staged = lines.select(
         *lines.columns,
@@ -100,8 +103,21 @@ def parse_float_readings(lines: DataFrame, keep: tuple[str, ...] = ("line_id",))
         .when(F.col("timestamp").isNull(), F.lit("timestamp is not a 64-bit integer"))
         .when(F.col("temperature").isNull(), F.lit("temperature is not a decimal number"))
     )
+    return staged.withColumn(REASON, reason)
+
+
+def parse_float_readings(lines: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> Parsed:
+    """``id, timestamp, temperature`` lines to ``(id STRING, timestamp BIGINT, temperature DOUBLE)``.
+
+    The first three fields are trimmed of characters at or below U+0020
+    (spaces, tabs, carriage returns).  The timestamp is a 64-bit integer and
+    the temperature any decimal ``Double.parseDouble`` reads, NaN included.
+    """
+    staged = classify_float_lines(lines)
     good_cols = [F.col(c) for c in keep] + [F.col("id"), F.col("timestamp"), F.col("temperature")]
-    return _split(staged, reason, good_cols, lines.columns)
+    good = staged.where(F.col(REASON).isNull()).select(*good_cols)
+    bad = staged.where(F.col(REASON).isNotNull()).select(*lines.columns, REASON)
+    return Parsed(good, bad)
 
 
 def parse_pairs(lines: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> Parsed:
