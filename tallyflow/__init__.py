@@ -12,4 +12,13 @@ Streaming source where the semantics allow it.  Sub-packages:
 * ``plans``      -- ready-made jobs over the message, reading and text tables
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Python workers on a cluster need not have this package installed: functions
+# from it that run inside tasks (user folds, state functions, partition hooks)
+# are shipped with the task by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -7,11 +7,21 @@ retries, which repeat a message under a new offset, are separate records.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.operators import messages as msg
-from tallyflow.operators.ordering import COUNT, NEXT, bucketize, default_bucket_count, keyed_scan
+from tallyflow.operators import user
+from tallyflow.operators.ordering import (
+    COUNT,
+    MAX_BEFORE,
+    NEXT,
+    bucketize,
+    default_bucket_count,
+    keyed_scan,
+    order_splits,
+)
 from tallyflow.sinks.files import append_table
 from tallyflow.sources.tables import load_table
 
@@ -219,3 +229,70 @@ def approx_active_names_per_minute(spark: SparkSession, data_dir: str) -> DataFr
         (F.col("window_start_ms") + 60000).alias("window_end_ms"),
         "approx_names",
     )
+
+
+def count_window_rows(group: pd.DataFrame) -> pd.DataFrame:
+    """An example window function: the number of messages of a name in a window."""
+    return pd.DataFrame(
+        {
+            "name": [group["name"].iloc[0]],
+            "window_start_ms": [group["window_start_ms"].iloc[0]],
+            "window_end_ms": [group["window_end_ms"].iloc[0]],
+            "count": [len(group)],
+        }
+    )
+
+
+def window_apply_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A user function applied to all messages of each name and 2-second window."""
+    d = decoded_records(spark, data_dir).select("name", "time_long")
+    return user.window_apply(
+        d,
+        ["name"],
+        "time_long",
+        WINDOW_MS,
+        count_window_rows,
+        "name STRING, window_start_ms LONG, window_end_ms LONG, count LONG",
+    )
+
+
+def partition_watermark_window_counts(
+    spark: SparkSession, data_dir: str, interval_ms: int = 200, n_buckets: int | None = None
+) -> DataFrame:
+    """Per name 2-second window counts under a watermark that waits for every partition.
+
+    Each topic partition tracks the greatest event time it has delivered; the
+    watermark is the smallest of these, and is unset until every partition
+    has delivered a record.  It is emitted periodically: records arriving in
+    one ``interval_ms`` period of broker time are judged against the watermark
+    reached by all earlier periods.  A record is dropped when its window's last
+    millisecond is at or below that watermark.
+
+    The per-partition maxima are one row per period (a pivot over the topic's
+    partitions), folded over periods with the parallel prefix scan.
+    """
+    d = decoded_records(spark, data_dir).select("topic_partition", "broker_time", "name", "time_long")
+    period = F.floor(msg.arrival_micros() / (interval_ms * 1000)).cast("bigint")
+    d = d.withColumn("_period", period)
+    per = d.groupBy("_period").pivot("topic_partition").agg(F.max("time_long"))
+    parts = [c for c in per.columns if c != "_period"]
+    renamed = per.select("_period", *[F.col(f"`{p}`").alias(f"_p{i}") for i, p in enumerate(parts)])
+    n = n_buckets or default_bucket_count(spark)
+    rows = bucketize(renamed, F.col("_period"), order_splits(renamed, F.col("_period"), n))
+    specs = {f"_m{i}": (MAX_BEFORE, F.col(f"_p{i}")) for i in range(len(parts))}
+    scanned = keyed_scan(rows, keys=[], order=["_period"], specs=specs)
+    maxima = [F.col(f"_m{i}") for i in range(len(parts))]
+    every = F.lit(True)
+    for m in maxima:
+        every = every & m.isNotNull()
+    watermark = F.when(every, F.least(*maxima)) if len(maxima) > 1 else maxima[0]
+    marks = scanned.select("_period", watermark.alias("_watermark"))
+    start = msg.window_start("time_long", WINDOW_MS)
+    flagged = d.join(marks, "_period").withColumn("window_start_ms", start)
+    kept = flagged.where(~msg.is_late(F.col("window_start_ms"), F.col("_watermark"), WINDOW_MS))
+    return kept.groupBy("name", "window_start_ms").agg(F.count(F.lit(1)).alias("count")).select(
+        "name",
+        "window_start_ms",
+        (F.col("window_start_ms") + WINDOW_MS).alias("window_end_ms"),
+        "count",
+    )

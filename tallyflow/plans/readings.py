@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.functions.text import is_blank, utf16_length
-from tallyflow.operators import parsing, routing, running
+from tallyflow.operators import parsing, routing, running, user
 from tallyflow.operators.ordering import COUNT, NEXT, keyed_scan, with_order_buckets
 from tallyflow.operators.tokens import COMMA, explode_tokens
 from tallyflow.plans.messages import INACTIVITY_MS, inactivity_rows
@@ -139,3 +139,21 @@ def readings_index_docs(spark: SparkSession, data_dir: str) -> DataFrame:
 def readings_for_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows an append into a ``(name, time, value)`` table receives."""
     return good_readings(spark, data_dir).select("name", "time", "value")
+
+
+def keep_latest_time_max_value(acc: tuple, row: tuple) -> tuple:
+    """An example fold: the key, the new row's time and the greater value."""
+    return (acc[0], row[1], max(acc[2], row[2]))
+
+
+def running_reduce_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each probe's readings folded in line order with a user function, every step emitted."""
+    r = good_readings(spark, data_dir)
+    return user.running_reduce(
+        r,
+        "name",
+        ["line_id"],
+        ["name", "time", "value"],
+        keep_latest_time_max_value,
+        "line_id LONG, name STRING, time LONG, value LONG",
+    )

@@ -78,3 +78,26 @@ def temps_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     run_to_end(jobs.upsert_temperatures_stream(lines, f"{run}/table", f"{run}/checkpoint", initial))
     current = jobs.current_snapshot(spark, f"{run}/table")
     return current if current is not None else initial
+
+
+def keyed_process_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User logic with per-name state and event-time timers over the message stream.
+
+    The example logic counts a name's messages and reports the count once the
+    name has been silent for 60 seconds of event time.
+    """
+    from tallyflow.operators.user import CountWithTimeout, keyed_process
+
+    run = new_run_dir(spark, "keyed_process_user")
+    records = table_stream(spark, data_dir, "message_log")
+    decoded = msg.classify_payloads(records).where(F.col("condition") == msg.DECODED)
+    timed = decoded.select(
+        "name", "time_long", *msg.ARRIVAL_ORDER, F.timestamp_millis("time_long").alias("event_ts")
+    )
+    out = keyed_process(timed, ["name"], "event_ts", CountWithTimeout(), order=msg.ARRIVAL_ORDER)
+    run_to_end(
+        out.writeStream.format("parquet")
+        .option("path", f"{run}/out")
+        .option("checkpointLocation", f"{run}/checkpoint")
+    )
+    return spark.read.schema(CountWithTimeout.output_schema).parquet(f"{run}/out")
