@@ -30,15 +30,30 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Separator patterns that match exactly one character of a fixed set, with
+# that set: for these the trailing separators can be trimmed without a regex.
+_SINGLE_CHAR_PATTERNS = {
+    ",": ",",
+    " ": " ",
+    "\t": "\t",
+    "[ \\t\\n\\x0B\\f\\r]": " \t\n\x0b\x0c\r",
+}
+
+
 def java_split(text: Column | str, pattern: str) -> Column:
     """``String.split(pattern)``: split on every match, drop trailing empty strings.
 
     An empty input gives ``[""]``; an input made only of separators gives ``[]``.
     Spark's ``split`` keeps trailing empty strings, so the trailing run of
-    separators is removed first.  ``pattern`` is a Java regular expression.
+    separators is removed first: with a character-set trim for one-character
+    separators, else with a regular expression.  ``pattern`` is a Java regex.
     """
     t = _col(text)
-    stripped = F.regexp_replace(t, f"(?:{pattern})+\\z", "")
+    chars = _SINGLE_CHAR_PATTERNS.get(pattern)
+    if chars is not None:
+        stripped = F.rtrim(t, F.lit(chars))
+    else:
+        stripped = F.regexp_replace(t, f"(?:{pattern})+\\z", "")
     return (
         F.when(t == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))

@@ -50,10 +50,15 @@ def _split(parsed: DataFrame, reason: Column, good_cols: list[Column], input_col
     return Parsed(good, bad)
 
 
+def _with_fields(lines: DataFrame) -> DataFrame:
+    """The input with ``_f``: its comma fields, computed once per line."""
+    return lines.select(*lines.columns, comma_fields().alias("_f"))
+
+
 def classify_int_lines(lines: DataFrame) -> DataFrame:
     """Input lines with ``name``, ``time``, ``value`` and a ``reason`` (null when good)."""
-    f = comma_fields()
-    staged = lines.select(
+    f = F.col("_f")
+    staged = _with_fields(lines).select(
         *lines.columns,
         F.get(f, 0).alias("name"),
         parse_long(F.get(f, 1)).alias("time"),
@@ -85,8 +90,8 @@ def parse_int_readings(lines: DataFrame, keep: tuple[str, ...] = ("line_id",)) -
 
 def classify_float_lines(lines: DataFrame) -> DataFrame:
     """Input lines with ``id``, ``timestamp``, ``temperature`` and a ``reason`` (null when good)."""
-    f = comma_fields()
-    staged = lines.select(
+    f = F.col("_f")
+    staged = _with_fields(lines).select(
         *lines.columns,
         java_trim(F.get(f, 0)).alias("id"),
         java_trim(F.get(f, 1)).alias("_ts_text"),
@@ -122,8 +127,8 @@ def parse_float_readings(lines: DataFrame, keep: tuple[str, ...] = ("line_id",))
 
 def parse_pairs(lines: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> Parsed:
     """The first two comma-separated fields as a ``(key, value)`` pair of strings."""
-    f = comma_fields()
-    staged = lines.select(
+    f = F.col("_f")
+    staged = _with_fields(lines).select(
         *lines.columns,
         F.get(f, 0).alias("key"),
         F.get(f, 1).alias("value"),
@@ -140,8 +145,8 @@ def keyed_times(lines: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> Parse
     The inactivity jobs need only these two fields, so a line with a bad value
     field still counts.
     """
-    f = comma_fields()
-    staged = lines.select(
+    f = F.col("_f")
+    staged = _with_fields(lines).select(
         *lines.columns,
         F.get(f, 0).alias("name"),
         parse_long(F.get(f, 1)).alias("time"),

@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 
 from tallyflow.operators import messages as msg
 from tallyflow.operators import user
+from tallyflow.operators.inactivity import inactivity_alerts
 from tallyflow.operators.ordering import (
-    COUNT,
     MAX_BEFORE,
-    NEXT,
     bucketize,
     default_bucket_count,
     keyed_scan,
@@ -200,22 +199,9 @@ def name_inactivity_alerts(
     records = topic_records(spark, data_dir)
     splits = msg.arrival_splits(records, n_buckets or default_bucket_count(spark))
     d = decoded_records(spark, data_dir).select(*msg.ARRIVAL_ORDER, "name", "time_long")
-    rows = bucketize(d, msg.arrival_micros(), splits)
-    scanned = keyed_scan(
-        rows,
-        keys=["name"],
-        order=msg.ARRIVAL_ORDER,
-        specs={"count": (COUNT, None), "next_time": (NEXT, F.col("time_long"))},
+    return inactivity_alerts(
+        d, "name", msg.ARRIVAL_ORDER, "time_long", timeout_ms, msg.arrival_micros(), splits
     )
-    return inactivity_rows(scanned, "time_long", timeout_ms)
-
-
-def inactivity_rows(scanned: DataFrame, time_col: str, timeout_ms: int) -> DataFrame:
-    """Rows whose key's next row is absent or more than ``timeout_ms`` later."""
-    t = F.col(time_col)
-    fired = F.try_add(t, F.lit(timeout_ms).cast("bigint"))
-    silent = F.col("next_time").isNull() | (F.col("next_time") > fired)
-    return scanned.where(silent).select("name", "count", fired.alias("fired_at_ms"))
 
 
 def approx_active_names_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.text import is_blank, utf16_length
 from tallyflow.operators import parsing, routing, running, user
-from tallyflow.operators.ordering import COUNT, NEXT, keyed_scan, with_order_buckets
+from tallyflow.operators.inactivity import inactivity_alerts
 from tallyflow.operators.tokens import COMMA, explode_tokens
-from tallyflow.plans.messages import INACTIVITY_MS, inactivity_rows
+from tallyflow.plans.messages import INACTIVITY_MS
 from tallyflow.sinks.files import append_table
+from tallyflow.sinks.jdbc import append_rows
 from tallyflow.sources.tables import load_table
 
 PARTITIONS = 4
@@ -109,14 +110,7 @@ def reading_inactivity_counts(
 ) -> DataFrame:
     """A probe's lifetime line count whenever it then stays silent for ``timeout_ms``."""
     timed = parsing.keyed_times(reading_lines(spark, data_dir)).good
-    rows = with_order_buckets(timed, F.col("line_id"))
-    scanned = keyed_scan(
-        rows,
-        keys=["name"],
-        order=["line_id"],
-        specs={"count": (COUNT, None), "next_time": (NEXT, F.col("time"))},
-    )
-    return inactivity_rows(scanned, "time", timeout_ms)
+    return inactivity_alerts(timed, "name", ["line_id"], "time", timeout_ms)
 
 
 def readings_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,11 +130,29 @@ def readings_index_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def readings_for_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows an append into a ``(name, time, value)`` table receives."""
+def readings_jdbc_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows one append run puts into an empty ``(name, time, value)`` table.
+
+    Every good line gives a row, repeated lines included; ``append_readings``
+    performs the write.
+    """
     return good_readings(spark, data_dir).select("name", "time", "value")
 
 
+def append_readings(
+    spark: SparkSession,
+    data_dir: str,
+    url: str,
+    table: str,
+    properties: dict[str, str],
+    quarantine_path: str,
+) -> None:
+    """Insert every good reading into the JDBC ``table``; bad lines go to ``quarantine_path``."""
+    parsed = parsing.parse_int_readings(reading_lines(spark, data_dir))
+    append_table(parsed.bad.select("line_id", "file_name", "line_no", "reason"), quarantine_path)
+    append_rows(parsed.good.select("name", "time", "value"), url, table, properties)
+
+
 def keep_latest_time_max_value(acc: tuple, row: tuple) -> tuple:
     """An example fold: the key, the new row's time and the greater value."""
     return (acc[0], row[1], max(acc[2], row[2]))
