@@ -1,11 +1,12 @@
 """Folders of text files read as lines with file name and line number.
 
-Spark's line reader exposes no line numbers, so each file is read whole and
+Spark's line reader exposes no line numbers (and drops a leading UTF-8
+byte-order mark), so each file is read whole as bytes, decoded as UTF-8 and
 split at line feeds.  A carriage return before the line feed stays part of
 the line, as does a byte-order mark at the start of the first line; a final
-line feed does not start an extra line.  Each file is one task, which suits
-files of thousands of lines, as produced by loggers and sensors; very large
-files should be split before landing.
+line feed does not start an extra line, and an empty file has no lines.
+Each file is one task, which suits files of thousands of lines as loggers
+and sensors write them; split very large files before they land.
 """
 
 from __future__ import annotations
@@ -13,32 +14,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-LINE_FILE_SCHEMA = "value STRING"
+# The fixed schema of the binary file source: streams need it up front.
+BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 
 def _lines_of_files(files: DataFrame) -> DataFrame:
-    text = F.regexp_replace("value", "\n\\z", "")
-    return files.where(F.col("value") != "").select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.posexplode(F.split(text, "\n", -1)).alias("_pos", "line"),
-    ).select(
-        "file_name",
-        (F.col("_pos") + 1).cast("bigint").alias("line_no"),
-        "line",
+    text = F.regexp_replace(F.decode("content", "UTF-8"), "\n\\z", "")
+    return (
+        files.where(F.col("length") > 0)
+        .select(F.col("path").alias("file_name"), F.posexplode(F.split(text, "\n", -1)).alias("_pos", "line"))
+        .select("file_name", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "line")
     )
 
 
-def read_line_files(spark: SparkSession, path: str) -> DataFrame:
-    """``(file_name, line_no, line)`` for every line of the text files under ``path``."""
-    files = spark.read.option("wholetext", True).text(path)
+def read_line_files(spark: SparkSession, path: str, glob: str = "*") -> DataFrame:
+    """``(file_name, line_no, line)`` for every line of the files under ``path``."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path)
     return _lines_of_files(files)
 
 
 def stream_line_files(
-    spark: SparkSession, path: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, glob: str = "*"
 ) -> DataFrame:
     """The same rows as a stream: files landing in ``path`` become new micro-batches."""
-    reader = spark.readStream.option("wholetext", True)
+    reader = spark.readStream.schema(BINARY_FILE_SCHEMA).format("binaryFile").option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return _lines_of_files(reader.text(path))
+    return _lines_of_files(reader.load(path))

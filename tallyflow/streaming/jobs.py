@@ -290,7 +290,8 @@ def with_arrival_order(socket_lines: DataFrame) -> DataFrame:
 def count_window_stream(tokens: DataFrame, size: int = 10) -> DataFrame:
     """Per token, a row of ``size`` each time ``size`` more occurrences have arrived."""
     fn = st.count_window_summer(size)
-    return tokens.groupBy(F.col("token").alias("word")).applyInPandasWithState(
+    words = tokens.select(F.col("token").alias("word"))
+    return words.groupBy("word").applyInPandasWithState(
         fn, st.COUNT_WINDOW_OUTPUT, "count LONG", "append", GroupStateTimeout.NoTimeout
     )
 
