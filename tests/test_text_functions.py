@@ -67,7 +67,7 @@ def test_utf16_length(spark):
 
 def test_trim_removes_controls_and_spaces(spark):
     assert one(spark, java_trim, " \t 27.5\r") == "27.5"
-    assert one(spark, java_trim, " x ") == " x "
+    assert one(spark, java_trim, "\u00a0x\u00a0") == "\u00a0x\u00a0"
 
 
 def test_parse_long_is_strict(spark):
