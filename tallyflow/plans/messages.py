@@ -125,6 +125,10 @@ def message_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_message_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag records a zero-delay watermark drops as late for their 2-second window."""
+    return _late_flags(spark, data_dir).drop("watermark_before_ms")
+
+
+def _late_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     w = _with_watermarks(spark, data_dir)
     start = msg.window_start("time_long", WINDOW_MS)
     return w.select(
@@ -139,7 +143,7 @@ def late_message_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_message_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per name: late records and the greatest distance behind the watermark."""
-    late = late_message_flags(spark, data_dir).where("is_late")
+    late = _late_flags(spark, data_dir).where("is_late")
     return late.groupBy("name").agg(
         F.count(F.lit(1)).alias("late_records"),
         F.max(F.col("watermark_before_ms") - F.col("event_time_ms")).alias("max_lateness_ms"),
@@ -155,7 +159,7 @@ def _window_counts(flags: DataFrame) -> DataFrame:
 
 def message_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per name, records in each 2-second event-time window; late records are dropped."""
-    flags = late_message_flags(spark, data_dir).where(~F.col("is_late"))
+    flags = _late_flags(spark, data_dir).where(~F.col("is_late"))
     return flags.groupBy("name", "window_start_ms").agg(F.count(F.lit(1)).alias("count")).select(
         "name",
         "window_start_ms",
@@ -182,7 +186,7 @@ def window_count_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     Both counts come from one aggregation over the flagged records, so no join
     between the streamed and the full result is needed.
     """
-    c = _window_counts(late_message_flags(spark, data_dir))
+    c = _window_counts(_late_flags(spark, data_dir))
     return c.where(F.col("full_count") > F.col("streamed_count")).select(
         "name",
         "window_start_ms",
@@ -282,3 +286,132 @@ def partition_watermark_window_counts(
         (F.col("window_start_ms") + WINDOW_MS).alias("window_end_ms"),
         "count",
     )
+
+
+# DuckDB statements of what the jobs above return (test oracles).
+
+# One row per record with its payload condition and decoded fields.
+CLASSIFIED_RECORDS_SQL = """
+WITH r AS (
+  SELECT * FROM message_log
+  QUALIFY row_number() OVER (PARTITION BY topic_partition, kafka_offset) = 1),
+v AS (
+  SELECT *,
+         payload IS NOT NULL AND json_valid(payload) AS valid,
+         CASE WHEN payload IS NOT NULL AND json_valid(payload) THEN json_type(payload) END AS root_type
+  FROM r),
+t AS (
+  SELECT *,
+         CASE WHEN root_type = 'OBJECT' THEN json_type(payload, '$.timeLong') END AS tl_type,
+         CASE WHEN root_type = 'OBJECT' THEN json_extract_string(payload, '$.timeLong') END AS tl_text
+  FROM v)
+SELECT topic_partition, kafka_offset, broker_time,
+       CASE WHEN payload IS NULL THEN 'missing'
+            WHEN regexp_full_match(payload, '[ \t\n\r]*null[ \t\n\r]*') THEN 'json_null'
+            WHEN root_type IS DISTINCT FROM 'OBJECT' THEN 'bad'
+            WHEN tl_type IS NULL OR tl_type = 'NULL' THEN 'decoded'
+            WHEN tl_type IN ('BIGINT', 'UBIGINT') AND TRY_CAST(tl_text AS BIGINT) IS NOT NULL THEN 'decoded'
+            WHEN tl_type = 'VARCHAR' AND regexp_full_match(tl_text, '-?[0-9]+')
+                 AND TRY_CAST(tl_text AS BIGINT) IS NOT NULL THEN 'decoded'
+            ELSE 'bad' END AS condition,
+       CASE WHEN tl_type IS NULL OR tl_type = 'NULL' THEN 0
+            ELSE TRY_CAST(tl_text AS BIGINT) END AS time_long,
+       CASE WHEN root_type = 'OBJECT' THEN json_extract_string(payload, '$.name') END AS name,
+       CASE WHEN root_type = 'OBJECT' THEN json_extract_string(payload, '$.bizID') END AS biz_id,
+       CASE WHEN root_type = 'OBJECT' THEN json_extract_string(payload, '$.time') END AS time_text,
+       CASE WHEN root_type = 'OBJECT' THEN json_extract_string(payload, '$.message') END AS message
+FROM t
+"""
+
+DECODED_RECORDS_SQL = f"SELECT * FROM ({CLASSIFIED_RECORDS_SQL}) WHERE condition = 'decoded'"
+
+DECODE_MESSAGES_SQL = f"""
+SELECT topic_partition, kafka_offset, time_long, name, biz_id, time_text, message
+FROM ({DECODED_RECORDS_SQL})
+"""
+
+PAYLOAD_ERROR_REPORT_SQL = f"""
+SELECT topic_partition, count(*)::BIGINT AS records,
+       count(*) FILTER (WHERE condition = 'missing')::BIGINT AS null_payloads,
+       count(*) FILTER (WHERE condition = 'json_null')::BIGINT AS null_messages,
+       count(*) FILTER (WHERE condition = 'bad')::BIGINT AS bad_payloads,
+       count(*) FILTER (WHERE condition = 'decoded')::BIGINT AS decoded
+FROM ({CLASSIFIED_RECORDS_SQL}) GROUP BY topic_partition
+"""
+
+OFFSET_GAP_REPORT_SQL = """
+SELECT topic_partition, min(kafka_offset) AS first_offset, max(kafka_offset) AS last_offset,
+       count(DISTINCT kafka_offset)::BIGINT AS records,
+       (max(kafka_offset) - min(kafka_offset) + 1 - count(DISTINCT kafka_offset))::BIGINT AS missing,
+       (count(*) - count(DISTINCT kafka_offset))::BIGINT AS reread_rows
+FROM message_log GROUP BY topic_partition
+"""
+
+RETRY_DUPLICATES_SQL = f"""
+SELECT biz_id, count(*)::BIGINT AS copies,
+       arg_min(topic_partition, (broker_time, topic_partition, kafka_offset)) AS first_partition,
+       arg_min(kafka_offset, (broker_time, topic_partition, kafka_offset)) AS first_offset
+FROM ({DECODED_RECORDS_SQL}) WHERE biz_id IS NOT NULL
+GROUP BY biz_id HAVING count(*) >= 2
+"""
+
+MESSAGE_COUNTS_BY_NAME_SQL = f"SELECT name, count(*)::BIGINT AS count FROM ({DECODED_RECORDS_SQL}) GROUP BY name"
+
+# Window start: floor to a multiple of 2000, also below zero.
+_SQL_START = "(time_long - (((time_long % 2000) + 2000) % 2000))"
+
+LATE_FLAGS_SQL = f"""
+SELECT topic_partition, kafka_offset, name, time_long AS event_time_ms,
+       {_SQL_START} AS window_start_ms,
+       coalesce({_SQL_START} + 1999 <= watermark_before_ms, false) AS is_late,
+       watermark_before_ms, watermark_ms
+FROM (
+  SELECT *,
+         max(time_long) OVER (ORDER BY broker_time, topic_partition, kafka_offset
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS watermark_before_ms,
+         max(time_long) OVER (ORDER BY broker_time, topic_partition, kafka_offset
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS watermark_ms
+  FROM ({DECODED_RECORDS_SQL}))
+"""
+
+MESSAGE_EVENT_TIMES_SQL = f"""
+SELECT topic_partition, kafka_offset, event_time_ms, make_timestamp(event_time_ms * 1000) AS event_ts, watermark_ms
+FROM ({LATE_FLAGS_SQL})
+"""
+
+LATE_MESSAGE_FLAGS_SQL = f"""
+SELECT topic_partition, kafka_offset, name, event_time_ms, window_start_ms, is_late FROM ({LATE_FLAGS_SQL})
+"""
+
+LATE_MESSAGE_COUNTS_SQL = f"""
+SELECT name, count(*)::BIGINT AS late_records, max(watermark_before_ms - event_time_ms)::BIGINT AS max_lateness_ms
+FROM ({LATE_FLAGS_SQL}) WHERE is_late GROUP BY name
+"""
+
+MESSAGE_WINDOW_COUNTS_SQL = f"""
+SELECT name, window_start_ms, window_start_ms + 2000 AS window_end_ms, count(*)::BIGINT AS count
+FROM ({LATE_FLAGS_SQL}) WHERE NOT is_late GROUP BY name, window_start_ms
+"""
+
+MESSAGE_WINDOW_RECOUNT_SQL = f"""
+SELECT name, window_start_ms, window_start_ms + 2000 AS window_end_ms, count(*)::BIGINT AS count
+FROM ({LATE_FLAGS_SQL}) GROUP BY name, window_start_ms
+"""
+
+WINDOW_COUNT_CORRECTIONS_SQL = f"""
+SELECT name, window_start_ms, window_start_ms + 2000 AS window_end_ms,
+       count(*) FILTER (WHERE NOT is_late)::BIGINT AS streamed_count, count(*)::BIGINT AS full_count
+FROM ({LATE_FLAGS_SQL}) GROUP BY name, window_start_ms
+HAVING count(*) > count(*) FILTER (WHERE NOT is_late)
+"""
+
+NAME_INACTIVITY_ALERTS_SQL = f"""
+SELECT name, count::BIGINT AS count, time_long + 60000 AS fired_at_ms FROM (
+  SELECT name, time_long,
+         row_number() OVER (PARTITION BY name ORDER BY broker_time, topic_partition, kafka_offset) AS count,
+         lead(time_long) OVER (PARTITION BY name ORDER BY broker_time, topic_partition, kafka_offset) AS next_time
+  FROM ({DECODED_RECORDS_SQL}))
+WHERE next_time IS NULL OR next_time > time_long + 60000
+"""
+
+WINDOW_APPLY_USER_SQL = MESSAGE_WINDOW_RECOUNT_SQL

@@ -169,3 +169,116 @@ def running_reduce_user(spark: SparkSession, data_dir: str) -> DataFrame:
         keep_latest_time_max_value,
         "line_id LONG, name STRING, time LONG, value LONG",
     )
+
+
+# DuckDB statements of what the jobs above return, over the same tables
+# registered as views under their names.  They restate the rules in plain
+# SQL (one window per probe, no chunking) and serve as test oracles.
+
+# Comma fields of a line, trailing empty fields dropped; an empty line is one empty field.
+SQL_COMMA_FIELDS = (
+    "CASE WHEN line = '' THEN [''] WHEN rtrim(line, ',') = '' THEN []::VARCHAR[] "
+    "ELSE string_split(rtrim(line, ','), ',') END"
+)
+# Java white space: ASCII controls, and Unicode space separators except the no-break ones.
+SQL_JAVA_WHITESPACE = (
+    "[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x{1680}\\x{2000}-\\x{2006}\\x{2008}-\\x{200A}"
+    "\\x{2028}\\x{2029}\\x{205F}\\x{3000}]"
+)
+SQL_INT = "'[+-]?[0-9]+'"
+
+GOOD_READINGS_SQL = f"""
+WITH f AS (SELECT line_id, file_name, line_no, line, {SQL_COMMA_FIELDS} AS fields FROM reading_lines)
+SELECT line_id, fields[1] AS name, TRY_CAST(fields[2] AS BIGINT) AS time, TRY_CAST(fields[3] AS BIGINT) AS value
+FROM f
+WHERE len(fields) >= 3
+  AND regexp_full_match(fields[2], {SQL_INT}) AND TRY_CAST(fields[2] AS BIGINT) IS NOT NULL
+  AND regexp_full_match(fields[3], {SQL_INT}) AND TRY_CAST(fields[3] AS BIGINT) IS NOT NULL
+"""
+
+FIELD_COUNT_SQL = f"""
+SELECT field, count(*)::BIGINT AS count
+FROM (SELECT unnest({SQL_COMMA_FIELDS}) AS field FROM reading_lines)
+GROUP BY field
+"""
+
+COMMA_TOKENS_SQL = f"""
+SELECT line_id, (generate_subscripts(fields, 1) - 1)::INT AS pos, unnest(fields) AS token
+FROM (SELECT line_id, {SQL_COMMA_FIELDS} AS fields FROM reading_lines)
+"""
+
+LINE_LENGTHS_SQL = """
+SELECT line_id,
+       (length(line) + length(regexp_replace(line, '[^\\x{10000}-\\x{10FFFF}]', '', 'g')))::INT AS length
+FROM reading_lines
+"""
+
+NONBLANK_LINES_SQL = f"""
+SELECT line_id, line FROM reading_lines
+WHERE NOT regexp_full_match(line, '{SQL_JAVA_WHITESPACE}*')
+"""
+
+BAD_READING_LINES_REPORT_SQL = f"""
+WITH good AS ({GOOD_READINGS_SQL})
+SELECT r.file_name, count(*)::BIGINT AS lines,
+       count(*) FILTER (WHERE g.line_id IS NULL)::BIGINT AS bad_lines,
+       count(*) FILTER (WHERE regexp_full_match(r.line, '{SQL_JAVA_WHITESPACE}*'))::BIGINT AS blank_lines
+FROM reading_lines r LEFT JOIN good g USING (line_id)
+GROUP BY r.file_name
+"""
+
+PARSE_PAIRS_SQL = f"""
+SELECT line_id, fields[1] AS key, fields[2] AS value
+FROM (SELECT line_id, {SQL_COMMA_FIELDS} AS fields FROM reading_lines)
+WHERE len(fields) >= 2
+"""
+
+RUNNING_MAX_BY_SQL = f"""
+WITH g AS ({GOOD_READINGS_SQL}),
+b AS (
+  SELECT line_id, name,
+         max({{'v': value, 'n': -line_id, 't': time}}) OVER (
+           PARTITION BY name ORDER BY line_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS best
+  FROM g)
+SELECT line_id, name, best.t AS time, best.v AS value FROM b
+"""
+
+RUNNING_MAX_LATEST_SQL = f"""
+WITH g AS ({GOOD_READINGS_SQL})
+SELECT line_id, name, time,
+       max(value) OVER (PARTITION BY name ORDER BY line_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS value
+FROM g
+"""
+
+READING_DISORDER_REPORT_SQL = f"""
+WITH g AS ({GOOD_READINGS_SQL}),
+w AS (
+  SELECT name, time,
+         max(time) OVER (PARTITION BY name ORDER BY line_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
+  FROM g)
+SELECT name, count(*)::BIGINT AS readings,
+       count(*) FILTER (WHERE time < before)::BIGINT AS out_of_order,
+       max(before - time) FILTER (WHERE time < before)::BIGINT AS max_disorder_ms
+FROM w GROUP BY name
+"""
+
+READING_INACTIVITY_COUNTS_SQL = f"""
+WITH f AS (SELECT line_id, {SQL_COMMA_FIELDS} AS fields FROM reading_lines),
+t AS (
+  SELECT line_id, fields[1] AS name, TRY_CAST(fields[2] AS BIGINT) AS time FROM f
+  WHERE len(fields) >= 2 AND regexp_full_match(fields[2], {SQL_INT}) AND TRY_CAST(fields[2] AS BIGINT) IS NOT NULL),
+w AS (
+  SELECT name, time,
+         row_number() OVER (PARTITION BY name ORDER BY line_id) AS count,
+         lead(time) OVER (PARTITION BY name ORDER BY line_id) AS next_time
+  FROM t)
+SELECT name, count::BIGINT AS count, (time + 60000)::BIGINT AS fired_at_ms FROM w
+WHERE next_time IS NULL OR next_time > time + 60000
+"""
+
+READINGS_TO_TOPIC_SQL = f"""
+SELECT line_id, 'SensorReading{{name=''' || name || ''', time=' || time || ', value=' || value || '}}' AS value
+FROM ({GOOD_READINGS_SQL})
+"""
+
+READINGS_JDBC_APPEND_SQL = f"SELECT name, time, value FROM ({GOOD_READINGS_SQL})"

@@ -101,3 +101,16 @@ def keyed_process_user(spark: SparkSession, data_dir: str) -> DataFrame:
         .option("checkpointLocation", f"{run}/checkpoint")
     )
     return spark.read.schema(CountWithTimeout.output_schema).parquet(f"{run}/out")
+
+
+# DuckDB statements of what the replays above return (test oracles).
+
+TOPIC_LANDING_SQL = """
+SELECT topic_partition, kafka_offset, record_key, payload, broker_time FROM message_log
+QUALIFY row_number() OVER (PARTITION BY topic_partition, kafka_offset) = 1
+"""
+
+TOPIC_CONSOLE_PRINT_SQL = """
+SELECT topic_partition, kafka_offset, payload AS value FROM message_log
+QUALIFY row_number() OVER (PARTITION BY topic_partition, kafka_offset) = 1
+"""

@@ -88,3 +88,74 @@ def top_words_approx(spark: SparkSession, data_dir: str, k: int = TOP_K) -> Data
 def tag_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line with the index of the task that handled it."""
     return routing.tag_partitions(text_lines(spark, data_dir).select("line_id", "line"))
+
+
+# DuckDB statements of what the jobs above return (test oracles).
+
+def _sql_split(sep_chars: str, sep_regex: str) -> str:
+    """String.split on a one-character separator set, trailing empty tokens dropped."""
+    return (
+        f"CASE WHEN line = '' THEN [''] WHEN rtrim(line, {sep_chars}) = '' THEN []::VARCHAR[] "
+        f"ELSE regexp_split_to_array(rtrim(line, {sep_chars}), {sep_regex}) END"
+    )
+
+
+SQL_SPACE_TOKENS = _sql_split("' '", "' '")
+SQL_TAB_TOKENS = _sql_split("chr(9)", "'\\t'")
+SQL_WHITESPACE_TOKENS = _sql_split(
+    "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)", "'[ \\t\\n\\x0B\\f\\r]'"
+)
+
+WORD_COUNT_SQL = f"""
+SELECT word, count(*)::BIGINT AS count
+FROM (SELECT unnest({SQL_SPACE_TOKENS}) AS word FROM text_lines) GROUP BY word
+"""
+
+WORD_COUNT_NORMALIZED_SQL = """
+SELECT word, count(*)::BIGINT AS count
+FROM (SELECT unnest(regexp_extract_all(lower(line), '[a-z0-9_]+')) AS word FROM text_lines) GROUP BY word
+"""
+
+DOCUMENT_WORD_COUNT_SQL = """
+SELECT word, count(*)::BIGINT AS count
+FROM (SELECT unnest(regexp_extract_all(lower(text), '[a-z0-9_]+')) AS word FROM documents WHERE text IS NOT NULL)
+GROUP BY word
+"""
+
+NONEMPTY_SPACE_TOKENS_SQL = f"""
+SELECT line_id, pos, token FROM (
+  SELECT line_id, (generate_subscripts(t, 1) - 1)::INT AS pos, unnest(t) AS token
+  FROM (SELECT line_id, {SQL_SPACE_TOKENS} AS t FROM text_lines))
+WHERE token <> ''
+"""
+
+RUNNING_WORD_COUNT_SQL = f"""
+WITH t AS (
+  SELECT line_id, (generate_subscripts(t, 1) - 1)::INT AS pos, unnest(t) AS word
+  FROM (SELECT line_id, {SQL_SPACE_TOKENS} AS t FROM text_lines))
+SELECT line_id, pos, word, row_number() OVER (PARTITION BY word ORDER BY line_id, pos)::BIGINT AS count FROM t
+"""
+
+COUNT_WINDOW_WORD_SUM_SQL = f"""
+WITH c AS (
+  SELECT word, count(*) AS n FROM (SELECT unnest({SQL_SPACE_TOKENS}) AS word FROM text_lines)
+  WHERE word <> '' GROUP BY word)
+SELECT word, unnest(range(1, n // 10 + 1))::BIGINT AS window_no, 10::BIGINT AS count FROM c WHERE n >= 10
+"""
+
+
+def _sliding_sql(tokens: str, size_ms: int) -> str:
+    return f"""
+WITH t AS (
+  SELECT unnest({tokens}) AS word, epoch_us(received_at) // 1000 AS ms FROM text_lines),
+w AS (
+  SELECT word, ms - ms % 1000 - k * 1000 AS window_start_ms
+  FROM t, range(0, {size_ms // 1000}) AS r(k))
+SELECT word, window_start_ms::BIGINT AS window_start_ms, (window_start_ms + {size_ms})::BIGINT AS window_end_ms,
+       count(*)::BIGINT AS count
+FROM w GROUP BY word, window_start_ms
+"""
+
+
+SLIDING_WORD_COUNT_2S_SQL = _sliding_sql(SQL_TAB_TOKENS, 2000)
+SLIDING_WORD_COUNT_5S_SQL = _sliding_sql(SQL_WHITESPACE_TOKENS, 5000)
