@@ -107,6 +107,23 @@ def distinct_records(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(RECORD_KEY)
 
 
+def decode_distinct(
+    records: DataFrame, keep: tuple[str, ...] = ("topic_partition", "kafka_offset", "broker_time")
+) -> Parsed:
+    """``decode_messages`` with one row per record, each payload decoded once.
+
+    The payload is classified in one projection, copies are removed, and only
+    then are rows split by condition.  A filter on the condition cannot move
+    below the de-duplicating aggregate, so it never re-parses the payload.
+    """
+    cols = list(dict.fromkeys([*RECORD_KEY, *keep]))
+    c = classify_payloads(records.select(*cols, "payload"))
+    d = distinct_records(c.select(*cols, "condition", REASON, *MESSAGE_COLUMNS))
+    good = d.where(F.col("condition") == DECODED).select(*keep, *MESSAGE_COLUMNS)
+    bad = d.where(F.col("condition") == BAD).select(*keep, REASON)
+    return Parsed(good, bad)
+
+
 def arrival_micros(broker_time: Column | str = "broker_time") -> Column:
     c = F.col(broker_time) if isinstance(broker_time, str) else broker_time
     return F.unix_micros(c)

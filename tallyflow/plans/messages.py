@@ -29,22 +29,22 @@ INACTIVITY_MS = 60000
 
 
 def topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_table(spark, data_dir, "message_log")
+    return load_table(spark, data_dir, "message_log", spread=True)
 
 
 def decoded_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded messages, one row per record, with ``broker_time`` for arrival order."""
-    return msg.distinct_records(msg.decode_messages(topic_records(spark, data_dir)).good)
+    return msg.decode_distinct(topic_records(spark, data_dir)).good
 
 
 def decode_messages(
     spark: SparkSession, data_dir: str, quarantine_path: str | None = None
 ) -> DataFrame:
     """Typed messages; undecodable payloads go to ``quarantine_path`` when one is given."""
-    parsed = msg.decode_messages(topic_records(spark, data_dir))
+    parsed = msg.decode_distinct(topic_records(spark, data_dir))
     if quarantine_path:
-        append_table(msg.distinct_records(parsed.bad), quarantine_path)
-    return msg.distinct_records(parsed.good).select(*msg.RECORD_KEY, *msg.MESSAGE_COLUMNS)
+        append_table(parsed.bad, quarantine_path)
+    return parsed.good.select(*msg.RECORD_KEY, *msg.MESSAGE_COLUMNS)
 
 
 def payload_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,12 +209,20 @@ def name_inactivity_alerts(
 
 
 def approx_active_names_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct names per one-minute event-time window (HyperLogLog++, 1% error)."""
-    d = msg.decode_messages(topic_records(spark, data_dir)).good.where(F.col("name").isNotNull())
+    """Estimated distinct names per one-minute event-time window (HyperLogLog++, 1% error).
+
+    Copies of a record carry the same name, so no de-duplication is needed;
+    the condition is applied inside the aggregate, which keeps the payload
+    decoded once per row.
+    """
+    c = msg.classify_payloads(topic_records(spark, data_dir).select("payload"))
+    named = (F.col("condition") == msg.DECODED) & F.col("name").isNotNull()
     start = msg.window_start("time_long", 60000)
-    return d.groupBy(start.alias("window_start_ms")).agg(
-        F.approx_count_distinct("name", 0.01).alias("approx_names")
-    ).select(
+    counts = c.groupBy(start.alias("window_start_ms")).agg(
+        F.approx_count_distinct(F.when(named, F.col("name")), 0.01).alias("approx_names"),
+        F.count(F.when(named, 1)).alias("_named"),
+    )
+    return counts.where(F.col("_named") > 0).select(
         "window_start_ms",
         (F.col("window_start_ms") + 60000).alias("window_end_ms"),
         "approx_names",

@@ -95,12 +95,17 @@ def message_window_stream(
     whose window has closed is dropped as late; Spark advances the watermark
     between micro-batches, so lateness is judged per batch, not per record.
     """
-    decoded = msg.classify_payloads(records).where(F.col("condition") == msg.DECODED)
-    timed = decoded.select(
-        *msg.RECORD_KEY, "name", F.timestamp_millis("time_long").alias("event_ts")
-    ).withWatermark("event_ts", delay)
+    classified = msg.classify_payloads(records).select(
+        *msg.RECORD_KEY,
+        "condition",
+        "name",
+        # Undecodable records get time 0, so the watermark drops them from state at once.
+        F.timestamp_millis(F.coalesce("time_long", F.lit(0))).alias("event_ts"),
+    )
+    timed = classified.withWatermark("event_ts", delay)
     deduped = timed.dropDuplicates([*msg.RECORD_KEY, "event_ts"])
-    counts = deduped.groupBy(F.window("event_ts", window), "name").agg(F.count(F.lit(1)).alias("count"))
+    decoded = deduped.where(F.col("condition") == msg.DECODED)
+    counts = decoded.groupBy(F.window("event_ts", window), "name").agg(F.count(F.lit(1)).alias("count"))
     return counts.select(
         "name",
         F.unix_millis("window.start").alias("window_start_ms"),
