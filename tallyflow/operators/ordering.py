@@ -12,6 +12,9 @@ equal row counts, so a hot key is cut into many chunks that run in parallel:
 3. a join on (key, bucket) -- the partitioning the chunk window already has --
    combines the two.
 
+The chunk totals come from a second, narrow pass over the input that
+aggregates map-side, so only one row per key, bucket and task is shuffled.
+
 This works for every associative fold: counts, sums, maxima, "first" and
 "next" values.  The number of buckets bounds the chunk table per key, and for a
 scan with no key it bounds the whole chunk table, which is then broadcast.
@@ -130,6 +133,9 @@ def keyed_scan(
         else:
             raise ValueError(f"unknown scan kind {kind!r}")
 
+    # The chunk totals are a partial aggregate over a narrow projection of the
+    # same input (key, order and folded values only).
+    windowed = staged.select("*", *in_cols)
     chunks = staged.groupBy(_KEY, BUCKET).agg(*chunk_aggs)
     w_keys = Window.partitionBy(_KEY).orderBy(BUCKET)
     earlier = w_keys.rowsBetween(Window.unboundedPreceding, -1)
@@ -153,7 +159,7 @@ def keyed_scan(
         # One row per bucket: the size is bounded by the bucket count.
         prefixes = F.broadcast(prefixes)
 
-    scanned = staged.select("*", *in_cols).join(prefixes, [_KEY, BUCKET], "inner")
+    scanned = windowed.join(prefixes, [_KEY, BUCKET], "inner")
     out_cols: list[Column] = []
     for name, (kind, _) in specs.items():
         inner, prefix = F.col(f"_in_{name}"), F.col(f"_p_{name}")

@@ -58,22 +58,27 @@ def running_sum_first(
     return s.select(order, key, F.col("_first").alias(first), F.col("_sum").alias(value))
 
 
+def _wrap64(v: int) -> int:
+    v &= (1 << 64) - 1
+    return v - (1 << 64) if v >= 1 << 63 else v
+
+
 def wrapped_power_product(first: Column, steps: Column, factor: int = 100) -> Column:
     """``first * factor ** steps`` reduced to signed 64-bit two's complement.
 
-    Each step multiplies in DECIMAL(38,0) and wraps back to 64 bits, which
-    stays exact and never overflows.  For ``factor = 100`` the result is 0 from
-    32 steps on, because 2**64 divides 100**32, so at most 32 steps are folded.
+    ``factor ** k`` is wrapped to 64 bits for every ``k`` below 64 (a table
+    built from the rule); the product of two signed 64-bit numbers fits in
+    DECIMAL(38,0), where it is wrapped again.  For ``factor = 100`` every power
+    from 32 on wraps to 0, because 2**64 divides 100**32.
     """
+    powers = [_wrap64(factor**k) for k in range(64)]
+    table = F.array(*[F.lit(p).cast("bigint") for p in powers])
+    power = F.element_at(table, (F.least(steps, F.lit(63)) + 1).cast("int"))
     two_63 = F.lit(Decimal(2**63)).cast("decimal(38,0)")
     two_64 = F.lit(Decimal(2**64)).cast("decimal(38,0)")
-    capped = F.least(steps, F.lit(32))
-    folded = F.aggregate(
-        F.sequence(F.lit(1), F.greatest(capped, F.lit(1))),
-        first.cast("decimal(38,0)"),
-        lambda acc, _: (F.pmod(acc * factor + two_63, two_64) - two_63).cast("decimal(38,0)"),
-    )
-    return F.when(steps <= 0, first).otherwise(folded.cast("bigint"))
+    product = first.cast("decimal(38,0)") * power.cast("decimal(38,0)")
+    wrapped = (F.pmod(product + two_63, two_64) - two_63).cast("bigint")
+    return F.when(steps <= 0, first).otherwise(wrapped)
 
 
 def temperature_recurrence(readings: DataFrame, key: str = "id", order: str = "line_id") -> DataFrame:

@@ -15,7 +15,8 @@ from tallyflow.operators import messages as msg
 from tallyflow.session import new_run_dir
 from tallyflow.sources.tables import load_table, table_stream
 from tallyflow.streaming import jobs
-from tallyflow.streaming.state import RUNNING_COUNT_OUTPUT
+from tallyflow.sinks import versions
+from tallyflow.streaming import folds
 from tallyflow.streaming.jobs import run_to_end
 
 
@@ -61,13 +62,8 @@ def socket_running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running per-token counts over text lines arriving as a stream."""
     run = new_run_dir(spark, "socket_running_word_count")
     lines = table_stream(spark, data_dir, "text_lines").select("line_id", "line")
-    run_to_end(
-        jobs.running_word_count_stream(lines)
-        .writeStream.format("parquet")
-        .option("path", f"{run}/out")
-        .option("checkpointLocation", f"{run}/checkpoint")
-    )
-    return spark.read.schema(RUNNING_COUNT_OUTPUT).parquet(f"{run}/out")
+    run_to_end(jobs.running_word_counts(lines, run))
+    return versions.read_all(spark, f"{run}/out", folds.RUNNING_COUNT_OUTPUT)
 
 
 def temps_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,6 @@ stops, which is how finite inputs are replayed.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,7 +17,9 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from tallyflow.operators import parsing
 from tallyflow.operators import messages as msg
 from tallyflow.sinks.files import append_table
+from tallyflow.sinks import versions
 from tallyflow.sinks.paths import list_names, path_exists
+from tallyflow.streaming import folds
 from tallyflow.streaming import state as st
 
 CHECKPOINT_INTERVAL = "5 seconds"
@@ -241,30 +241,32 @@ def flush_pending_inactivity(
 def run_inactivity_to_end(
     lines: DataFrame, out_dir: str, timeout_ms: int = 60000
 ) -> DataFrame:
-    """Replay a finite stream of reading lines through the inactivity counter and flush.
+    """Replay a finite stream of reading lines through the inactivity fold and flush.
 
-    Returns the alerts: those fired by the stream plus the flushed last rows.
+    Returns the alerts: those decided by later rows during the stream, plus
+    every key's last row, which fires at the end of the input.
     """
     spark = lines.sparkSession
     timed = parsing.keyed_times(lines).good
-    checkpoint = f"{out_dir}/checkpoint"
     run_to_end(
-        inactivity_stream(timed, timeout_ms)
-        .writeStream.format("parquet")
-        .option("path", f"{out_dir}/fired")
-        .option("checkpointLocation", checkpoint)
+        folds.fold_batches(
+            timed,
+            folds.inactivity_fold(timeout_ms),
+            f"{out_dir}/state",
+            f"{out_dir}/fired",
+            f"{out_dir}/checkpoint",
+            folds.INACTIVITY_STATE,
+        )
     )
-    flush_pending_inactivity(spark, checkpoint, f"{out_dir}/flushed", timeout_ms)
-    fired = spark.read.schema(st.INACTIVITY_OUTPUT).parquet(f"{out_dir}/fired")
-    flushed = spark.read.parquet(f"{out_dir}/flushed").select("name", "count", "fired_at_ms")
-    return fired.unionByName(flushed)
+    fired = versions.read_all(spark, f"{out_dir}/fired", folds.INACTIVITY_OUTPUT)
+    return fired.unionByName(folds.flush_inactivity(spark, f"{out_dir}/state", timeout_ms))
 
 
 # Running counts over a socket or a replay -----------------------------------
 
 
-def running_word_count_stream(lines: DataFrame, order_col: str = "line_id") -> DataFrame:
-    """Per token occurrence its running count, kept as per-token state across batches.
+def running_word_counts(lines: DataFrame, out_dir: str, order_col: str = "line_id"):
+    """A writer of per-occurrence running token counts, per-token totals kept as a state table.
 
     ``lines`` holds ``line`` and an arrival order column.  For a live socket,
     which carries no line number, pass ``with_arrival_order`` output.
@@ -274,9 +276,13 @@ def running_word_count_stream(lines: DataFrame, order_col: str = "line_id") -> D
     tokens = explode_tokens(lines, SPACE, keep=(order_col,), token_col="word")
     if order_col != "line_id":
         tokens = tokens.withColumnRenamed(order_col, "line_id")
-    fn = st.running_counter(["line_id", "pos"])
-    return tokens.groupBy("word").applyInPandasWithState(
-        fn, st.RUNNING_COUNT_OUTPUT, st.RUNNING_COUNT_STATE, "append", GroupStateTimeout.NoTimeout
+    return folds.fold_batches(
+        tokens,
+        folds.running_count_fold,
+        f"{out_dir}/state",
+        f"{out_dir}/out",
+        f"{out_dir}/checkpoint",
+        folds.RUNNING_COUNT_STATE,
     )
 
 
@@ -292,20 +298,27 @@ def with_arrival_order(socket_lines: DataFrame) -> DataFrame:
     )
 
 
-def count_window_stream(tokens: DataFrame, size: int = 10) -> DataFrame:
-    """Per token, a row of ``size`` each time ``size`` more occurrences have arrived."""
-    fn = st.count_window_summer(size)
-    words = tokens.select(F.col("token").alias("word"))
-    return words.groupBy("word").applyInPandasWithState(
-        fn, st.COUNT_WINDOW_OUTPUT, "count LONG", "append", GroupStateTimeout.NoTimeout
+def count_window_sums(tokens: DataFrame, out_dir: str, size: int = 10):
+    """A writer of a row of ``size`` each time a token completes ``size`` more occurrences."""
+    return folds.fold_batches(
+        tokens,
+        folds.count_window_fold(size),
+        f"{out_dir}/state",
+        f"{out_dir}/out",
+        f"{out_dir}/checkpoint",
+        folds.RUNNING_COUNT_STATE,
     )
 
 
-def running_max_by_stream(readings: DataFrame) -> DataFrame:
-    """Per reading, its probe's highest reading so far, with the best kept as state."""
-    fn = st.running_max_by_fn("line_id")
-    return readings.groupBy("name").applyInPandasWithState(
-        fn, st.MAX_BY_OUTPUT, st.MAX_BY_STATE, "append", GroupStateTimeout.NoTimeout
+def running_max_by(readings: DataFrame, out_dir: str):
+    """A writer of each reading with its probe's best reading so far, the best kept as state."""
+    return folds.fold_batches(
+        readings,
+        folds.running_max_by_fold,
+        f"{out_dir}/state",
+        f"{out_dir}/out",
+        f"{out_dir}/checkpoint",
+        folds.MAX_BY_STATE,
     )
 
 
@@ -319,18 +332,12 @@ def latest_per_sensor(batch: DataFrame) -> DataFrame:
     return last.select("sensor", F.when(F.isnan("temp"), None).otherwise(F.col("temp")).alias("temp"))
 
 
-def _snapshots(spark: SparkSession, table: str) -> list[tuple[int, str]]:
-    out = []
-    for name in list_names(spark, table):
-        if name.startswith("v=") and path_exists(spark, f"{table}/{name}/_SUCCESS"):
-            out.append((int(name[2:].split("-")[0]), f"{table}/{name}"))
-    return sorted(out)
+TEMPERATURE_TABLE = "sensor STRING, temp DOUBLE"
 
 
 def current_snapshot(spark: SparkSession, table: str) -> DataFrame | None:
-    """The newest complete version of a snapshot table, or None if there is none."""
-    snaps = _snapshots(spark, table)
-    return spark.read.parquet(snaps[-1][1]) if snaps else None
+    """The newest complete version of a keyed temperature table, or None if there is none."""
+    return versions.read_latest(spark, table, TEMPERATURE_TABLE) if versions.complete_versions(spark, table) else None
 
 
 def upsert_snapshot(
@@ -338,15 +345,11 @@ def upsert_snapshot(
 ) -> None:
     """Write version ``version`` of a keyed table: ``prior`` with ``batch_latest`` merged in.
 
-    A version is written once: a replayed batch finds its version complete and
-    changes nothing.  Each attempt writes a fresh folder, so a failed attempt
-    never leaves a partial version behind.
+    A version is written once, so a replayed batch changes nothing.
     """
-    if any(v == version for v, _ in _snapshots(spark, table)):
-        return
     kept = prior.join(batch_latest.select("sensor"), "sensor", "left_anti")
     merged = batch_latest.unionByName(kept.select("sensor", "temp"))
-    merged.write.parquet(f"{table}/v={version:012d}-{uuid.uuid4().hex[:8]}")
+    versions.write_version(merged, table, version)
 
 
 def upsert_temperatures_stream(
@@ -356,8 +359,8 @@ def upsert_temperatures_stream(
     spark = lines.sparkSession
 
     def each(batch: DataFrame, epoch: int) -> None:
-        snaps = [s for s in _snapshots(spark, table) if s[0] < epoch]
-        prior = spark.read.parquet(snaps[-1][1]) if snaps else initial
+        earlier = [v for v in versions.complete_versions(spark, table) if v < epoch]
+        prior = versions.read_latest(spark, table, TEMPERATURE_TABLE, below=epoch) if earlier else initial
         upsert_snapshot(spark, latest_per_sensor(batch), table, epoch, prior)
 
     return lines.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)

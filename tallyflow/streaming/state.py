@@ -1,4 +1,4 @@
-"""Per-key state functions for ``applyInPandasWithState``.
+"""Per-key state functions for ``applyInPandasWithState`` (state store and timers).
 
 Each factory returns a function Spark calls once per key and micro-batch with
 the key's new rows (and, with event-time timeouts, once more when the
@@ -18,11 +18,6 @@ import pandas as pd
 
 INACTIVITY_STATE = "count LONG, last_time LONG, pending BOOLEAN"
 INACTIVITY_OUTPUT = "name STRING, count LONG, fired_at_ms LONG"
-RUNNING_COUNT_STATE = "count LONG"
-RUNNING_COUNT_OUTPUT = "line_id LONG, pos INT, word STRING, count LONG"
-COUNT_WINDOW_OUTPUT = "word STRING, window_no LONG, count LONG"
-MAX_BY_STATE = "value LONG, line_id LONG, time LONG"
-MAX_BY_OUTPUT = "line_id LONG, name STRING, time LONG, value LONG"
 
 
 def inactivity_counter(
@@ -70,71 +65,3 @@ def inactivity_counter(
             )
 
     return fn
-
-
-def running_counter(order_cols: list[str]) -> Callable:
-    """Per key, number every occurrence: stored count plus its position in the batch."""
-
-    def fn(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(chunks), ignore_index=True).sort_values(order_cols, kind="stable")
-        c0 = state.get[0] if state.exists else 0
-        counts = c0 + np.arange(1, len(rows) + 1, dtype=np.int64)
-        state.update((int(counts[-1]),))
-        yield pd.DataFrame(
-            {"line_id": rows["line_id"].to_numpy(), "pos": rows["pos"].to_numpy(),
-             "word": [key[0]] * len(rows), "count": counts}
-        )
-
-    return fn
-
-
-def count_window_summer(size: int) -> Callable:
-    """Per key, one row for each time ``size`` more occurrences have arrived."""
-
-    def fn(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        n = sum(len(c) for c in chunks)
-        c0 = state.get[0] if state.exists else 0
-        c1 = c0 + n
-        state.update((c1,))
-        first, last = c0 // size + 1, c1 // size
-        if last >= first:
-            windows = np.arange(first, last + 1, dtype=np.int64)
-            yield pd.DataFrame(
-                {"word": [key[0]] * len(windows), "window_no": windows,
-                 "count": np.full(len(windows), size, dtype=np.int64)}
-            )
-
-    return fn
-
-
-def running_max_by_fn(order_col: str = "line_id") -> Callable:
-    """Per key, each row with the time and value of the highest value so far (earliest wins ties)."""
-
-    def fn(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(chunks), ignore_index=True).sort_values(order_col, kind="stable")
-        v = rows["value"].to_numpy(dtype=np.int64)
-        t = rows["time"].to_numpy(dtype=np.int64)
-        n = len(v)
-        if state.exists:
-            best_v, _, best_t = state.get
-            prior = np.concatenate([[best_v], v[:-1]])
-        else:
-            best_v, best_t = None, None
-            prior = np.concatenate([[np.iinfo(np.int64).min], v[:-1]])
-        prev_max = np.maximum.accumulate(prior)
-        is_new = v > prev_max
-        if best_v is None:
-            is_new[0] = True
-        idx = np.maximum.accumulate(np.where(is_new, np.arange(n), -1))
-        out_v = np.where(idx >= 0, v[np.maximum(idx, 0)], best_v if best_v is not None else 0)
-        out_t = np.where(idx >= 0, t[np.maximum(idx, 0)], best_t if best_t is not None else 0)
-        ids = rows[order_col].to_numpy(dtype=np.int64)
-        last = int(idx[-1])
-        if last >= 0:
-            state.update((int(v[last]), int(ids[last]), int(t[last])))
-        yield pd.DataFrame(
-            {"line_id": ids, "name": [key[0]] * n, "time": out_t.astype(np.int64),
-             "value": out_v.astype(np.int64)}
-        )
-
-    return fn

@@ -94,3 +94,43 @@ def test_job_matches_sql(spark, sf001, duck, job, sql):
     expected = multiset(duck.execute(sql).fetchall())
     assert sum(got.values()) == sum(expected.values())
     assert got == expected, (list((got - expected).items())[:3], list((expected - got).items())[:3])
+
+
+def test_active_names_within_five_percent(spark, sf001, duck):
+    exact = dict(
+        duck.execute(
+            f"""SELECT time_long - (((time_long % 60000) + 60000) % 60000) AS w, count(DISTINCT name)
+                FROM ({messages.DECODED_RECORDS_SQL}) WHERE name IS NOT NULL GROUP BY w"""
+        ).fetchall()
+    )
+    got = {r.window_start_ms: (r.window_end_ms, r.approx_names) for r in messages.approx_active_names_per_minute(spark, sf001).collect()}
+    assert set(got) == set(exact)
+    for w, (end, n) in got.items():
+        assert end == w + 60000
+        assert abs(n - exact[w]) <= 0.05 * exact[w]
+
+
+def test_top_words_bounds(spark, sf001, duck):
+    counts = dict(duck.execute(text.WORD_COUNT_NORMALIZED_SQL).fetchall())
+    total = sum(counts.values())
+    got = {r.word: r.approx_count for r in text.top_words_approx(spark, sf001).collect()}
+    assert len(got) <= 100
+    assert {w for w, n in counts.items() if n > total / 100} <= set(got)
+    assert all(abs(n - counts[w]) <= total / 1000 for w, n in got.items())
+
+
+def test_temperature_quantiles_rank_bounds(spark, sf001, duck):
+    rows = duck.execute(
+        f"SELECT id, list(temperature ORDER BY temperature) FROM ({temperatures.GOOD_TEMPERATURES_SQL}) "
+        "WHERE NOT isnan(temperature) GROUP BY id"
+    ).fetchall()
+    values = dict(rows)
+    got = temperatures.approx_temperature_quantiles(spark, sf001).collect()
+    assert {r.id for r in got} == set(values)
+    for r in got:
+        xs = values[r.id]
+        n = len(xs)
+        assert r.readings == n
+        for q, est in ((0.5, r.p50), (0.95, r.p95)):
+            ranks = [k for k in range(1, n + 1) if xs[k - 1] == est]
+            assert any(abs(k - q * n) <= 0.01 * n + 1 for k in ranks)

@@ -16,7 +16,8 @@ from tallyflow.operators import parsing, running, tokens
 from tallyflow.operators.inactivity import inactivity_alerts
 from tallyflow.operators.user import CountWithTimeout, keyed_process
 from tallyflow.sources.files import stream_line_files
-from tallyflow.streaming import jobs
+from tallyflow.sinks import versions
+from tallyflow.streaming import folds, jobs
 
 LINES_SCHEMA = "line_id BIGINT, file_name STRING, line_no BIGINT, line STRING"
 TEXT_SCHEMA = "line_id BIGINT, line STRING"
@@ -76,6 +77,28 @@ def test_inactivity_stream_equals_batch(spark, scratch, sizes):
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, expected.collect()))
 
 
+@pytest.mark.parametrize("sizes", [[100], [4, 4, 4, 4, 4, 4, 4, 4, 4]])
+def test_state_store_inactivity_equals_batch(spark, scratch, sizes):
+    rows = reading_rows()
+    folder = f"{scratch}/in"
+    write_parts(folder, [pd.DataFrame(c, columns=READING_ARROW.names) for c in chunks(rows, sizes)], READING_ARROW)
+    stream = spark.readStream.schema(LINES_SCHEMA).option("maxFilesPerTrigger", 1).parquet(folder)
+    timed = parsing.keyed_times(stream).good
+    ck = f"{scratch}/ck"
+    jobs.run_to_end(
+        jobs.inactivity_stream(timed).writeStream.format("parquet")
+        .option("path", f"{scratch}/fired").option("checkpointLocation", ck)
+    )
+    jobs.flush_pending_inactivity(spark, ck, f"{scratch}/flushed")
+    jobs.flush_pending_inactivity(spark, ck, f"{scratch}/flushed")
+    got = spark.read.parquet(f"{scratch}/fired").unionByName(
+        spark.read.parquet(f"{scratch}/flushed").select("name", "count", "fired_at_ms")
+    )
+    timed_batch = parsing.keyed_times(spark.createDataFrame(rows, LINES_SCHEMA)).good
+    expected = inactivity_alerts(timed_batch, "name", ["line_id"], "time")
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, expected.collect()))
+
+
 def text_rows():
     # Made-up text lines with a frequent token, empty tokens and a blank line.
     words = ["a", "b", "a", "c", "a", "", "b"]
@@ -90,17 +113,12 @@ def test_running_word_count_restarts_without_loss_or_repeat(spark, scratch):
 
     def drain():
         stream = spark.readStream.schema(TEXT_SCHEMA).option("maxFilesPerTrigger", 1).parquet(folder)
-        jobs.run_to_end(
-            jobs.running_word_count_stream(stream)
-            .writeStream.format("parquet")
-            .option("path", f"{run}/out")
-            .option("checkpointLocation", f"{run}/checkpoint")
-        )
+        jobs.run_to_end(jobs.running_word_counts(stream, run))
 
     drain()
     write_parts(folder, [pd.DataFrame(c, columns=TEXT_ARROW.names) for c in parts[2:]], TEXT_ARROW)
     drain()
-    got = spark.read.parquet(f"{run}/out").select("line_id", "pos", "word", "count")
+    got = versions.read_all(spark, f"{run}/out", folds.RUNNING_COUNT_OUTPUT)
     batch = spark.createDataFrame(rows, TEXT_SCHEMA)
     t = tokens.explode_tokens(batch, tokens.SPACE, token_col="word")
     expected = running.running_count(t, "word", ["line_id", "pos"], "line_id").select("line_id", "pos", "word", "count")
@@ -113,11 +131,11 @@ def test_count_window_stream_equals_batch(spark, scratch):
     write_parts(folder, [pd.DataFrame(c, columns=TEXT_ARROW.names) for c in chunks(rows, [3, 9, 4, 11])], TEXT_ARROW)
     stream = spark.readStream.schema(TEXT_SCHEMA).option("maxFilesPerTrigger", 1).parquet(folder)
     toks = tokens.explode_tokens(stream, tokens.SPACE, drop_empty=True)
-    name = f"cw_{uuid.uuid4().hex[:8]}"
-    jobs.run_to_end(jobs.count_window_stream(toks).writeStream.format("memory").queryName(name))
+    jobs.run_to_end(jobs.count_window_sums(toks, f"{scratch}/run"))
+    got = versions.read_all(spark, f"{scratch}/run/out", folds.COUNT_WINDOW_OUTPUT)
     batch_tokens = tokens.explode_tokens(spark.createDataFrame(rows, TEXT_SCHEMA), tokens.SPACE, drop_empty=True)
     expected = tokens.count_window_sums(batch_tokens)
-    assert Counter(map(tuple, spark.table(name).collect())) == Counter(map(tuple, expected.collect()))
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, expected.collect()))
 
 
 def test_running_max_by_stream_equals_batch(spark, scratch):
@@ -126,10 +144,10 @@ def test_running_max_by_stream_equals_batch(spark, scratch):
     write_parts(folder, [pd.DataFrame(c, columns=READING_ARROW.names) for c in chunks(rows, [2, 5, 1, 6])], READING_ARROW)
     stream = spark.readStream.schema(LINES_SCHEMA).option("maxFilesPerTrigger", 1).parquet(folder)
     readings = parsing.parse_int_readings(stream).good
-    name = f"mb_{uuid.uuid4().hex[:8]}"
-    jobs.run_to_end(jobs.running_max_by_stream(readings).writeStream.format("memory").queryName(name))
+    jobs.run_to_end(jobs.running_max_by(readings, f"{scratch}/run"))
+    got = versions.read_all(spark, f"{scratch}/run/out", folds.MAX_BY_OUTPUT)
     expected = running.running_max_by(parsing.parse_int_readings(spark.createDataFrame(rows, LINES_SCHEMA)).good)
-    assert Counter(map(tuple, spark.table(name).collect())) == Counter(map(tuple, expected.collect()))
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, expected.collect()))
 
 
 TOPIC_ARROW = pa.schema(
