@@ -296,6 +296,35 @@ def partition_watermark_window_counts(
     )
 
 
+def message_lag_report(spark: SparkSession, data_dir: str, late_ms: int = 2000) -> DataFrame:
+    """Per topic partition, how far broker arrival trails event time: the input to a watermark delay.
+
+    Lag is ``broker_time - timeLong`` in milliseconds over decoded records
+    that carry an event time (records without one count as ``untimed``).
+    Quantiles come from a mergeable sketch (rank error 0.1%); counts and the
+    maximum are exact.  ``late_over_ms`` counts records trailing by more than
+    ``late_ms``, which a watermark of that delay would still drop.
+    """
+    d = decoded_records(spark, data_dir)
+    timed = F.col("time_long") != 0
+    lag = F.when(timed, F.unix_millis("broker_time") - F.col("time_long"))
+    q = F.percentile_approx(lag, [0.5, 0.95], 1000)
+    return d.groupBy("topic_partition").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count(F.when(~timed, 1)).alias("untimed"),
+        q.alias("_q"),
+        F.max(lag).alias("max_lag_ms"),
+        F.count(F.when(lag > late_ms, 1)).alias("late_over_ms"),
+    ).select(
+        "topic_partition",
+        "records",
+        "untimed",
+        F.col("_q")[0].alias("p50_lag_ms"),
+        F.col("_q")[1].alias("p95_lag_ms"),
+        "max_lag_ms",
+        "late_over_ms",
+    )
+
 # DuckDB statements of what the jobs above return (test oracles).
 
 # One row per record with its payload condition and decoded fields.

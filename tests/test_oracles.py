@@ -134,3 +134,22 @@ def test_temperature_quantiles_rank_bounds(spark, sf001, duck):
         for q, est in ((0.5, r.p50), (0.95, r.p95)):
             ranks = [k for k in range(1, n + 1) if xs[k - 1] == est]
             assert any(abs(k - q * n) <= 0.01 * n + 1 for k in ranks)
+
+
+def test_lag_report_against_exact_lags(spark, sf001, duck):
+    rows = duck.execute(
+        f"""SELECT topic_partition, list(epoch_us(broker_time) // 1000 - time_long ORDER BY epoch_us(broker_time) // 1000 - time_long)
+                    FILTER (WHERE time_long <> 0),
+                   count(*), count(*) FILTER (WHERE time_long = 0)
+            FROM ({messages.DECODED_RECORDS_SQL}) GROUP BY topic_partition"""
+    ).fetchall()
+    exact = {tp: (lags, n, untimed) for tp, lags, n, untimed in rows}
+    got = messages.message_lag_report(spark, sf001).collect()
+    assert {r.topic_partition for r in got} == set(exact)
+    for r in got:
+        lags, n, untimed = exact[r.topic_partition]
+        assert (r.records, r.untimed, r.max_lag_ms) == (n, untimed, max(lags))
+        assert r.late_over_ms == sum(1 for x in lags if x > 2000)
+        for q, est in ((0.5, r.p50_lag_ms), (0.95, r.p95_lag_ms)):
+            ranks = [k for k in range(1, len(lags) + 1) if lags[k - 1] == est]
+            assert any(abs(k - q * len(lags)) <= 0.002 * len(lags) + 1 for k in ranks)
