@@ -74,16 +74,46 @@ def window_apply(
 ) -> DataFrame:
     """Call ``fn`` once with all rows of each key and epoch-aligned window of ``size_ms``.
 
-    The group's rows carry ``window_start_ms`` and ``window_end_ms``.  A group
-    is one pandas frame in one task, so ``fn`` should suit a window's worth of
-    a key's rows; incremental counts belong in ``groupBy().agg``.
+    The group's rows carry ``window_start_ms`` and ``window_end_ms``.  Rows
+    are hash partitioned by group and sorted, and each task streams through
+    its Arrow batches, cutting them into groups (a group that runs past the
+    end of a batch is completed from the next one).  One Arrow stream per task
+    instead of one per group keeps the per-group cost to the call of ``fn``.
+    A group is one pandas frame in one task, so ``fn`` should suit a window's
+    worth of a key's rows; incremental counts belong in ``groupBy().agg``.
     """
     t = F.col(time_ms)
     start = t - F.pmod(t, F.lit(size_ms).cast("bigint"))
     staged = df.withColumn("window_start_ms", start).withColumn(
         "window_end_ms", F.col("window_start_ms") + size_ms
     )
-    return staged.groupBy(*keys, "window_start_ms", "window_end_ms").applyInPandas(fn, schema)
+    group_cols = [*keys, "window_start_ms"]
+    parted = staged.repartition(*group_cols).sortWithinPartitions(*group_cols)
+    out_schema = StructType.fromDDL(schema)
+    out_names = [f.name for f in out_schema.fields]
+
+    def same(a: tuple, b: tuple) -> bool:
+        return all((pd.isna(x) and pd.isna(y)) or x == y for x, y in zip(a, b, strict=True))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Pieces of the group that reached the end of the last batch; they are
+        # joined once, when the group is known to be complete.
+        pending: list[pd.DataFrame] = []
+        pending_key: tuple = ()
+        for pdf in batches:
+            results = []
+            for key, group in pdf.groupby(group_cols, sort=False, dropna=False):
+                if pending and not same(key, pending_key):
+                    results.append(fn(pd.concat(pending, ignore_index=True)))
+                    pending = []
+                pending.append(group)
+                pending_key = key
+            if results:
+                yield pd.concat(results, ignore_index=True)[out_names]
+        if pending:
+            yield fn(pd.concat(pending, ignore_index=True))[out_names]
+
+    return parted.mapInPandas(run, out_schema)
 
 
 class KeyedProcess:

@@ -250,3 +250,29 @@ def test_tag_partitions_runs_hooks(spark, scratch):
     import os
 
     assert len([f for f in os.listdir(scratch) if f.startswith("closed-")]) == 3
+
+
+def test_window_apply_groups_spanning_batches(spark):
+    import pandas as pd
+
+    from tallyflow.operators import user
+
+    rows = [("a", t) for t in range(0, 9000, 100)] + [(None, t) for t in range(0, 5000, 250)] + [("b", 1)]
+    df = spark.createDataFrame(rows, "name string, t long")
+
+    def count_rows(g: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame(
+            {"name": [g["name"].iat[0]], "window_start_ms": [g["window_start_ms"].iat[0]], "n": [len(g)]}
+        )
+
+    previous = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        got = sorted(
+            (r.name or "", r.window_start_ms, r.n)
+            for r in user.window_apply(df, ["name"], "t", 2000, count_rows, "name string, window_start_ms long, n long").collect()
+        )
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
+    expected = Counter((n or "", t - t % 2000) for n, t in rows)
+    assert got == sorted((n, w, c) for (n, w), c in expected.items())
