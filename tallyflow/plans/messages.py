@@ -21,6 +21,7 @@ from tallyflow.operators.ordering import (
     keyed_scan,
     order_splits,
 )
+from tallyflow.session import ensure_checkpoint_dir
 from tallyflow.sinks.files import append_table
 from tallyflow.sources.tables import load_table
 
@@ -37,6 +38,17 @@ def decoded_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return msg.decode_distinct(topic_records(spark, data_dir)).good
 
 
+def materialized(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    Jobs that read the decoded records twice (per-row scans and their chunk
+    totals) would otherwise parse every payload twice; the checkpoint holds
+    only the few projected columns and also cuts the lineage.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def decode_messages(
     spark: SparkSession, data_dir: str, quarantine_path: str | None = None
 ) -> DataFrame:
@@ -108,7 +120,7 @@ def message_counts_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 def _with_watermarks(spark: SparkSession, data_dir: str, n_buckets: int | None = None) -> DataFrame:
     records = topic_records(spark, data_dir)
     splits = msg.arrival_splits(records, n_buckets or default_bucket_count(spark))
-    d = decoded_records(spark, data_dir).select(*msg.ARRIVAL_ORDER, "name", "time_long")
+    d = materialized(decoded_records(spark, data_dir).select(*msg.ARRIVAL_ORDER, "name", "time_long"))
     return msg.with_arrival_watermark(d, splits)
 
 
@@ -202,7 +214,7 @@ def name_inactivity_alerts(
     """A name's lifetime count each time it then stays silent for ``timeout_ms`` of event time."""
     records = topic_records(spark, data_dir)
     splits = msg.arrival_splits(records, n_buckets or default_bucket_count(spark))
-    d = decoded_records(spark, data_dir).select(*msg.ARRIVAL_ORDER, "name", "time_long")
+    d = materialized(decoded_records(spark, data_dir).select(*msg.ARRIVAL_ORDER, "name", "time_long"))
     return inactivity_alerts(
         d, "name", msg.ARRIVAL_ORDER, "time_long", timeout_ms, msg.arrival_micros(), splits
     )
@@ -269,7 +281,9 @@ def partition_watermark_window_counts(
     The per-partition maxima are one row per period (a pivot over the topic's
     partitions), folded over periods with the parallel prefix scan.
     """
-    d = decoded_records(spark, data_dir).select("topic_partition", "broker_time", "name", "time_long")
+    d = materialized(
+        decoded_records(spark, data_dir).select("topic_partition", "broker_time", "name", "time_long")
+    )
     period = F.floor(msg.arrival_micros() / (interval_ms * 1000)).cast("bigint")
     d = d.withColumn("_period", period)
     per = d.groupBy("_period").pivot("topic_partition").agg(F.max("time_long"))
