@@ -18,6 +18,7 @@ from tallyflow.operators import parsing
 from tallyflow.operators import messages as msg
 from tallyflow.sinks.files import append_table
 from tallyflow.sinks import versions
+from tallyflow.sinks.console import console_writer
 from tallyflow.sinks.paths import list_names, path_exists
 from tallyflow.streaming import folds
 from tallyflow.streaming import state as st
@@ -72,15 +73,10 @@ def land_topic(records: DataFrame, table: str, checkpoint: str) -> StreamingQuer
     )
 
 
-def print_topic(records: DataFrame, checkpoint: str, sink: str = "console"):
+def print_topic(records: DataFrame, checkpoint: str, label: str | None = None):
     """A writer that prints every record's value with checkpoints every 5 seconds."""
     values = records.select("topic_partition", "kafka_offset", F.col("payload").alias("value"))
-    return (
-        values.writeStream.format(sink)
-        .option("checkpointLocation", checkpoint)
-        .option("truncate", "false")
-        .trigger(processingTime=CHECKPOINT_INTERVAL)
-    )
+    return console_writer(values, checkpoint, label, trigger_interval=CHECKPOINT_INTERVAL)
 
 
 # Windowed message counts ---------------------------------------------------
@@ -142,14 +138,9 @@ def run_message_window_counts(
     from tallyflow.sources.topic import read_topic
 
     records = read_topic(spark, brokers, topic, "earliest", group)
-    counts = (
-        message_window_stream(records)
-        .writeStream.format("console")
-        .outputMode("append")
-        .option("checkpointLocation", f"{checkpoint_dir}/counts")
-        .trigger(processingTime=CHECKPOINT_INTERVAL)
-        .start()
-    )
+    counts = console_writer(
+        message_window_stream(records), f"{checkpoint_dir}/counts", trigger_interval=CHECKPOINT_INTERVAL
+    ).start()
     bad = (
         quarantine_payloads(records, quarantine_path, f"{checkpoint_dir}/quarantine")
         .trigger(processingTime=CHECKPOINT_INTERVAL)
@@ -158,6 +149,91 @@ def run_message_window_counts(
     return counts, bad
 
 
+# Sliding-window token counts by arrival time ---------------------------------
+
+
+def window_token_stream(
+    lines: DataFrame,
+    pattern: str,
+    size: str,
+    slide: str,
+    delay: str = "0 seconds",
+) -> DataFrame:
+    """Token counts per sliding window of arrival time, each window emitted once it closes.
+
+    ``lines`` holds ``line`` and ``received_at`` (a socket with
+    ``includeTimestamp``, or a replay).  The watermark trails arrival time by
+    ``delay``; in append mode a window is written when the watermark passes
+    its end, and its state is then dropped.
+    """
+    from tallyflow.functions.text import java_split
+
+    tokens = lines.withWatermark("received_at", delay).select(
+        "received_at", F.explode(java_split("line", pattern)).alias("word")
+    )
+    counts = tokens.groupBy(F.window("received_at", size, slide), "word").agg(F.count(F.lit(1)).alias("count"))
+    return counts.select(
+        "word",
+        F.unix_millis("window.start").alias("window_start_ms"),
+        F.unix_millis("window.end").alias("window_end_ms"),
+        "count",
+    )
+
+
+# Topic to topic ---------------------------------------------------------------
+
+
+def reformat_temperature_records(records: DataFrame):
+    """Temperature lines carried as topic records, parsed and rendered as text messages.
+
+    Returns ``(messages, bad)``: ``messages`` holds ``value``
+    (``SensorReading(id,timestamp,temperature)``) per good line, ``bad`` the
+    records that did not parse, with partition, offset and reason.
+    """
+    lines = records.select(
+        "topic_partition",
+        "kafka_offset",
+        F.col("kafka_offset").alias("line_id"),
+        F.coalesce(F.col("payload"), F.lit("")).alias("line"),
+    )
+    parsed = parsing.parse_float_readings(lines, keep=("topic_partition", "kafka_offset"))
+    messages = parsed.good.select(
+        "topic_partition",
+        "kafka_offset",
+        parsing.temperature_text("id", "timestamp", "temperature").alias("value"),
+    )
+    bad = parsed.bad.select("topic_partition", "kafka_offset", "line", "reason")
+    return messages, bad
+
+
+def run_reformat_topic(
+    spark: SparkSession,
+    brokers: str,
+    input_topic: str,
+    output_topic: str,
+    checkpoint_dir: str,
+    quarantine_path: str,
+) -> tuple[StreamingQuery, StreamingQuery]:
+    """Read temperature lines from one topic and write their text form to another, keyless.
+
+    Lines that do not parse go to ``quarantine_path``.  Both queries resume
+    from ``checkpoint_dir``; the topic write is at least once.
+    """
+    from tallyflow.sinks.topic import stream_to_topic
+    from tallyflow.sources.topic import read_topic
+
+    records = read_topic(spark, brokers, input_topic, "earliest")
+    messages, bad = reformat_temperature_records(records)
+    out = stream_to_topic(messages, brokers, output_topic, f"{checkpoint_dir}/topic")
+    quarantine = (
+        bad.writeStream.format("parquet")
+        .option("path", quarantine_path)
+        .option("checkpointLocation", f"{checkpoint_dir}/quarantine")
+        .start()
+    )
+    return out, quarantine
+
+
 # File ingestion -------------------------------------------------------------
 
 

@@ -88,3 +88,13 @@ def test_read_line_files_numbers_lines(spark, scratch):
         f.write("")
     rows = sorted((os.path.basename(r.file_name), r.line_no, r.line) for r in read_line_files(spark, scratch).collect())
     assert rows == [("a.txt", 1, "\ufeffx,1,2\r"), ("a.txt", 2, "y,3,4"), ("a.txt", 3, ""), ("a.txt", 4, "z,5,6")]
+
+
+def test_cli_runs_a_batch_job(spark, data_root, scratch):
+    from tallyflow import cli
+
+    out = f"{scratch}/word_count"
+    cli.main(["job", "word_count", "--data-dir", os.path.join(data_root, "sf0.001"), "--out", out])
+    written = spark.read.parquet(out)
+    assert written.columns == ["word", "count"] and written.count() > 0
+    assert "message_window_counts" in cli.BATCH_JOBS and "append_readings" not in cli.BATCH_JOBS

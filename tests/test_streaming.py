@@ -236,3 +236,71 @@ def test_keyed_process_timers_fire_after_silence(spark, scratch):
     jobs.run_to_end(out.writeStream.format("memory").queryName(name))
     got = sorted(tuple(r) for r in spark.table(name).collect())
     assert got == [("a", 1, 61000), ("b", 2, 110000)]
+
+
+TIMED_TEXT_ARROW = pa.schema([("line", pa.string()), ("received_at", pa.timestamp("us", tz="UTC"))])
+
+
+def test_sliding_window_stream_closes_windows_like_batch(spark, scratch):
+    # Made-up lines arriving over a few seconds, in order between files; the
+    # last file is a far-future marker line that closes every window.
+    parts = [
+        [("a\tb", 10_000), ("a", 10_400), ("b\t\tc", 11_900)],
+        [("a\tc\t", 12_050), ("", 12_500)],
+        [("c", 14_999), ("a\ta", 15_000)],
+    ]
+    end = [("end-of-input", 3_600_000)]
+    folder = f"{scratch}/in"
+
+    def frame(rows):
+        df = pd.DataFrame(rows, columns=["line", "ms"])
+        df["received_at"] = pd.to_datetime(df.pop("ms"), unit="ms", utc=True)
+        return df
+
+    write_parts(folder, [frame(p) for p in [*parts, end]], TIMED_TEXT_ARROW)
+    stream = spark.readStream.schema("line STRING, received_at TIMESTAMP").option("maxFilesPerTrigger", 1).parquet(folder)
+    name = f"sw_{uuid.uuid4().hex[:8]}"
+    out = jobs.window_token_stream(stream, tokens.TAB, "2 seconds", "1 second")
+    jobs.run_to_end(out.writeStream.format("memory").queryName(name).outputMode("append"))
+    got = Counter(tuple(r) for r in spark.table(name).collect() if r.word != "end-of-input")
+    batch = spark.createDataFrame([r for p in parts for r in p], "line string, ms long")
+    toks = batch.select("ms", F.explode(tokens.java_split("line", tokens.TAB)).alias("token"))
+    expected = Counter(tuple(r) for r in tokens.sliding_window_counts(toks, F.col("ms"), 2000, 1000).collect())
+    assert got == expected
+
+
+def test_message_window_stream_counts_in_order_records(spark, scratch):
+    # Made-up topic records in event-time order, one re-read copy, one bad
+    # payload, and a far-future marker message that closes the windows.
+    recs = [
+        (0, 1, None, '{"timeLong":10000,"name":"a"}', 1),
+        (0, 2, None, '{"timeLong":10500,"name":"b"}', 2),
+        (1, 1, None, '{"timeLong":"11999","name":"a"}', 3),
+        (1, 2, None, "{bad", 4),
+        (0, 3, None, '{"timeLong":12000,"name":"a"}', 5),
+    ]
+    later = [(0, 3, None, '{"timeLong":12000,"name":"a"}', 5), (1, 3, None, '{"timeLong":14000,"name":null}', 6)]
+    end = [(0, 4, None, '{"timeLong":3600000,"name":"end"}', 7)]
+    folder = f"{scratch}/in"
+    write_parts(folder, [topic_frame(recs), topic_frame(later), topic_frame(end)], TOPIC_ARROW)
+    stream = spark.readStream.schema(TOPIC_SCHEMA).option("maxFilesPerTrigger", 1).parquet(folder)
+    name = f"mw_{uuid.uuid4().hex[:8]}"
+    jobs.run_to_end(jobs.message_window_stream(stream).writeStream.format("memory").queryName(name).outputMode("append"))
+    got = sorted((r.name or "", r.window_start_ms, r["count"]) for r in spark.table(name).collect() if r.name != "end")
+    assert got == [("", 14000, 1), ("a", 10000, 2), ("a", 12000, 1), ("b", 10000, 1)]
+
+
+def test_reformat_temperature_records(spark):
+    # Made-up temperature lines carried in topic records.
+    rows = [(0, 5, "4, 1577718250, 30"), (0, 6, "x"), (1, 2, "1, 1577718250, 1.0E7\r"), (1, 3, None)]
+    df = spark.createDataFrame(rows, "topic_partition int, kafka_offset long, payload string")
+    messages, bad = jobs.reformat_temperature_records(df)
+    assert sorted(r.value for r in messages.collect()) == ["SensorReading(1,1577718250,1.0E7)", "SensorReading(4,1577718250,30.0)"]
+    assert sorted((r.kafka_offset, r.reason) for r in bad.collect()) == [(3, "empty line"), (6, "fewer than three fields")]
+
+
+def test_console_rows_are_labelled(spark):
+    from tallyflow.sinks.console import labelled
+
+    df = spark.createDataFrame([(1,)], "x int")
+    assert labelled(df, "sensor").columns == ["label", "x"] and labelled(df, None).columns == ["x"]
