@@ -33,10 +33,19 @@ _KEY = "_scan_key"
 _ORDER_VALUE = "_order_value"
 
 
-def default_bucket_count(spark: SparkSession) -> int:
-    """Twice the shuffle parallelism: enough chunks that a hot key fills the cluster."""
+MAX_BUCKETS = 100_000
+
+
+def default_bucket_count(spark: SparkSession, df: DataFrame | None = None) -> int:
+    """Enough order ranges that a hot key fills the cluster and no chunk outgrows a task.
+
+    Twice the shuffle parallelism, or the input's split count when that is
+    larger (one range per input split keeps each chunk near a split's size),
+    capped so the boundaries stay a small list on the driver.
+    """
     parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(2, 2 * parts)
+    splits = df.rdd.getNumPartitions() if df is not None and not df.isStreaming else 0
+    return min(MAX_BUCKETS, max(2, 2 * parts, splits))
 
 
 def order_splits(df: DataFrame, order_value: Column, n_buckets: int) -> list[float]:
@@ -72,7 +81,7 @@ def with_order_buckets(
     df: DataFrame, order_value: Column, n_buckets: int | None = None
 ) -> DataFrame:
     """``bucketize`` with boundaries taken from ``df`` itself."""
-    n = n_buckets or default_bucket_count(df.sparkSession)
+    n = n_buckets or default_bucket_count(df.sparkSession, df)
     return bucketize(df, order_value, order_splits(df, order_value, n))
 
 

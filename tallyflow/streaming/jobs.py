@@ -36,26 +36,30 @@ def run_to_end(writer) -> StreamingQuery:
 # Topic landing -------------------------------------------------------------
 
 
-def land_batch(spark: SparkSession, batch: DataFrame, table: str) -> None:
+OFFSET_BLOCK = 1_000_000
+
+
+def land_batch(spark: SparkSession, batch: DataFrame, table: str, block: int = OFFSET_BLOCK) -> None:
     """Append the batch's records that ``table`` does not hold yet.
 
-    Only the partitions and offset ranges the batch touches are read back, so
-    the check costs a pruned scan, not a scan of the whole table.  Because
-    the append skips what is already there, replaying a batch after a failure
-    adds nothing twice.
+    The table is laid out by topic partition and block of ``block`` offsets,
+    so the check lists and reads only the blocks the batch's offsets fall in,
+    however large the table grows.  Because the append skips what is already
+    there, replaying a batch after a failure adds nothing twice.
     """
-    records = batch.dropDuplicates(msg.RECORD_KEY)
-    if path_exists(spark, table):
-        ranges = records.groupBy("topic_partition").agg(
-            F.min("kafka_offset").alias("_lo"), F.max("kafka_offset").alias("_hi")
-        )
-        landed = spark.read.parquet(table).select(*msg.RECORD_KEY)
-        # One row per topic partition: bounded by the topic's partition count.
-        seen = landed.join(F.broadcast(ranges), "topic_partition").where(
-            F.col("kafka_offset").between(F.col("_lo"), F.col("_hi"))
-        ).select(*msg.RECORD_KEY)
-        records = records.join(seen, msg.RECORD_KEY, "left_anti")
-    append_table(records, table, partition_by=["topic_partition"])
+    records = batch.dropDuplicates(msg.RECORD_KEY).withColumn(
+        "offset_block", F.floor(F.col("kafka_offset") / block).cast("bigint")
+    )
+    # One row per topic partition and offset block the batch touches.
+    touched = records.select("topic_partition", "offset_block").distinct().collect()
+    paths = [
+        f"{table}/topic_partition={r.topic_partition}/offset_block={r.offset_block}" for r in touched
+    ]
+    existing = [p for p in paths if path_exists(spark, p)]
+    if existing:
+        landed = spark.read.option("basePath", table).parquet(*existing).select(*msg.RECORD_KEY)
+        records = records.join(landed, msg.RECORD_KEY, "left_anti")
+    append_table(records, table, partition_by=["topic_partition", "offset_block"])
 
 
 def land_topic(records: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
