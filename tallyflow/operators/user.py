@@ -141,13 +141,14 @@ def keyed_process(
     keys: Sequence[str],
     event_time: str,
     logic: KeyedProcess,
-    watermark_delay: str = "0 seconds",
+    watermark_delay: str | None = "0 seconds",
     order: Sequence[str] = (),
 ) -> DataFrame:
     """Run ``logic`` over a stream keyed by ``keys``, with event-time timers.
 
     ``event_time`` is a timestamp column; the watermark trails it by
-    ``watermark_delay``.  Each call sees a key's new rows sorted by ``order``.
+    ``watermark_delay`` (None when ``df`` already defines its watermark).
+    Each call sees a key's new rows sorted by ``order``.
     """
     state_type = StructType.fromDDL(logic.state_schema)
     names = [f.name for f in state_type.fields]
@@ -174,7 +175,7 @@ def keyed_process(
         if outs:
             yield pd.DataFrame(outs, columns=out_names)
 
-    timed = df.withWatermark(event_time, watermark_delay)
+    timed = df.withWatermark(event_time, watermark_delay) if watermark_delay else df
     return timed.groupBy(*keys).applyInPandasWithState(
         run, logic.output_schema, full_state, "append", GroupStateTimeout.EventTimeTimeout
     )

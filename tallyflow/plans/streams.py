@@ -86,11 +86,10 @@ def keyed_process_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
     run = new_run_dir(spark, "keyed_process_user")
     records = table_stream(spark, data_dir, "message_log")
-    decoded = msg.classify_payloads(records).where(F.col("condition") == msg.DECODED)
-    timed = decoded.select(
-        "name", "time_long", *msg.ARRIVAL_ORDER, F.timestamp_millis("time_long").alias("event_ts")
+    timed = jobs.decoded_stream(records)
+    out = keyed_process(
+        timed, ["name"], "event_ts", CountWithTimeout(), watermark_delay=None, order=msg.ARRIVAL_ORDER
     )
-    out = keyed_process(timed, ["name"], "event_ts", CountWithTimeout(), order=msg.ARRIVAL_ORDER)
     run_to_end(
         out.writeStream.format("parquet")
         .option("path", f"{run}/out")

@@ -86,25 +86,37 @@ def print_topic(records: DataFrame, checkpoint: str, label: str | None = None):
 # Windowed message counts ---------------------------------------------------
 
 
-def message_window_stream(
-    records: DataFrame, window: str = "2 seconds", delay: str = "0 seconds"
-) -> DataFrame:
-    """Per name counts in event-time windows, closed by a watermark ``delay`` behind event time.
-
-    Re-read copies are dropped with state bounded by the watermark.  A record
-    whose window has closed is dropped as late; Spark advances the watermark
-    between micro-batches, so lateness is judged per batch, not per record.
+def decoded_stream(records: DataFrame, delay: str = "0 seconds") -> DataFrame:
+    """Decoded messages of a topic stream, re-read copies removed, with ``event_ts`` and a watermark.
+
+    Each payload is decoded once: the condition is computed in a projection,
+    copies are dropped with state bounded by the watermark (``delay`` behind
+    event time), and only then are undecodable records filtered out.
+    Undecodable records get time 0, so the watermark drops them from state at
+    once.
     """
     classified = msg.classify_payloads(records).select(
         *msg.RECORD_KEY,
+        *[c for c in msg.ARRIVAL_ORDER if c not in msg.RECORD_KEY],
         "condition",
         "name",
-        # Undecodable records get time 0, so the watermark drops them from state at once.
+        "time_long",
         F.timestamp_millis(F.coalesce("time_long", F.lit(0))).alias("event_ts"),
     )
-    timed = classified.withWatermark("event_ts", delay)
-    deduped = timed.dropDuplicates([*msg.RECORD_KEY, "event_ts"])
-    decoded = deduped.where(F.col("condition") == msg.DECODED)
+    deduped = classified.withWatermark("event_ts", delay).dropDuplicates([*msg.RECORD_KEY, "event_ts"])
+    return deduped.where(F.col("condition") == msg.DECODED).drop("condition")
+
+
+def message_window_stream(
+    records: DataFrame, window: str = "2 seconds", delay: str = "0 seconds"
+) -> DataFrame:
+    """Per name counts in event-time windows, closed by a watermark ``delay`` behind event time.
+
+    A record whose window has closed is dropped as late; Spark advances the
+    watermark between micro-batches, so lateness is judged per batch, not per
+    record.
+    """
+    decoded = decoded_stream(records, delay)
     counts = decoded.groupBy(F.window("event_ts", window), "name").agg(F.count(F.lit(1)).alias("count"))
     return counts.select(
         "name",
