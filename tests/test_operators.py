@@ -276,3 +276,40 @@ def test_window_apply_groups_spanning_batches(spark):
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
     expected = Counter((n or "", t - t % 2000) for n, t in rows)
     assert got == sorted((n, w, c) for (n, w), c in expected.items())
+
+
+@settings(max_examples=10, deadline=None)
+@given(
+    st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.integers(0, 12_000)), min_size=1, max_size=60),
+    st.integers(1, 5),
+)
+def test_late_flags_match_a_sequential_watermark(spark, arrivals, n_buckets):
+    rows = [(i % 3, i, i * 1000, n, t) for i, (n, t) in enumerate(arrivals)]
+    df = spark.createDataFrame(rows, "topic_partition int, kafka_offset long, micros long, name string, time_long long")
+    df = df.withColumn("broker_time", F.timestamp_micros("micros"))
+    splits = msg.arrival_splits(df, n_buckets)
+    w = msg.with_arrival_watermark(df, splits)
+    start = msg.window_start("time_long", 2000)
+    got = {r.kafka_offset: r.late for r in w.select("kafka_offset", msg.is_late(start, F.col("watermark_before_ms"), 2000).alias("late")).collect()}
+    expected, mark = {}, None
+    for _, off, _, _, t in rows:
+        expected[off] = mark is not None and t - t % 2000 + 1999 <= mark
+        mark = t if mark is None else max(mark, t)
+    assert got == expected
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["p", "q"]), st.integers(0, 300_000)), min_size=1, max_size=50))
+def test_inactivity_matches_a_sequential_fold(spark, events):
+    rows = [(i, n, t) for i, (n, t) in enumerate(events)]
+    df = spark.createDataFrame(rows, "line_id long, name string, time long")
+    got = Counter(tuple(r) for r in inactivity_alerts(df, "name", ["line_id"], "time").collect())
+    expected = Counter()
+    by_key = {}
+    for _, n, t in rows:
+        by_key.setdefault(n, []).append(t)
+    for n, ts in by_key.items():
+        for i, t in enumerate(ts):
+            if i + 1 == len(ts) or ts[i + 1] > t + 60000:
+                expected[(n, i + 1, t + 60000)] += 1
+    assert got == expected
