@@ -30,9 +30,15 @@ INACTIVITY_MS = 60000
 
 
 def topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Topic records for jobs that decode payloads (spread over the task slots if under-split)."""
     return load_table(spark, data_dir, "message_log", spread=True)
 
 
+def raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Topic records as stored, for jobs that never look at payloads."""
+    return load_table(spark, data_dir, "message_log")
+
+
 def decoded_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded messages, one row per record, with ``broker_time`` for arrival order."""
     return msg.decode_distinct(topic_records(spark, data_dir)).good
@@ -75,7 +81,7 @@ def payload_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offset_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per partition: offset range, distinct records, offsets never seen, re-read rows."""
-    r = topic_records(spark, data_dir)
+    r = raw_records(spark, data_dir)
     return (
         r.groupBy("topic_partition")
         .agg(
@@ -118,7 +124,7 @@ def message_counts_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_watermarks(spark: SparkSession, data_dir: str, n_buckets: int | None = None) -> DataFrame:
-    records = topic_records(spark, data_dir)
+    records = raw_records(spark, data_dir)
     splits = msg.arrival_splits(records, n_buckets or default_bucket_count(spark, records))
     d = materialized(decoded_records(spark, data_dir).select(*msg.ARRIVAL_ORDER, "name", "time_long"))
     return msg.with_arrival_watermark(d, splits)
@@ -212,7 +218,7 @@ def name_inactivity_alerts(
     spark: SparkSession, data_dir: str, timeout_ms: int = INACTIVITY_MS, n_buckets: int | None = None
 ) -> DataFrame:
     """A name's lifetime count each time it then stays silent for ``timeout_ms`` of event time."""
-    records = topic_records(spark, data_dir)
+    records = raw_records(spark, data_dir)
     splits = msg.arrival_splits(records, n_buckets or default_bucket_count(spark, records))
     d = materialized(decoded_records(spark, data_dir).select(*msg.ARRIVAL_ORDER, "name", "time_long"))
     return inactivity_alerts(
