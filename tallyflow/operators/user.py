@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from typing import Any
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -92,22 +93,38 @@ def window_apply(
     out_schema = StructType.fromDDL(schema)
     out_names = [f.name for f in out_schema.fields]
 
-    def same(a: tuple, b: tuple) -> bool:
-        return all((pd.isna(x) and pd.isna(y)) or x == y for x, y in zip(a, b, strict=True))
+    def starts(pdf: pd.DataFrame) -> np.ndarray:
+        """Positions where a new group begins in rows sorted by the group columns."""
+        keys = pdf[group_cols]
+        missing = keys.isna()
+        filled = keys.astype(object).where(~missing, "")
+        changed = (filled.ne(filled.shift()) | missing.ne(missing.shift())).any(axis=1).to_numpy()
+        changed[0] = True
+        return np.flatnonzero(changed)
+
+    def key_at(pdf: pd.DataFrame, row: int) -> tuple:
+        return tuple(None if pd.isna(v) else v for v in pdf[group_cols].iloc[row])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Pieces of the group that reached the end of the last batch; they are
-        # joined once, when the group is known to be complete.
+        # Only a batch's first group can continue the previous batch's last
+        # group, and only its last group can run into the next batch; the
+        # pieces of such a group are joined once, when it is complete.
         pending: list[pd.DataFrame] = []
         pending_key: tuple = ()
         for pdf in batches:
+            if pdf.empty:
+                continue
+            bounds = [*starts(pdf), len(pdf)]
+            segments = [pdf.iloc[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
             results = []
-            for key, group in pdf.groupby(group_cols, sort=False, dropna=False):
-                if pending and not same(key, pending_key):
+            if pending and key_at(pdf, 0) == pending_key:
+                pending.append(segments.pop(0))
+            if segments:
+                if pending:
                     results.append(fn(pd.concat(pending, ignore_index=True)))
-                    pending = []
-                pending.append(group)
-                pending_key = key
+                pending = [segments.pop()]
+                pending_key = key_at(pdf, len(pdf) - 1)
+                results.extend(fn(seg) for seg in segments)
             if results:
                 yield pd.concat(results, ignore_index=True)[out_names]
         if pending:
