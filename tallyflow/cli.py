@@ -51,6 +51,10 @@ def parser() -> argparse.ArgumentParser:
     for flag in ("--brokers", "--topic", "--table", "--checkpoint"):
         land.add_argument(flag, required=True)
 
+    ni = sub.add_parser("name-inactivity", help="per-name counts after 60 s of silence, from a topic")
+    for flag in ("--brokers", "--topic", "--out-dir"):
+        ni.add_argument(flag, required=True)
+
     pr = sub.add_parser("print-topic", help="print every record value of a topic")
     for flag in ("--brokers", "--topic", "--checkpoint"):
         pr.add_argument(flag, required=True)
@@ -85,6 +89,8 @@ def main(argv: list[str] | None = None) -> None:
         )
     elif args.command == "land-topic":
         queries = (jobs.land_topic(read_topic(spark, args.brokers, args.topic), args.table, args.checkpoint),)
+    elif args.command == "name-inactivity":
+        queries = (jobs.name_inactivity_stream(read_topic(spark, args.brokers, args.topic), args.out_dir).start(),)
     elif args.command == "print-topic":
         queries = (jobs.print_topic(read_topic(spark, args.brokers, args.topic), args.checkpoint).start(),)
     elif args.command == "reformat-topic":

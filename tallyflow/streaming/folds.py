@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.operators.ordering import COUNT, FIRST, MAX, NEXT, keyed_scan, with_order_buckets
@@ -95,20 +95,29 @@ INACTIVITY_STATE = "_k STRUCT<name: STRING>, count BIGINT, last_time BIGINT"
 INACTIVITY_OUTPUT = "name STRING, count BIGINT, fired_at_ms BIGINT"
 
 
-def inactivity_fold(timeout_ms: int = 60000) -> Fold:
+def inactivity_fold(
+    timeout_ms: int = 60000,
+    order: tuple[str, ...] = ("line_id",),
+    time_col: str = "time",
+    bucket_value: Column | None = None,
+) -> Fold:
     """Lifetime counts after each silent gap; the last row of each key waits in the state table.
 
-    A gap is decided by the key's next row: inside the batch, or between the
-    stored last row and the batch's first row for the key.
+    Rows carry ``name``, ``time_col`` (epoch ms) and the ``order`` columns;
+    ``bucket_value`` is a number rising with the order (the first order column
+    by default).  A gap is decided by the key's next row: inside the batch, or
+    between the stored last row and the batch's first row for the key.
     """
+    order = list(order)
 
     def fold(rows: DataFrame, prior: DataFrame) -> tuple[DataFrame, DataFrame]:
-        timed = rows.select("line_id", "name", "time").withColumn("_k", F.struct("name"))
-        staged = with_order_buckets(timed, F.col("line_id"))
+        timed = rows.select(*order, "name", F.col(time_col).alias("time")).withColumn("_k", F.struct("name"))
+        value = bucket_value if bucket_value is not None else F.col(order[0])
+        staged = with_order_buckets(timed, value)
         scanned = keyed_scan(
             staged,
             ["name"],
-            ["line_id"],
+            order,
             {"_c": (COUNT, None), "_next": (NEXT, F.col("time")), "_first": (FIRST, F.col("time"))},
         )
         with_prior = scanned.join(prior.withColumnRenamed("count", "_count0"), "_k", "left")
@@ -121,7 +130,7 @@ def inactivity_fold(timeout_ms: int = 60000) -> Fold:
             F.col("last_time").isNotNull() & (F.col("_first") > F.col("last_time") + timeout_ms)
         ).select("name", F.col("_count0").alias("count"), (F.col("last_time") + timeout_ms).alias("fired_at_ms"))
         batch_state = timed.groupBy("_k").agg(
-            F.count(F.lit(1)).alias("_n"), F.max_by("time", "line_id").alias("_last")
+            F.count(F.lit(1)).alias("_n"), F.max_by("time", F.struct(*order)).alias("_last")
         )
         state = prior.join(batch_state, "_k", "full").select(
             "_k",

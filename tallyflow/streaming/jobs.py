@@ -39,27 +39,66 @@ def run_to_end(writer) -> StreamingQuery:
 OFFSET_BLOCK = 1_000_000
 
 
-def land_batch(spark: SparkSession, batch: DataFrame, table: str, block: int = OFFSET_BLOCK) -> None:
-    """Append the batch's records that ``table`` does not hold yet.
+def land_batch(
+    spark: SparkSession, batch: DataFrame, table: str, epoch: int | None = None, block: int = OFFSET_BLOCK
+) -> DataFrame:
+    """Append the batch's records that ``table`` does not hold yet; return the batch's new records.
 
     The table is laid out by topic partition and block of ``block`` offsets,
     so the check lists and reads only the blocks the batch's offsets fall in,
     however large the table grows.  Because the append skips what is already
-    there, replaying a batch after a failure adds nothing twice.
+    there, replaying a batch after a failure adds nothing twice.  With
+    ``epoch`` (the micro-batch number) each row records the batch that landed
+    it, and the returned records are those no earlier batch landed, the same
+    on a replay of this batch.
     """
     records = batch.dropDuplicates(msg.RECORD_KEY).withColumn(
         "offset_block", F.floor(F.col("kafka_offset") / block).cast("bigint")
     )
+    if epoch is not None:
+        records = records.withColumn("landed_epoch", F.lit(epoch).cast("bigint"))
     # One row per topic partition and offset block the batch touches.
     touched = records.select("topic_partition", "offset_block").distinct().collect()
     paths = [
         f"{table}/topic_partition={r.topic_partition}/offset_block={r.offset_block}" for r in touched
     ]
     existing = [p for p in paths if path_exists(spark, p)]
+    fresh, to_append = records, records
     if existing:
-        landed = spark.read.option("basePath", table).parquet(*existing).select(*msg.RECORD_KEY)
-        records = records.join(landed, msg.RECORD_KEY, "left_anti")
-    append_table(records, table, partition_by=["topic_partition", "offset_block"])
+        landed = spark.read.option("basePath", table).parquet(*existing)
+        to_append = records.join(landed.select(*msg.RECORD_KEY), msg.RECORD_KEY, "left_anti")
+        if epoch is not None:
+            earlier = landed.where(F.col("landed_epoch") < epoch).select(*msg.RECORD_KEY)
+            fresh = records.join(earlier, msg.RECORD_KEY, "left_anti")
+    append_table(to_append, table, partition_by=["topic_partition", "offset_block"])
+    return fresh.drop("offset_block", "landed_epoch")
+
+
+def name_inactivity_stream(records: DataFrame, out_dir: str, timeout_ms: int = 60000):
+    """A writer of per-name lifetime counts after each silent gap, over a topic stream.
+
+    Each micro-batch is landed first (``out_dir/landed``), so re-read records
+    count once however far apart they arrive; the records new in the batch
+    are decoded and folded, in arrival order, into the per-name state table.
+    ``flush_inactivity`` gives the last pending row of each name at the end of
+    the input.
+    """
+    spark = records.sparkSession
+    fold = folds.inactivity_fold(timeout_ms, tuple(msg.ARRIVAL_ORDER), "time_long", msg.arrival_micros())
+
+    def each(batch: DataFrame, epoch: int) -> None:
+        batch = batch.persist()
+        try:
+            fresh = land_batch(spark, batch, f"{out_dir}/landed", epoch)
+            decoded = msg.decode_distinct(fresh).good.select(*msg.ARRIVAL_ORDER, "name", "time_long")
+            prior = versions.read_latest(spark, f"{out_dir}/state", folds.INACTIVITY_STATE, below=epoch)
+            out, state = fold(decoded, prior)
+            versions.write_version(out, f"{out_dir}/fired", epoch)
+            versions.write_version(state, f"{out_dir}/state", epoch)
+        finally:
+            batch.unpersist()
+
+    return records.writeStream.foreachBatch(each).option("checkpointLocation", f"{out_dir}/checkpoint")
 
 
 def land_topic(records: DataFrame, table: str, checkpoint: str) -> StreamingQuery:

@@ -304,3 +304,37 @@ def test_console_rows_are_labelled(spark):
 
     df = spark.createDataFrame([(1,)], "x int")
     assert labelled(df, "sensor").columns == ["label", "x"] and labelled(df, None).columns == ["x"]
+
+
+@pytest.mark.parametrize("sizes", [[100], [3, 2, 4, 1, 5]])
+def test_name_inactivity_stream_equals_batch(spark, scratch, sizes):
+    from tallyflow.operators import messages as msg
+    from tallyflow.plans.messages import INACTIVITY_MS
+
+    # Made-up topic records in arrival order: names go silent for more and
+    # less than 60 s, one record is read twice in different batches, one
+    # payload does not decode, and one name is null.
+    recs = [
+        (0, 1, None, '{"timeLong":1000,"name":"a"}', 1000),
+        (1, 1, None, '{"timeLong":2000,"name":"b"}', 2000),
+        (0, 2, None, '{"timeLong":50000,"name":"a"}', 50000),
+        (1, 2, None, "{bad", 60000),
+        (0, 3, None, '{"timeLong":200000,"name":"a"}', 200000),
+        (1, 3, None, '{"timeLong":90000,"name":null}', 200500),
+        (0, 2, None, '{"timeLong":50000,"name":"a"}', 50000),
+        (1, 4, None, '{"timeLong":"100000","name":"b"}', 201000),
+        (0, 4, None, '{"timeLong":230000,"name":"a"}', 230000),
+        (1, 5, None, '{"name":null}', 240000),
+        (0, 5, None, '{"timeLong":500000,"name":"b"}', 500000),
+    ]
+    folder, run = f"{scratch}/in", f"{scratch}/run"
+    write_parts(folder, [topic_frame(c) for c in chunks(recs, sizes)], TOPIC_ARROW)
+    stream = spark.readStream.schema(TOPIC_SCHEMA).option("maxFilesPerTrigger", 1).parquet(folder)
+    jobs.run_to_end(jobs.name_inactivity_stream(stream, run))
+    got = versions.read_all(spark, f"{run}/fired", folds.INACTIVITY_OUTPUT).unionByName(
+        folds.flush_inactivity(spark, f"{run}/state")
+    )
+    batch = spark.createDataFrame(topic_frame(recs), TOPIC_SCHEMA)
+    decoded = msg.decode_distinct(batch).good.select(*msg.ARRIVAL_ORDER, "name", "time_long")
+    expected = inactivity_alerts(decoded, "name", msg.ARRIVAL_ORDER, "time_long", INACTIVITY_MS, msg.arrival_micros())
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, expected.collect()))
