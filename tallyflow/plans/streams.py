@@ -80,7 +80,12 @@ def keyed_process_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """User logic with per-name state and event-time timers over the message stream.
 
     The example logic counts a name's messages and reports the count once the
-    name has been silent for 60 seconds of event time.
+    name has been silent for 60 seconds of event time.  Spark hands the logic
+    each name's new messages once per micro-batch and fires timers between
+    batches as the watermark advances.  Re-read copies are removed under the
+    zero-delay event-time watermark, which also drops messages arriving after
+    the watermark has passed them; ``name_inactivity_stream`` keeps every
+    message and decides each gap by the next message instead.
     """
     from tallyflow.operators.user import CountWithTimeout, keyed_process
 
