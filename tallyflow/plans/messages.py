@@ -30,8 +30,11 @@ INACTIVITY_MS = 60000
 
 
 def topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Topic records for jobs that decode payloads (spread over the task slots if under-split)."""
-    return load_table(spark, data_dir, "message_log", spread=True)
+    """Topic records for jobs that decode payloads (spread over the task slots if under-split).
+
+    Records are spread by their key, which is also what de-duplication groups on.
+    """
+    return load_table(spark, data_dir, "message_log", spread=True, spread_by=tuple(msg.RECORD_KEY))
 
 
 def raw_records(spark: SparkSession, data_dir: str) -> DataFrame:

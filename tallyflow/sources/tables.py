@@ -24,20 +24,27 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def load_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+def load_table(
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    spread: bool = False,
+    spread_by: tuple[str, ...] = (),
+) -> DataFrame:
     """Read table ``name`` from ``data_dir``; column pruning and filters reach the scan.
 
     With ``spread``, a scan that arrives in fewer splits than the session has
-    task slots (a table written as one large row group, say) is dealt
-    round-robin over the slots before the CPU-heavy parsing that follows.  A
-    table stored in many splits is left as it is, so large inputs pay no
-    extra shuffle.
+    task slots (a table written as one large row group, say) is spread over
+    the slots before the CPU-heavy parsing that follows: hashed by
+    ``spread_by`` when given (so a later grouping on those columns needs no
+    shuffle of its own), else dealt round-robin.  A table stored in many
+    splits is left as it is, so large inputs pay no extra shuffle.
     """
     df = spark.read.parquet(table_path(data_dir, name))
     if spread:
         slots = spark.sparkContext.defaultParallelism
         if df.rdd.getNumPartitions() < slots:
-            df = df.repartition(slots)
+            df = df.repartition(slots, *spread_by) if spread_by else df.repartition(slots)
     return df
 
 
