@@ -34,7 +34,7 @@ def document_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     Line feeds separate words like any other non-word character, so the text
     is tokenized whole rather than line by line.
     """
-    docs = load_table(spark, data_dir, "documents", spread=True).select("text")
+    docs = load_table(spark, data_dir, "documents", spread=True, spread_by=("doc_id",)).select("text")
     return tokens.normalized_word_count(docs, line_col="text")
 
 
