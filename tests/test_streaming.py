@@ -338,3 +338,17 @@ def test_name_inactivity_stream_equals_batch(spark, scratch, sizes):
     decoded = msg.decode_distinct(batch).good.select(*msg.ARRIVAL_ORDER, "name", "time_long")
     expected = inactivity_alerts(decoded, "name", msg.ARRIVAL_ORDER, "time_long", INACTIVITY_MS, msg.arrival_micros())
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, expected.collect()))
+
+
+def test_state_store_inactivity_timers_fire_as_watermark_passes(spark, scratch):
+    # Made-up probe lines: probe a falls silent after 1000 ms; probe b's later
+    # line moves the watermark past a's deadline, so a's timer fires live.
+    parts = [[(1, "f", 1, "a,1000,1"), (2, "f", 2, "a,30000,1")], [(3, "f", 3, "b,200000,1")]]
+    folder = f"{scratch}/in"
+    write_parts(folder, [pd.DataFrame(p, columns=READING_ARROW.names) for p in parts], READING_ARROW)
+    stream = spark.readStream.schema(LINES_SCHEMA).option("maxFilesPerTrigger", 1).parquet(folder)
+    timed = parsing.keyed_times(stream).good
+    name = f"tm_{uuid.uuid4().hex[:8]}"
+    out = jobs.inactivity_stream(timed, watermark_delay="0 seconds")
+    jobs.run_to_end(out.writeStream.format("memory").queryName(name).option("checkpointLocation", f"{scratch}/ck"))
+    assert sorted(tuple(r) for r in spark.table(name).collect()) == [("a", 2, 90000)]
