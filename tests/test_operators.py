@@ -313,3 +313,46 @@ def test_inactivity_matches_a_sequential_fold(spark, events):
             if i + 1 == len(ts) or ts[i + 1] > t + 60000:
                 expected[(n, i + 1, t + 60000)] += 1
     assert got == expected
+
+
+@settings(max_examples=8, deadline=None)
+@given(
+    st.lists(
+        st.tuples(st.integers(0, 2), st.sampled_from(["a", "b"]), st.integers(0, 20_000), st.integers(0, 5_000)),
+        min_size=1,
+        max_size=40,
+    )
+)
+def test_partition_watermark_counts_match_a_periodic_model(spark, events):
+    import os
+    import tempfile
+
+    import pandas as pd
+
+    from tallyflow.plans.messages import partition_watermark_window_counts
+
+    # Made-up topic records: (partition, name, event ms, arrival ms).
+    rows = [
+        (p, i, None, f'{{"timeLong":{t},"name":"{n}"}}', pd.Timestamp(arrive * 1000, unit="us", tz="UTC"))
+        for i, (p, n, t, arrive) in enumerate(events)
+    ]
+    folder = tempfile.mkdtemp(prefix="tallyflow-test-")
+    frame = pd.DataFrame(rows, columns=["topic_partition", "kafka_offset", "record_key", "payload", "broker_time"])
+    frame["topic_partition"] = frame["topic_partition"].astype("int32")
+    frame.to_parquet(f"{folder}/message_log.parquet", index=False, coerce_timestamps="us")
+    got = Counter(
+        (r.name, r.window_start_ms, r["count"]) for r in partition_watermark_window_counts(spark, folder).collect()
+    )
+    parts = {p for p, _, _, _ in events}
+    counts = Counter()
+    for p, n, t, arrive in events:
+        period = arrive * 1000 // 200_000
+        maxima = {}
+        for q, _, t2, arrive2 in events:
+            if arrive2 * 1000 // 200_000 < period:
+                maxima[q] = max(maxima.get(q, t2), t2)
+        mark = min(maxima.values()) if set(maxima) == parts else None
+        start = t - t % 2000
+        if mark is None or start + 1999 > mark:
+            counts[(n, start)] += 1
+    assert got == Counter((n, s, c) for (n, s), c in counts.items())
