@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyflow.operators.ordering import COUNT, NEXT, bucketize, keyed_scan, with_order_buckets
+from tallyflow.operators.ordering import COUNT, NEXT, keyed_scan, with_order_buckets
 
 
 def inactivity_alerts(
@@ -35,7 +35,7 @@ def inactivity_alerts(
     cheaper input.
     """
     value = bucket_value if bucket_value is not None else F.col(order[0])
-    staged = bucketize(rows, value, splits) if splits is not None else with_order_buckets(rows, value)
+    staged = with_order_buckets(rows, value, splits=splits)
     scanned = keyed_scan(
         staged,
         keys=[key],

@@ -78,9 +78,18 @@ def bucketize(df: DataFrame, order_value: Column, splits: list[float]) -> DataFr
 
 
 def with_order_buckets(
-    df: DataFrame, order_value: Column, n_buckets: int | None = None
+    df: DataFrame,
+    order_value: Column,
+    n_buckets: int | None = None,
+    splits: list[float] | None = None,
 ) -> DataFrame:
-    """``bucketize`` with boundaries taken from ``df`` itself."""
+    """``bucketize`` with ``splits``, or with boundaries taken from ``df`` itself.
+
+    Pass ``splits`` computed on a cheaper input (the raw table's order column,
+    say) to avoid a pass over ``df``'s own lineage.
+    """
+    if splits is not None:
+        return bucketize(df, order_value, splits)
     n = n_buckets or default_bucket_count(df.sparkSession, df)
     return bucketize(df, order_value, order_splits(df, order_value, n))
 

@@ -24,21 +24,25 @@ from tallyflow.operators.ordering import (
 )
 
 
-def running_max_by(readings: DataFrame, key: str = "name", order: str = "line_id") -> DataFrame:
+def running_max_by(
+    readings: DataFrame, key: str = "name", order: str = "line_id", splits: list[float] | None = None
+) -> DataFrame:
     """Each row with the time and value of its key's highest reading so far.
 
     The earliest reading wins ties: the fold keeps the greatest
     ``(value, -order)`` pair.
     """
-    rows = with_order_buckets(readings, F.col(order))
+    rows = with_order_buckets(readings, F.col(order), splits=splits)
     best = F.struct(F.col("value"), (-F.col(order)).alias("_neg_order"), F.col("time"))
     s = keyed_scan(rows, [key], [order], {"_best": (MAX, best)})
     return s.select(order, key, F.col("_best.time").alias("time"), F.col("_best.value").alias("value"))
 
 
-def running_max_latest(readings: DataFrame, key: str = "name", order: str = "line_id") -> DataFrame:
+def running_max_latest(
+    readings: DataFrame, key: str = "name", order: str = "line_id", splits: list[float] | None = None
+) -> DataFrame:
     """Each row's own time with the highest value its key has shown so far."""
-    rows = with_order_buckets(readings, F.col(order))
+    rows = with_order_buckets(readings, F.col(order), splits=splits)
     s = keyed_scan(rows, [key], [order], {"_max": (MAX, F.col("value"))})
     return s.select(order, key, "time", F.col("_max").alias("value"))
 
@@ -49,9 +53,10 @@ def running_sum_first(
     order: str = "line_id",
     value: str = "temperature",
     first: str = "timestamp",
+    splits: list[float] | None = None,
 ) -> DataFrame:
     """Running sum of ``value``; ``first`` is taken from the key's first row."""
-    rows = with_order_buckets(readings, F.col(order))
+    rows = with_order_buckets(readings, F.col(order), splits=splits)
     s = keyed_scan(
         rows, [key], [order], {"_sum": (SUM, F.col(value)), "_first": (FIRST, F.col(first))}
     )
@@ -81,13 +86,15 @@ def wrapped_power_product(first: Column, steps: Column, factor: int = 100) -> Co
     return F.when(steps <= 0, first).otherwise(wrapped)
 
 
-def temperature_recurrence(readings: DataFrame, key: str = "id", order: str = "line_id") -> DataFrame:
+def temperature_recurrence(
+    readings: DataFrame, key: str = "id", order: str = "line_id", splits: list[float] | None = None
+) -> DataFrame:
     """Fold ``(x, y) -> (y.id, x.timestamp * 100, y.temperature + 1)`` per key, every step.
 
     Row ``n`` of a key has timestamp ``t1 * 100 ** (n - 1)`` (wrapped to 64 bits)
     and temperature ``own + 1``; the key's first row passes through unchanged.
     """
-    rows = with_order_buckets(readings, F.col(order))
+    rows = with_order_buckets(readings, F.col(order), splits=splits)
     s = keyed_scan(
         rows, [key], [order], {"_n": (COUNT, None), "_t1": (FIRST, F.col("timestamp"))}
     )
@@ -100,9 +107,11 @@ def temperature_recurrence(readings: DataFrame, key: str = "id", order: str = "l
     )
 
 
-def disorder_report(readings: DataFrame, key: str = "name", order: str = "line_id") -> DataFrame:
+def disorder_report(
+    readings: DataFrame, key: str = "name", order: str = "line_id", splits: list[float] | None = None
+) -> DataFrame:
     """Per key: readings, readings whose time is below an earlier one, and the largest step back."""
-    rows = with_order_buckets(readings, F.col(order))
+    rows = with_order_buckets(readings, F.col(order), splits=splits)
     s = keyed_scan(rows, [key], [order], {"_before": (MAX_BEFORE, F.col("time"))})
     behind = F.col("time") < F.col("_before")
     return s.groupBy(key).agg(
@@ -113,8 +122,8 @@ def disorder_report(readings: DataFrame, key: str = "name", order: str = "line_i
 
 
 def running_count(
-    rows: DataFrame, key: str, order: list[str], bucket_order: str
+    rows: DataFrame, key: str, order: list[str], bucket_order: str, splits: list[float] | None = None
 ) -> DataFrame:
     """``count``: occurrences of the row's key so far along ``order``."""
-    staged = with_order_buckets(rows, F.col(bucket_order))
+    staged = with_order_buckets(rows, F.col(bucket_order), splits=splits)
     return keyed_scan(staged, [key], order, {"count": (COUNT, None)}).drop("_bucket")

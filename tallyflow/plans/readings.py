@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyflow.functions.text import is_blank, utf16_length
 from tallyflow.operators import parsing, routing, running, user
 from tallyflow.operators.inactivity import inactivity_alerts
+from tallyflow.operators.ordering import default_bucket_count, order_splits
 from tallyflow.operators.tokens import COMMA, explode_tokens
 from tallyflow.plans.messages import INACTIVITY_MS
 from tallyflow.sinks.files import append_table
@@ -25,6 +26,12 @@ def good_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsing.parse_int_readings(reading_lines(spark, data_dir)).good
 
 
+def line_splits(spark: SparkSession, data_dir: str, table: str = "reading_lines") -> list[float]:
+    """Order-range boundaries of ``line_id``, read from that one column of the raw table."""
+    raw = load_table(spark, data_dir, table).select("line_id")
+    return order_splits(raw, F.col("line_id"), default_bucket_count(spark, raw))
+
+
 def field_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of every comma-separated field text, names and numbers alike."""
     fields = reading_lines(spark, data_dir).select(F.explode(parsing.comma_fields()).alias("field"))
@@ -92,17 +99,17 @@ def partition_single(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def running_max_by(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per reading, the whole reading with its probe's highest value so far."""
-    return running.running_max_by(good_readings(spark, data_dir))
+    return running.running_max_by(good_readings(spark, data_dir), splits=line_splits(spark, data_dir))
 
 
 def running_max_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per reading, its own time with its probe's highest value so far."""
-    return running.running_max_latest(good_readings(spark, data_dir))
+    return running.running_max_latest(good_readings(spark, data_dir), splits=line_splits(spark, data_dir))
 
 
 def reading_disorder_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per probe, readings that step back in time and the largest step."""
-    return running.disorder_report(good_readings(spark, data_dir))
+    return running.disorder_report(good_readings(spark, data_dir), splits=line_splits(spark, data_dir))
 
 
 def reading_inactivity_counts(
@@ -110,7 +117,8 @@ def reading_inactivity_counts(
 ) -> DataFrame:
     """A probe's lifetime line count whenever it then stays silent for ``timeout_ms``."""
     timed = parsing.keyed_times(reading_lines(spark, data_dir)).good
-    return inactivity_alerts(timed, "name", ["line_id"], "time", timeout_ms)
+    splits = line_splits(spark, data_dir)
+    return inactivity_alerts(timed, "name", ["line_id"], "time", timeout_ms, splits=splits)
 
 
 def readings_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyflow.functions.text import java_split
 from tallyflow.operators import routing, tokens
 from tallyflow.operators.running import running_count
+from tallyflow.plans.readings import line_splits
 from tallyflow.sources.tables import load_table
 
 COUNT_WINDOW = 10
@@ -46,7 +47,8 @@ def nonempty_space_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per token occurrence, how often that token has occurred so far."""
     t = tokens.explode_tokens(text_lines(spark, data_dir), tokens.SPACE, token_col="word")
-    counted = running_count(t, "word", ["line_id", "pos"], "line_id")
+    splits = line_splits(spark, data_dir, "text_lines")
+    counted = running_count(t, "word", ["line_id", "pos"], "line_id", splits=splits)
     return counted.select("line_id", "pos", "word", "count")
 
 
