@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 Reducer = Callable[[tuple, tuple], tuple]
 
@@ -42,10 +42,17 @@ def running_reduce(
     fields = list(fields)
     cols = list(dict.fromkeys([key, *order, *fields]))
     parted = df.select(*cols).repartition(key).sortWithinPartitions(key, *order)
-    missing = object()
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    # Positional names while folding: order and field names may overlap.
+    slots = [f"_c{i}" for i in range(len(schema.fields))]
+    slot_schema = StructType(
+        [StructField(n, f.dataType, True) for n, f in zip(slots, schema.fields, strict=True)]
+    )
+    first_key = object()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, acc = missing, None
+        current, acc = first_key, None
         for pdf in batches:
             keys = pdf[key].tolist()
             ords = pdf[order].itertuples(index=False, name=None)
@@ -55,14 +62,9 @@ def running_reduce(
                 acc = v if k != current else tuple(fn(acc, v))
                 current = k
                 out.append((*o, *acc))
-            yield pd.DataFrame(out, columns=[*[f"_o{i}" for i in range(len(order))], *[f"_f{i}" for i in range(len(fields))]])
+            yield pd.DataFrame(out, columns=slots)
 
-    if isinstance(schema, str):
-        schema = StructType.fromDDL(schema)
-    renamed = [*[f"_o{i}" for i in range(len(order))], *[f"_f{i}" for i in range(len(fields))]]
-    tmp = StructType([f.__class__(n, f.dataType, True) for n, f in zip(renamed, schema.fields, strict=True)])
-    out = parted.mapInPandas(run, tmp)
-    return out.toDF(*[f.name for f in schema.fields])
+    return parted.mapInPandas(run, slot_schema).toDF(*[f.name for f in schema.fields])
 
 
 def window_apply(
