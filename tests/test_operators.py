@@ -50,6 +50,7 @@ def test_int_readings_and_rolling_aggregates(spark):
 
 
 def test_int_parse_edge_cases(spark):
+    # Made-up lines, several deliberately malformed.
     parsed = parsing.parse_int_readings(lines_df(spark, ["a,1,2,extra", "a,1", "a, 1,2", "a,1,2.5", "", " "]))
     assert [tuple(r)[1:] for r in parsed.good.collect()] == [("a", 1, 2)]
     reasons = {r.line: r.reason for r in parsed.bad.collect()}
@@ -158,6 +159,7 @@ def test_late_records_under_zero_delay_watermark(spark):
 
 
 def test_decode_messages_conditions(spark):
+    # Made-up payloads, several deliberately malformed.
     payloads = [
         None,
         "null",

@@ -183,6 +183,7 @@ def test_topic_landing_keeps_each_record_once(spark, scratch):
 
 
 def test_upsert_stream_is_replay_safe(spark, scratch):
+    # Made-up sensor table and temperature lines, one of them malformed.
     prior = spark.createDataFrame([("1", 10.0), ("9", None)], "sensor string, temp double")
     lines = [(1, "f", 1, "1, 100, 20"), (2, "f", 2, "2, 100, 30"), (3, "f", 3, "1, 90, NaN"), (4, "f", 4, "2, 80, 31.5"), (5, "f", 5, "x")]
     folder, table = f"{scratch}/in", f"{scratch}/table"

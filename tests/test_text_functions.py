@@ -71,6 +71,7 @@ def test_trim_removes_controls_and_spaces(spark):
 
 
 def test_parse_long_is_strict(spark):
+    # Made-up number texts, several deliberately malformed.
     cases = {"1": 1, "+7": 7, "-12": -12, "007": 7, " 1": None, "1.0": None, "n/a": None,
              "9223372036854775807": 2**63 - 1, "9223372036854775808": None, "": None}
     df = spark.createDataFrame([(k,) for k in cases], "v string")
