@@ -67,3 +67,9 @@ def test_running_scans_split_keys_by_order_range(spark, sf001, job):
     plan = plan_text(job(spark, sf001))
     windows = [line for line in plan.splitlines() if "windowspecdefinition(_scan_key" in line]
     assert windows and all("_bucket" in w for w in windows)
+
+
+@pytest.mark.parametrize("job", BUILT_IN, ids=[j.__name__ for j in BUILT_IN])
+def test_no_job_pairs_rows_by_nested_loops(spark, sf001, job):
+    plan = plan_text(job(spark, sf001))
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
