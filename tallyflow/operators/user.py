@@ -204,11 +204,15 @@ class CountWithTimeout(KeyedProcess):
     """Count a key's records; report the count once the key has been silent for ``timeout_ms``.
 
     Each record sets the last-modified time to its own event time and asks for
-    a timer ``timeout_ms`` later.  A timer reports only if no later record
-    moved the deadline.  Counts are never reset.
+    a timer ``timeout_ms`` later; a timer reports only if no later record moved
+    the deadline.  Spark hands over a key's new records once per micro-batch,
+    so a silence between two of them (or between the stored last record and
+    the first new one) is decided here from the next record instead of by a
+    timer; ``fired`` keeps a deadline from being reported twice.  Counts are
+    never reset.
     """
 
-    state_schema = "count LONG, last_modified LONG"
+    state_schema = "count LONG, last_modified LONG, fired BOOLEAN"
     output_schema = "name STRING, count LONG, fired_at_ms LONG"
 
     def __init__(self, timeout_ms: int = 60000, time_col: str = "time_long"):
@@ -216,11 +220,18 @@ class CountWithTimeout(KeyedProcess):
         self.time_col = time_col
 
     def process(self, key, rows, state):
-        count = (state["count"] if state else 0) + len(rows)
-        last = int(rows[self.time_col].iloc[-1])
-        return [], {"count": count, "last_modified": last}, last + self.timeout_ms
+        times = rows[self.time_col].to_numpy(dtype=np.int64)
+        count0 = state["count"] if state else 0
+        outputs = []
+        if state and not state["fired"] and times[0] > state["last_modified"] + self.timeout_ms:
+            outputs.append((key[0], count0, state["last_modified"] + self.timeout_ms))
+        gaps = np.flatnonzero(times[1:] > times[:-1] + self.timeout_ms)
+        outputs += [(key[0], count0 + int(i) + 1, int(times[i]) + self.timeout_ms) for i in gaps]
+        last = int(times[-1])
+        new_state = {"count": count0 + len(times), "last_modified": last, "fired": False}
+        return outputs, new_state, last + self.timeout_ms
 
     def on_timer(self, key, state, timer_ms):
-        if timer_ms == state["last_modified"] + self.timeout_ms:
-            return [(key[0], state["count"], timer_ms)], state, None
+        if not state["fired"] and timer_ms == state["last_modified"] + self.timeout_ms:
+            return [(key[0], state["count"], timer_ms)], {**state, "fired": True}, None
         return [], state, None

@@ -84,8 +84,9 @@ def keyed_process_user(spark: SparkSession, data_dir: str) -> DataFrame:
     each name's new messages once per micro-batch and fires timers between
     batches as the watermark advances.  Re-read copies are removed under the
     zero-delay event-time watermark, which also drops messages arriving after
-    the watermark has passed them; ``name_inactivity_stream`` keeps every
-    message and decides each gap by the next message instead.
+    the watermark has passed them, and messages without an event time (time
+    0); ``name_inactivity_stream`` keeps every message and decides each gap by
+    the next message instead.
     """
     from tallyflow.operators.user import CountWithTimeout, keyed_process
 
