@@ -153,7 +153,8 @@ def message_window_stream(
 
     A record whose window has closed is dropped as late; Spark advances the
     watermark between micro-batches, so lateness is judged per batch, not per
-    record.
+    record, and a record without an event time (time 0) is always late here.
+    The batch jobs in ``tallyflow.plans.messages`` apply the per-record rule.
     """
     decoded = decoded_stream(records, delay)
     counts = decoded.groupBy(F.window("event_ts", window), "name").agg(F.count(F.lit(1)).alias("count"))
