@@ -37,15 +37,17 @@ MAX_BUCKETS = 100_000
 
 
 def default_bucket_count(spark: SparkSession, df: DataFrame | None = None) -> int:
-    """Enough order ranges that a hot key fills the cluster and no chunk outgrows a task.
+    """Enough order ranges that a hot key is split across tasks and no chunk outgrows a task.
 
-    Twice the shuffle parallelism, or the input's split count when that is
-    larger (one range per input split keeps each chunk near a split's size),
-    capped so the boundaries stay a small list on the driver.
+    The count follows the input's size: two ranges per input split (a split
+    is at most ``spark.sql.files.maxPartitionBytes``), so a chunk stays near
+    half a split however large the input grows.  Small inputs get up to
+    twice the shuffle parallelism, at most 16, and the count is capped so the
+    boundaries stay a small list on the driver.
     """
     parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     splits = df.rdd.getNumPartitions() if df is not None and not df.isStreaming else 0
-    return min(MAX_BUCKETS, max(2, 2 * parts, splits))
+    return min(MAX_BUCKETS, max(2, 2 * splits, min(2 * parts, 16)))
 
 
 def order_splits(df: DataFrame, order_value: Column, n_buckets: int) -> list[float]:
