@@ -98,3 +98,27 @@ def test_cli_runs_a_batch_job(spark, data_root, scratch):
     written = spark.read.parquet(out)
     assert written.columns == ["word", "count"] and written.count() > 0
     assert "message_window_counts" in cli.BATCH_JOBS and "append_readings" not in cli.BATCH_JOBS
+
+
+def test_upsert_rows_stages_merges_and_drops(spark, scratch, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    from tallyflow.sinks.jdbc import upsert_rows
+
+    written = {}
+
+    def to_folder(self, url, table, mode=None, properties=None):
+        # Stands in for a database: the staged rows land in a folder.
+        path = f"{scratch}/{table}"
+        self.mode(mode or "error").parquet(path)
+        written[table] = (url, path, mode)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", to_folder)
+    statements = []
+    latest = spark.createDataFrame([("1", 15.0), ("2", None)], "sensor string, temp double")
+    upsert_rows(latest, "jdbc:test://db", "temperatures", {"user": "u"}, "sensor", statements.append)
+    (staging,) = written
+    assert staging.startswith("temperatures_staging_") and written[staging][2] == "overwrite"
+    assert sorted(tuple(r) for r in spark.read.parquet(written[staging][1]).collect()) == [("1", 15.0), ("2", None)]
+    assert statements[0].startswith(f"MERGE INTO temperatures t USING {staging} s")
+    assert statements[1] == f"DROP TABLE {staging}"
