@@ -122,3 +122,44 @@ def test_upsert_rows_stages_merges_and_drops(spark, scratch, monkeypatch):
     assert sorted(tuple(r) for r in spark.read.parquet(written[staging][1]).collect()) == [("1", 15.0), ("2", None)]
     assert statements[0].startswith(f"MERGE INTO temperatures t USING {staging} s")
     assert statements[1] == f"DROP TABLE {staging}"
+
+
+def test_append_rows_appends_in_batches(spark, scratch, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    from tallyflow.sinks.jdbc import append_rows
+
+    calls = []
+
+    def record(self, url, table, mode=None, properties=None):
+        # Stands in for a database table.
+        calls.append((url, table, mode, dict(properties)))
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", record)
+    rows = spark.createDataFrame([("aaa", 1, 119), ("aaa", 1, 119)], "name string, time long, value long")
+    append_rows(rows, "jdbc:test://db", "temperatures", {"user": "u"}, batch_size=500)
+    assert calls == [("jdbc:test://db", "temperatures", "append", {"batchsize": "500", "user": "u"})]
+
+
+def test_send_bulk_with_ids_and_no_type(spark, scratch):
+    docs = spark.createDataFrame(
+        [(1, "sensor", "readingdata", '{"id":"4"}'), (2, "sensor", "readingdata", '{"id":"5"}')],
+        "line_id long, index_name string, doc_type string, source string",
+    ).withColumn("doc_id", F.col("line_id").cast("string"))
+    bodies = []
+    out = f"{scratch}/bulk"
+
+    def to_file(url, body):
+        # Stands in for the HTTP transport.
+        import uuid
+
+        with open(f"{out}-{uuid.uuid4().hex}", "w") as f:
+            f.write(body)
+
+    send_bulk(docs, "http://index.example:9200", transport=to_file, include_type=False, id_col="doc_id")
+    for name in os.listdir(scratch):
+        with open(f"{scratch}/{name}") as f:
+            bodies += f.read().strip().split("\n")
+    actions = sorted(json.loads(b)["index"]["_id"] for b in bodies[0::2])
+    assert actions == ["1", "2"]
+    assert all("_type" not in json.loads(b)["index"] for b in bodies[0::2])
