@@ -73,3 +73,16 @@ def test_running_scans_split_keys_by_order_range(spark, sf001, job):
 def test_no_job_pairs_rows_by_nested_loops(spark, sf001, job):
     plan = plan_text(job(spark, sf001))
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+
+
+def test_spread_only_for_under_split_scans(spark, scratch):
+    from tallyflow.sources.tables import load_table
+
+    slots = spark.sparkContext.defaultParallelism
+    many = f"{scratch}/many"
+    spark.range(slots * 1000).repartition(slots * 2).write.parquet(f"{many}/t.parquet")
+    assert "Exchange" not in plan_text(load_table(spark, many, "t", spread=True, spread_by=("id",)))
+    one = f"{scratch}/one"
+    spark.range(1000).coalesce(1).write.parquet(f"{one}/t.parquet")
+    spread = plan_text(load_table(spark, one, "t", spread=True, spread_by=("id",)))
+    assert "hashpartitioning(id" in spread
