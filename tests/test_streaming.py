@@ -10,6 +10,8 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyflow.operators import parsing, running, tokens
@@ -353,3 +355,39 @@ def test_state_store_inactivity_timers_fire_as_watermark_passes(spark, scratch):
     out = jobs.inactivity_stream(timed, watermark_delay="0 seconds")
     jobs.run_to_end(out.writeStream.format("memory").queryName(name).option("checkpointLocation", f"{scratch}/ck"))
     assert sorted(tuple(r) for r in spark.table(name).collect()) == [("a", 2, 90000)]
+
+
+@settings(max_examples=6, deadline=None)
+@given(
+    st.lists(st.tuples(st.sampled_from(["p", "q", "r"]), st.integers(0, 400_000)), min_size=1, max_size=40),
+    st.lists(st.integers(1, 15), min_size=1, max_size=5),
+)
+def test_folds_compose_over_any_batch_split(spark, events, sizes):
+    rows = [(i + 1, name, t, (t // 1000) % 50) for i, (name, t) in enumerate(events)]
+    schema = "line_id long, name string, time long, value long"
+    batches = [spark.createDataFrame(c, schema) for c in chunks(rows, sizes)]
+    whole = spark.createDataFrame(rows, schema)
+
+    def run(fold, state_schema, prep):
+        state = spark.createDataFrame([], state_schema)
+        outs = []
+        for b in batches:
+            out, state = fold(prep(b), state)
+            state = spark.createDataFrame(state.collect(), state.schema)
+            outs += [tuple(r) for r in out.collect()]
+        return Counter(outs), state
+
+    fired, state = run(folds.inactivity_fold(60000), folds.INACTIVITY_STATE, lambda b: b)
+    flushed = [(r["_k"]["name"], r["count"], r["last_time"] + 60000) for r in state.collect()]
+    expected = inactivity_alerts(whole, "name", ["line_id"], "time")
+    assert fired + Counter(flushed) == Counter(map(tuple, expected.collect()))
+
+    best, _ = run(folds.running_max_by_fold, folds.MAX_BY_STATE, lambda b: b)
+    assert best == Counter(map(tuple, running.running_max_by(whole).collect()))
+
+    def words(b):
+        return b.select("line_id", F.lit(0).alias("pos"), F.col("name").alias("word"))
+
+    counts, _ = run(folds.running_count_fold, folds.RUNNING_COUNT_STATE, words)
+    expected_counts = running.running_count(words(whole), "word", ["line_id", "pos"], "line_id")
+    assert counts == Counter(tuple(r) for r in expected_counts.select("line_id", "pos", "word", "count").collect())
