@@ -272,6 +272,16 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     return signed.select("doc_id", "node").join(named.toDF("node", "class_id"), "node").select("doc_id", "class_id")
 
 
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """``docs`` with one document of each class, the one with the smallest id.
+
+    Rows that share an id stay or go together, and rows without an id stay.
+    """
+    classes = near_duplicate_classes(docs.select("doc_id", "text"))
+    others = stored(classes.where(F.col("doc_id") != F.col("class_id")).select("doc_id").distinct(), "near-duplicates")
+    return docs.join(others, "doc_id", "left_anti")
+
+
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate class of every document."""
     return near_duplicate_classes(read_documents(spark, data_dir))

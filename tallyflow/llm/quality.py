@@ -131,6 +131,11 @@ def judge(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES)
     return judged.select("row.*", F.struct(*[c for c in judged.columns if c != "row"]).alias("quality"))
 
 
+def good_documents(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """The rows of ``docs`` that pass, unchanged."""
+    return judge(docs.drop("quality"), text, rules).where("quality.kept").drop("quality")
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measures and the verdict of every document."""
     return judge(read_documents(spark, data_dir).select("doc_id", "text")).select(
