@@ -10,6 +10,7 @@ as rows of one numpy array; a long piece has a tree of its own.
 from __future__ import annotations
 
 import base64
+import hashlib
 import os
 from collections.abc import Iterator
 
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyflow.llm.chunks import ChunkEncoder, ragged_index, text_groups
+from tallyflow.llm.chunks import ChunkEncoder, kept_in_worker, ragged_index, text_groups
 from tallyflow.llm.tables import read_documents, whole_text
 
 # The split pattern that the rank files were built with.
@@ -165,7 +166,12 @@ class PairMerger:
 
 
 def rank_encoder(rank_lines: bytes, split_pattern: str = SPLIT_PATTERN) -> ChunkEncoder:
-    """An encoder of whole texts: each match of the split pattern is encoded separately."""
+    """An encoder of whole texts, one for each worker: each match of the split pattern is encoded separately."""
+    name = hashlib.sha256(rank_lines + split_pattern.encode()).hexdigest()
+    return kept_in_worker(name, lambda: _new_rank_encoder(rank_lines, split_pattern))
+
+
+def _new_rank_encoder(rank_lines: bytes, split_pattern: str) -> ChunkEncoder:
     import regex
 
     ranks = read_ranks(rank_lines)

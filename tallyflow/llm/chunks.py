@@ -9,17 +9,21 @@ becomes a table lookup over numpy arrays.
 
 from __future__ import annotations
 
+import hashlib
+import sys
 from array import array
 from collections.abc import Callable, Iterator
+from itertools import islice
+from types import ModuleType
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 
 # Texts are handled in groups of about this many bytes, which bounds a task's memory.
-GROUP_BYTES = 4 << 20
-# A full table of known chunks is emptied; this bounds memory and changes no result.
-KNOWN_CHUNKS = 400_000
+GROUP_BYTES = 1 << 20
+# A full table of known chunks loses its older half; this bounds memory and changes no result.
+KNOWN_CHUNKS = 600_000
 # Low n bytes of a little-endian word, for n from 0 to 8.
 LOW_BYTES = np.array([(1 << (8 * n)) - 1 for n in range(9)], dtype=np.uint64)
 # ASCII letters and digits; ASCII punctuation but the apostrophe, which contractions keep.
@@ -77,16 +81,18 @@ class ChunkEncoder:
     """Encodes groups of texts, remembering the ids of the chunks it has met.
 
     ``encode`` maps a list of strings to one list of ids for each; all ids lie below ``ids_below``.
+    With ``ignores_case``, ids do not depend on the case of ASCII letters.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], ids_below: int):
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], ids_below: int, ignores_case: bool = False):
         self._encode = encode
         self.ids_below = ids_below
+        self._ignores_case = ignores_case
         self._known: dict[bytes, bytes] = {}
 
     def _ids_of(self, chunks: list[bytes]) -> list[bytes]:
         if len(self._known) > KNOWN_CHUNKS:
-            self._known.clear()
+            self._known = dict(islice(self._known.items(), KNOWN_CHUNKS // 2, None))
         new = list({c for c in chunks if c not in self._known})
         for c, ids in zip(new, self._encode([c.decode("utf-8", "replace") for c in new])):
             self._known[c] = array("I", ids).tobytes()
@@ -94,6 +100,8 @@ class ChunkEncoder:
 
     def encode(self, data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, and the bounds of each text in them (n + 1 numbers)."""
+        if self._ignores_case:
+            data = np.where((data >= 0x41) & (data <= 0x5A), data | 0x20, data).astype(np.uint8)
         starts = chunk_starts(data, at)
         if not len(starts):
             return np.zeros(0, dtype="<u4"), np.zeros(len(at), dtype=np.int64)
@@ -133,16 +141,34 @@ def _distinct(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[
     return codes, np.concatenate([example, apart])
 
 
+def kept_in_worker(name: str, make: Callable[[], ChunkEncoder]) -> ChunkEncoder:
+    """The encoder that an earlier task of this worker process made under ``name``, or a new one.
+
+    Functions reach workers by value, so their module's variables end with the task; an
+    entry among the loaded modules does not.
+    """
+    encoders = sys.modules.setdefault("tallyflow.llm.worker_encoders", ModuleType("worker_encoders")).__dict__
+    if name not in encoders:
+        encoders[name] = make()
+    return encoders[name]
+
+
 def library_encoder(tokenizer_json: str) -> ChunkEncoder:
-    """An encoder that uses the ``tokenizers`` library on a tokenizer's JSON text.
+    """An encoder that uses the ``tokenizers`` library on a tokenizer's JSON text, one for each worker.
 
     No special tokens are added, and their spelling inside a text is ordinary text.
     """
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.encode_special_tokens = True
-    encode = tokenizer.encode_batch_fast
-    return ChunkEncoder(
-        lambda texts: [e.ids for e in encode(texts, add_special_tokens=False)], tokenizer.get_vocab_size()
-    )
+
+    def make() -> ChunkEncoder:
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_str(tokenizer_json)
+        tokenizer.encode_special_tokens = True
+        encode = tokenizer.encode_batch_fast
+        return ChunkEncoder(
+            lambda texts: [e.ids for e in encode(texts, add_special_tokens=False)],
+            tokenizer.get_vocab_size(),
+            ignores_case="Lowercase" in str(tokenizer.normalizer),
+        )
+
+    return kept_in_worker(hashlib.sha256(tokenizer_json.encode()).hexdigest(), make)
