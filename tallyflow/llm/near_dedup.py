@@ -182,17 +182,19 @@ def _arrow_pair_udf(compare):
     return F.arrow_udf(compare, "double")
 
 
-def similar_pairs(nodes: DataFrame, texts: DataFrame) -> list[DataFrame]:
+def similar_pairs(nodes: DataFrame, docs: DataFrame) -> list[DataFrame]:
     """Pairs (``node``, ``hub``) of similar texts, as one stored table for each round of hubs.
 
-    ``nodes`` has a row for each distinct signature, ``texts`` the text of each node.
+    ``nodes`` has a row for each distinct signature, with the ``doc_id`` of a text that has it.
     """
     met = nodes.select("node", F.explode("bands").alias("bucket"))
     crowds = stored(met.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1"), "buckets")
     met = met.join(crowds, "bucket")
     company = met.groupBy("node").agg(F.sum("crowd").alias("company"))
     met = stored(met.join(company, "node").select("bucket", "node", "company"), "bucket-members")
-    texts = stored(texts.join(met.select("node").distinct(), "node", "left_semi"), "candidate-texts")
+    # Texts of candidates only.  A merge join moves each text once, whatever the number of candidates.
+    candidates = stored(nodes.select("node", "doc_id").join(met.select("node").distinct(), "node", "left_semi"), "candidates")
+    texts = stored(docs.select("doc_id", whole_text().alias("text")).join(candidates.hint("merge"), "doc_id"), "candidate-texts")
     sketches = nodes.select("node", "sketch")
 
     def side(table: DataFrame, name: str, value: str) -> DataFrame:
@@ -249,8 +251,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
 
     Documents of one class are copies or near copies of each other, directly or through
     others; ``class_id`` is the smallest id among them.  Null counts as an empty text, and
-    texts without words form one class.  Rows without an id belong to classes but cannot
-    name one, unless no member has an id.
+    texts without words form one class.  A row without an id has the class of its copies.
     """
     rows = docs.select("doc_id", signatures(whole_text()).alias("s"))
     signed = stored(rows.select("doc_id", "s.*"), "signatures")
@@ -258,8 +259,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
         signed.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")),
         "nodes",
     )
-    texts = docs.select("doc_id", whole_text().alias("text")).join(nodes.select("doc_id", "node"), "doc_id").dropDuplicates(["node"])
-    found = similar_pairs(nodes, texts)
+    found = similar_pairs(nodes, docs)
     named = nodes.select("node", "doc_id")
     if found:
         links = found[0]
