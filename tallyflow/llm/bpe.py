@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.llm.chunks import ChunkEncoder, kept_in_worker, ragged_index, text_groups
-from tallyflow.llm.tables import read_documents, whole_text
+from tallyflow.llm.tables import read_documents
 
 # The split pattern that the rank files were built with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -186,18 +186,47 @@ def _new_rank_encoder(rank_lines: bytes, split_pattern: str) -> ChunkEncoder:
     return ChunkEncoder(encode, max(ranks.values()) + 1)
 
 
+def encode_array(encoder: ChunkEncoder, column: pa.Array) -> pa.ListArray:
+    """The ids of each text of a string array."""
+    ids, ends = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
+    for _, _, data, at in text_groups(column):
+        group, bounds = encoder.encode(data, at)
+        ids.append(group.astype(np.int32))
+        ends.append(bounds[1:] + ends[-1][-1])
+    return pa.ListArray.from_arrays(np.concatenate(ends).astype(np.int32), np.concatenate(ids))
+
+
+class Decoder:
+    """Turns ids back into bytes."""
+
+    def __init__(self, rank_lines: bytes):
+        ranks = read_ranks(rank_lines)
+        self._size = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
+        self._size[list(ranks.values())] = list(map(len, ranks))
+        self._tokens = np.frombuffer(b"".join(sorted(ranks, key=ranks.get)), dtype=np.uint8)
+        self._start = np.cumsum(self._size) - self._size
+
+    def decode_array(self, ids: pa.ListArray) -> pa.Array:
+        """The bytes of each list of ids; null stays null."""
+        out = []
+        for row in range(0, len(ids), 200):
+            part = ids.slice(row, 200)
+            flat = part.flatten().to_numpy(zero_copy_only=False)
+            counts = part.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+            raw = self._tokens[ragged_index(self._start[flat], self._size[flat])].tobytes()
+            ends = np.concatenate([[0], np.cumsum(self._size[flat])])[np.concatenate([[0], np.cumsum(counts)])].tolist()
+            valid = part.is_valid().to_pylist()
+            out.append(pa.array([raw[a:b] if ok else None for a, b, ok in zip(ends, ends[1:], valid)], type=pa.binary()))
+        return pa.concat_arrays(out) if out else pa.array([], type=pa.binary())
+
+
 def encode_text(text: Column, rank_lines: bytes, split_pattern: str = SPLIT_PATTERN) -> Column:
     """Token ids of a string column as ARRAY<INT>; an empty text has an empty array, null counts as empty."""
 
     def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = rank_encoder(rank_lines, split_pattern)
         for column in columns:
-            ids, ends = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
-            for _, _, data, at in text_groups(column):
-                group, bounds = encoder.encode(data, at)
-                ids.append(group.astype(np.int32))
-                ends.append(bounds[1:] + ends[-1][-1])
-            yield pa.ListArray.from_arrays(np.concatenate(ends).astype(np.int32), np.concatenate(ids))
+            yield encode_array(encoder, column)
 
     return F.arrow_udf(encode, "array<int>")(F.coalesce(text, F.lit("")))
 
@@ -206,26 +235,25 @@ def decode_ids(ids: Column, rank_lines: bytes) -> Column:
     """The bytes that an ARRAY<INT> column of token ids stands for; null stays null."""
 
     def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        ranks = read_ranks(rank_lines)
-        size = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
-        size[list(ranks.values())] = list(map(len, ranks))
-        tokens = np.frombuffer(b"".join(sorted(ranks, key=ranks.get)), dtype=np.uint8)
-        start = np.cumsum(size) - size
+        decoder = Decoder(rank_lines)
         for column in columns:
-            out = []
-            for row in range(0, len(column), 500):
-                part = column.slice(row, 500)
-                flat = part.flatten().to_numpy(zero_copy_only=False)
-                counts = part.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-                raw = tokens[ragged_index(start[flat], size[flat])].tobytes()
-                ends = np.concatenate([[0], np.cumsum(size[flat])])[np.concatenate([[0], np.cumsum(counts)])].tolist()
-                valid = part.is_valid().to_pylist()
-                out += [raw[a:b] if ok else None for a, b, ok in zip(ends, ends[1:], valid)]
-            yield pa.array(out, type=pa.binary())
+            yield decoder.decode_array(column)
 
     return F.arrow_udf(decode, "binary")(ids)
 
 
+def round_trip(text: Column, rank_lines: bytes, split_pattern: str = SPLIT_PATTERN) -> Column:
+    """STRUCT of a text's ``ids`` and the bytes ``decoded`` from them, in one pass of one worker."""
+
+    def both(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, decoder = rank_encoder(rank_lines, split_pattern), Decoder(rank_lines)
+        for column in columns:
+            ids = encode_array(encoder, column)
+            yield pa.StructArray.from_arrays([ids, decoder.decode_array(ids)], names=["ids", "decoded"])
+
+    return F.arrow_udf(both, "struct<ids:array<int>,decoded:binary>")(F.coalesce(text, F.lit("")))
+
+
 def round_trip_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document: its token count, and digests of its ids and of the bytes they decode to.
 
@@ -235,9 +263,8 @@ def round_trip_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as f:
         rank_lines = f.read()
-    encoded = read_documents(spark, data_dir).select("doc_id", encode_text(whole_text(), rank_lines).alias("ids"))
-    decoded = encoded.select("doc_id", "ids", decode_ids(F.col("ids"), rank_lines).alias("decoded"))
-    return decoded.select(
+    documents = read_documents(spark, data_dir)
+    return documents.select("doc_id", round_trip(F.col("text"), rank_lines).alias("trip")).select("doc_id", "trip.*").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

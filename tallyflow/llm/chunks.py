@@ -23,7 +23,7 @@ import pyarrow as pa
 # Texts are handled in groups of about this many bytes, which bounds a task's memory.
 GROUP_BYTES = 1 << 20
 # A full table of known chunks loses its older half; this bounds memory and changes no result.
-KNOWN_CHUNKS = 600_000
+KNOWN_CHUNKS = 500_000
 # Low n bytes of a little-endian word, for n from 0 to 8.
 LOW_BYTES = np.array([(1 << (8 * n)) - 1 for n in range(9)], dtype=np.uint64)
 # ASCII letters and digits; ASCII punctuation but the apostrophe, which contractions keep.
