@@ -29,9 +29,8 @@ DECODED = "decoded"
 
 # Every field is read as text: a number field then keeps its literal JSON
 # form, which is checked before it is cast.
-MESSAGE_SCHEMA = (
-    "timeLong STRING, name STRING, bizID STRING, time STRING, message STRING, _corrupt STRING"
-)
+MESSAGE_SCHEMA = "timeLong STRING, name STRING, bizID STRING, time STRING, message STRING"
+ENCLOSED_SCHEMA = f"m ARRAY<STRUCT<{MESSAGE_SCHEMA}>>, _end INT, _corrupt STRING"
 JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": "_corrupt",
@@ -46,15 +45,18 @@ ARRIVAL_ORDER = ["broker_time", "topic_partition", "kafka_offset"]
 def classify_payloads(records: DataFrame, payload: str = "payload") -> DataFrame:
     """Add ``condition``, ``reason`` and the decoded message fields to each record."""
     p = F.col(payload)
-    msg = F.from_json(p, MESSAGE_SCHEMA, JSON_OPTIONS)
-    staged = records.withColumn("_msg", msg)
+    # Inside a list that must close, text after the object (a second object, a stray brace) is an error.
+    enclosed = F.from_json(F.concat(F.lit('{"m":['), p, F.lit('],"_end":1}')), ENCLOSED_SCHEMA, JSON_OPTIONS)
+    staged = records.withColumn("_enclosed", enclosed).withColumn("_msg", F.get("_enclosed.m", F.lit(0)))
     tl = F.col("_msg.timeLong")
     time_long = F.when(tl.isNull(), F.lit(0).cast("bigint")).when(
         tl.rlike(r"\A-?[0-9]+\z"), tl.try_cast("bigint")
     )
     is_object = (
         F.col("_msg").isNotNull()
-        & F.col("_msg._corrupt").isNull()
+        & F.col("_enclosed._corrupt").isNull()
+        & (F.size("_enclosed.m") == 1)
+        & F.coalesce(F.col("_enclosed._end") == 1, F.lit(False))
         & p.rlike(f"\\A{_JSON_WS}\\{{")
         & p.rlike(f"\\}}{_JSON_WS}\\z")
     )
@@ -83,6 +85,11 @@ def classify_payloads(records: DataFrame, payload: str = "payload") -> DataFrame
     )
 
 
+def event_timestamp(time_long: Column) -> Column:
+    """Epoch milliseconds as a timestamp; null outside the years 1 to 9999."""
+    return F.when(time_long.between(-62_135_596_800_000, 253_402_300_799_999), F.timestamp_millis(time_long))
+
+
 MESSAGE_COLUMNS = ["time_long", "name", "biz_id", "time_text", "message"]
 
 

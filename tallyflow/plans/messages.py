@@ -139,7 +139,7 @@ def message_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return w.select(
         *msg.RECORD_KEY,
         F.col("time_long").alias("event_time_ms"),
-        F.timestamp_millis("time_long").alias("event_ts"),
+        msg.event_timestamp(F.col("time_long")).alias("event_ts"),
         "watermark_ms",
     )
 

@@ -1,12 +1,12 @@
-"""Console output for streams: every micro-batch's rows printed on the driver, optionally labelled.
+"""Console output for streams: every row is printed by the task that holds it, optionally labelled.
 
-The console sink is for watching a stream; it brings each micro-batch to the
-driver, so it suits small results such as window counts, not raw records.
+Nothing passes through the driver and no row is left out, so the lines appear on the
+standard output of the executors (in local mode, of the session itself).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 
@@ -15,23 +15,20 @@ def labelled(df: DataFrame, label: str | None) -> DataFrame:
     return df if label is None else df.select(F.lit(label).alias("label"), *df.columns)
 
 
+def print_row(row: Row) -> None:
+    print(*row, sep="\t", flush=True)
+
+
 def console_writer(
     stream: DataFrame,
     checkpoint: str,
     label: str | None = None,
     output_mode: str = "append",
     trigger_interval: str | None = None,
-    rows_per_batch: int = 1000,
+    show=print_row,
 ):
-    """A writer printing every row of each micro-batch (up to ``rows_per_batch``) untruncated."""
-    writer = (
-        labelled(stream, label)
-        .writeStream.format("console")
-        .outputMode(output_mode)
-        .option("checkpointLocation", checkpoint)
-        .option("truncate", "false")
-        .option("numRows", rows_per_batch)
-    )
+    """A writer that calls ``show`` on every row of each micro-batch, in the row's own task."""
+    writer = labelled(stream, label).writeStream.foreach(show).outputMode(output_mode).option("checkpointLocation", checkpoint)
     if trigger_interval:
         writer = writer.trigger(processingTime=trigger_interval)
     return writer

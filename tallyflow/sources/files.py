@@ -5,6 +5,7 @@ byte-order mark), so each file is read whole as bytes, decoded as UTF-8 and
 split at line feeds.  A carriage return before the line feed stays part of
 the line, as does a byte-order mark at the start of the first line; a final
 line feed does not start an extra line, and an empty file has no lines.
+Bytes that are not UTF-8 become replacement characters (U+FFFD).
 Each file is one task, which suits files of thousands of lines as loggers
 and sensors write them; split very large files before they land.
 """
@@ -19,7 +20,7 @@ BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, co
 
 
 def _lines_of_files(files: DataFrame) -> DataFrame:
-    text = F.regexp_replace(F.decode("content", "UTF-8"), "\n\\z", "")
+    text = F.regexp_replace(F.make_valid_utf8(F.col("content").cast("string")), "\n\\z", "")
     return (
         files.where(F.col("length") > 0)
         .select(F.col("path").alias("file_name"), F.posexplode(F.split(text, "\n", -1)).alias("_pos", "line"))

@@ -22,6 +22,7 @@ def read_socket(spark: SparkSession, host: str, port: int) -> DataFrame:
         .option("host", host)
         .option("port", port)
         .option("includeTimestamp", True)
+        .option("numPartitions", 1)  # keeps lines in the order of arrival
         .load()
     )
     return socket_lines(raw)

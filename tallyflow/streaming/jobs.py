@@ -117,22 +117,27 @@ def land_topic(records: DataFrame, table: str, checkpoint: str) -> StreamingQuer
 
 
 def print_topic(records: DataFrame, checkpoint: str, label: str | None = None):
-    """A writer that prints every record's value with checkpoints every 5 seconds."""
-    values = records.select("topic_partition", "kafka_offset", F.col("payload").alias("value"))
+    """A writer that prints every record's value once, with checkpoints every 5 seconds.
+
+    A re-read copy is recognised for ten minutes of broker time.
+    """
+    once = records.withWatermark("broker_time", "10 minutes").dropDuplicatesWithinWatermark(msg.RECORD_KEY)
+    values = once.select("topic_partition", "kafka_offset", F.col("payload").alias("value"))
     return console_writer(values, checkpoint, label, trigger_interval=CHECKPOINT_INTERVAL)
 
 
 # Windowed message counts ---------------------------------------------------
 
 
-def decoded_stream(records: DataFrame, delay: str = "0 seconds") -> DataFrame:
+def decoded_stream(records: DataFrame, delay: str = "0 seconds", window: str | None = None) -> DataFrame:
     """Decoded messages of a topic stream, re-read copies removed, with ``event_ts`` and a watermark.
 
     Each payload is decoded once: the condition is computed in a projection,
     copies are dropped with state bounded by the watermark (``delay`` behind
     event time), and only then are undecodable records filtered out.
-    Undecodable records get time 0, so the watermark drops them from state at
-    once.
+    Undecodable records, and those whose time no timestamp can hold, get time 0,
+    so the watermark drops them from state at once.  With ``window``, a column
+    of that name is added and a record is late only once its window has closed.
     """
     classified = msg.classify_payloads(records).select(
         *msg.RECORD_KEY,
@@ -140,9 +145,12 @@ def decoded_stream(records: DataFrame, delay: str = "0 seconds") -> DataFrame:
         "condition",
         "name",
         "time_long",
-        F.timestamp_millis(F.coalesce("time_long", F.lit(0))).alias("event_ts"),
-    )
-    deduped = classified.withWatermark("event_ts", delay).dropDuplicates([*msg.RECORD_KEY, "event_ts"])
+        F.coalesce(msg.event_timestamp(F.col("time_long")), F.timestamp_millis(F.lit(0))).alias("event_ts"),
+    ).withWatermark("event_ts", delay)
+    if window is None:
+        deduped = classified.dropDuplicates([*msg.RECORD_KEY, "event_ts"])
+    else:
+        deduped = classified.withColumn("window", F.window("event_ts", window)).dropDuplicates([*msg.RECORD_KEY, "window"])
     return deduped.where(F.col("condition") == msg.DECODED).drop("condition")
 
 
@@ -156,8 +164,8 @@ def message_window_stream(
     record, and a record without an event time (time 0) is always late here.
     The batch jobs in ``tallyflow.plans.messages`` apply the per-record rule.
     """
-    decoded = decoded_stream(records, delay)
-    counts = decoded.groupBy(F.window("event_ts", window), "name").agg(F.count(F.lit(1)).alias("count"))
+    decoded = decoded_stream(records, delay, window)
+    counts = decoded.groupBy("window", "name").agg(F.count(F.lit(1)).alias("count"))
     return counts.select(
         "name",
         F.unix_millis("window.start").alias("window_start_ms"),
@@ -187,7 +195,8 @@ def run_message_window_counts(
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """The windowed-count service: read the topic from the earliest offset, count, print.
 
-    Undecodable payloads are quarantined by a second query on the same topic.
+    Undecodable payloads are quarantined by a second query on the same topic, which
+    reads under a group of its own: queries that share one may each miss records.
     Both queries checkpoint every 5 seconds under ``checkpoint_dir`` and resume
     from there after a stop.
     """
@@ -198,7 +207,9 @@ def run_message_window_counts(
         message_window_stream(records), f"{checkpoint_dir}/counts", trigger_interval=CHECKPOINT_INTERVAL
     ).start()
     bad = (
-        quarantine_payloads(records, quarantine_path, f"{checkpoint_dir}/quarantine")
+        quarantine_payloads(
+            read_topic(spark, brokers, topic, "earliest", f"{group}-quarantine"), quarantine_path, f"{checkpoint_dir}/quarantine"
+        )
         .trigger(processingTime=CHECKPOINT_INTERVAL)
         .start()
     )
@@ -419,14 +430,13 @@ def running_word_counts(lines: DataFrame, out_dir: str, order_col: str = "line_i
 
 
 def with_arrival_order(socket_lines: DataFrame) -> DataFrame:
-    """A ``line_id`` for socket lines: arrival time in microseconds, then position.
+    """A ``line_id`` for socket lines: arrival time in milliseconds, then position in the batch.
 
-    The socket source is a single partition, so the generated id rises with
-    arrival inside a batch; the arrival time orders the batches.
+    ``read_socket`` reads a single partition, so positions rise with arrival and
+    tell lines of the same millisecond apart.
     """
     return socket_lines.withColumn(
-        "line_id",
-        F.unix_micros("received_at") * 1024 + (F.monotonically_increasing_id() % 1024),
+        "line_id", F.unix_millis("received_at") * F.lit(1 << 22) + F.monotonically_increasing_id()
     )
 
 
