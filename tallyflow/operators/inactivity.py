@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyflow.operators.ordering import COUNT, NEXT, keyed_scan, with_order_buckets
+from tallyflow.operators.ordering import COUNT, NEXT, OrderRanges, keyed_scan, with_order_buckets
 
 
 def inactivity_alerts(
@@ -26,7 +26,7 @@ def inactivity_alerts(
     time_col: str,
     timeout_ms: int = 60000,
     bucket_value: Column | None = None,
-    splits: list[float] | None = None,
+    splits: OrderRanges | None = None,
 ) -> DataFrame:
     """``(key, count, fired_at_ms)`` for every silent gap; see the module notes.
 

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyflow.operators.ordering import MAX, MAX_BEFORE, bucketize, keyed_scan, order_splits
+from tallyflow.operators.ordering import MAX, MAX_BEFORE, OrderRanges, bucketize, keyed_scan, order_ranges
 from tallyflow.operators.parsing import REASON, Parsed
 
 MISSING = "missing"
@@ -136,13 +136,13 @@ def arrival_micros(broker_time: Column | str = "broker_time") -> Column:
     return F.unix_micros(c)
 
 
-def arrival_splits(records: DataFrame, n_buckets: int) -> list[float]:
-    """Bucket boundaries of arrival time, from the ``broker_time`` column alone."""
-    return order_splits(records, arrival_micros(), n_buckets)
+def arrival_splits(records: DataFrame, n_buckets: int | None = None) -> OrderRanges:
+    """Ranges of arrival time, from the ``broker_time`` column alone."""
+    return order_ranges(records, arrival_micros(), n_buckets)
 
 
 def with_arrival_watermark(
-    messages: DataFrame, splits: list[float], time_col: str = "time_long"
+    messages: DataFrame, splits: OrderRanges, time_col: str = "time_long"
 ) -> DataFrame:
     """Add the watermark a zero-delay, per-record watermark assigner would hold.
 

@@ -16,84 +16,129 @@ The chunk totals come from a second, narrow pass over the input that
 aggregates map-side, so only one row per key, bucket and task is shuffled.
 
 This works for every associative fold: counts, sums, maxima, "first" and
-"next" values.  The number of buckets bounds the chunk table per key, and for a
-scan with no key it bounds the whole chunk table, which is then broadcast.
+"next" values.  The ranges come from counts of rows per cell of the order
+column, at most a few hundred at a time, so neither the driver nor a task
+receives anything that grows with the input.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 BUCKET = "_bucket"
 _KEY = "_scan_key"
 _ORDER_VALUE = "_order_value"
+_CELL = "_cell"
 
+# Cells of the order column that are counted at a time.
+CELLS = 256
+# Rows of a range in a large input: a sort of this size fits in a task's memory.
+RANGE_ROWS = 4_000_000
 
-MAX_BUCKETS = 100_000
 
+class OrderRanges(NamedTuple):
+    """A map from order values to range numbers: a straight line within each cell.
 
-def default_bucket_count(spark: SparkSession, df: DataFrame | None = None) -> int:
-    """Enough order ranges that a hot key is split across tasks and no chunk outgrows a task.
-
-    The count follows the input's size: two ranges per input split (a split
-    is at most ``spark.sql.files.maxPartitionBytes``), so a chunk stays near
-    half a split however large the input grows.  Small inputs get up to
-    twice the shuffle parallelism, at most 16, and the count is capped so the
-    boundaries stay a small list on the driver.
+    ``start`` holds the smallest value of each cell, ``number`` the range reached there
+    (and, last, at the end), ``slope`` the ranges per unit of the order value.
     """
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    splits = df.rdd.getNumPartitions() if df is not None and not df.isStreaming else 0
-    return min(MAX_BUCKETS, max(2, 2 * splits, min(2 * parts, 16)))
+
+    start: list[float]
+    number: list[float]
+    slope: list[float]
+
+
+def ranges_of_cells(cells: Sequence[Row], n_ranges: int) -> OrderRanges:
+    """``n_ranges`` ranges of about equal row counts over ``cells`` (``low``, ``high``, ``n``), in order."""
+    total, below, number, slope = sum(c.n for c in cells), 0, [0.0], []
+    for c in cells:
+        below += c.n
+        number.append(below * n_ranges / total)
+        slope.append((number[-1] - number[-2]) / (c.high - c.low) if c.high > c.low else 0.0)
+    return OrderRanges([c.low for c in cells], number, slope)
+
+
+def crowded(cell: Row, total: int) -> bool:
+    """Whether a cell of several values holds over four times its share of ``total`` rows."""
+    return cell.low < cell.high and cell.n * CELLS > 4 * total
 
 
-def order_splits(df: DataFrame, order_value: Column, n_buckets: int) -> list[float]:
-    """Bucket boundaries at the approximate quantiles of ``order_value``.
+def finer_cells(cells: Sequence[Row], total: int) -> OrderRanges:
+    """Each crowded cell cut into as many equal parts as it has shares of rows; the others as they are.
 
-    Only ``n_buckets`` numbers come back to the driver.  Pass a cheap projection
-    (for example the raw table) as ``df``: the boundaries only need the order
-    column, not the work that follows.
+    The lowest and highest value of a crowded cell fall in different parts, so cutting ends.
     """
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    values = df.select(order_value.cast("double").alias(_ORDER_VALUE))
-    cuts = values.approxQuantile(_ORDER_VALUE, probs, 1.0 / (4 * n_buckets)) if probs else []
-    inner = sorted({c for c in cuts if c is not None})
-    return [float("-inf"), *inner, float("inf")]
+    number, slope = [0.0], []
+    for c in cells:
+        parts = -(-c.n * CELLS // total) if crowded(c, total) else 1
+        number.append(number[-1] + parts)
+        slope.append((parts - 0.5) / (c.high - c.low) if parts > 1 else 0.0)
+    return OrderRanges([c.low for c in cells], number, slope)
+
+
+def order_ranges(df: DataFrame, order_value: Column, n_ranges: int | None = None) -> OrderRanges:
+    """Ranges of ``order_value`` (whole numbers) that hold about equal numbers of rows.
+
+    Rows are counted per cell, and again in finer cells for as long as one cell holds many
+    times its share, so outliers and bursts do not unbalance the ranges.  By default there
+    are two ranges for each shuffle partition, and one more for every ``RANGE_ROWS`` rows.
+    Pass a cheap projection (for example the raw table) as ``df``: only the order column
+    counts, not the work that follows.
+    """
+    values = df.select(order_value.cast("double").alias("value")).where("value IS NOT NULL")
+    extent = [F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("n")]
+    cells = values.agg(*extent).collect()
+    total = cells[0].n
+    if not total:
+        return OrderRanges([], [0.0], [])
+
+    while any(crowded(c, total) for c in cells):
+        counted = bucketize(values, F.col("value"), finer_cells(cells, total)).groupBy(BUCKET).agg(*extent)
+        cells = sorted(counted.collect(), key=lambda c: c.low)
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return ranges_of_cells(cells, n_ranges or 2 * partitions + total // RANGE_ROWS)
+
 
+def bucketize(df: DataFrame, order_value: Column, ranges: OrderRanges) -> DataFrame:
+    """Add ``_bucket``: the number of the order range each row falls in, -1 without an order value."""
+    start, number, slope = ranges
+    if not start:
+        return df.withColumn(BUCKET, F.lit(0).cast("long"))
+
+    def listed(values: list[float]) -> Column:
+        return F.split(F.lit(",".join(map(repr, values))), ",").cast("array<double>")
 
-def bucketize(df: DataFrame, order_value: Column, splits: list[float]) -> DataFrame:
-    """Add ``_bucket``: the index of the order range each row falls in."""
     staged = df.withColumn(_ORDER_VALUE, order_value.cast("double"))
-    if len(splits) < 3:
-        return staged.withColumn(BUCKET, F.lit(0)).drop(_ORDER_VALUE)
-    bucketizer = Bucketizer(
-        splits=splits, inputCol=_ORDER_VALUE, outputCol=BUCKET, handleInvalid="keep"
-    )
-    return (
-        bucketizer.transform(staged)
-        .withColumn(BUCKET, F.col(BUCKET).cast("int"))
-        .drop(_ORDER_VALUE)
-    )
+    if len(start) > 1:
+        edges = [float("-inf"), *start[1:], float("inf")]
+        staged = Bucketizer(splits=edges, inputCol=_ORDER_VALUE, outputCol=_CELL, handleInvalid="keep").transform(staged)
+    else:
+        staged = staged.withColumn(_CELL, F.when(F.col(_ORDER_VALUE).isNotNull(), 0).otherwise(1))
+    cell, value = F.col(_CELL).cast("int"), F.col(_ORDER_VALUE)
+    along = F.greatest(value - F.get(listed(start), cell), F.lit(0.0)) * F.get(listed(slope), cell)
+    # Rounding must not carry a value past the start of the next cell.
+    reached = F.least(F.get(listed(number), cell) + along, F.get(listed(number), cell + 1))
+    bucket = F.when(cell < len(start), F.floor(reached)).otherwise(F.lit(-1))
+    return staged.withColumn(BUCKET, bucket.cast("long")).drop(_ORDER_VALUE, _CELL)
 
 
 def with_order_buckets(
     df: DataFrame,
     order_value: Column,
     n_buckets: int | None = None,
-    splits: list[float] | None = None,
+    splits: OrderRanges | None = None,
 ) -> DataFrame:
-    """``bucketize`` with ``splits``, or with boundaries taken from ``df`` itself.
+    """``bucketize`` with ``splits``, or with ranges taken from ``df`` itself.
 
     Pass ``splits`` computed on a cheaper input (the raw table's order column,
     say) to avoid a pass over ``df``'s own lineage.
     """
-    if splits is not None:
-        return bucketize(df, order_value, splits)
-    n = n_buckets or default_bucket_count(df.sparkSession, df)
-    return bucketize(df, order_value, order_splits(df, order_value, n))
+    return bucketize(df, order_value, splits or order_ranges(df, order_value, n_buckets))
 
 
 # Scan kinds: how a value is folded inside a chunk, summarised per chunk, and
@@ -111,21 +156,20 @@ def keyed_scan(
     keys: Sequence[str],
     order: Sequence[str],
     specs: dict[str, tuple[str, Column | None]],
-    broadcast_chunks: bool | None = None,
 ) -> DataFrame:
     """Add one column per spec: a running fold of a value along ``order`` within ``keys``.
 
     ``rows`` must carry ``_bucket`` (see ``with_order_buckets``) whose ranges
     follow ``order``.  ``specs`` maps an output column to ``(kind, value)``.
-    Null keys form their own group.  With no keys the chunk table has one row
-    per bucket and is broadcast.
+    Null keys form their own group.  Null values count in no sum or maximum, and are
+    kept as first and next values.
     """
-    key_col = F.struct(*keys) if keys else F.lit(0)
-    staged = rows.withColumn(_KEY, key_col)
+    staged = rows.withColumn(_KEY, F.struct(*keys)) if keys else rows
+    key = [_KEY] if keys else []
     order_cols = [F.col(c) for c in order]
     order_struct = F.struct(*order_cols)
 
-    w_chunk = Window.partitionBy(_KEY, BUCKET).orderBy(*order_cols)
+    w_chunk = Window.partitionBy(*key, BUCKET).orderBy(*order_cols)
     upto = w_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = w_chunk.rowsBetween(Window.unboundedPreceding, -1)
 
@@ -148,16 +192,18 @@ def keyed_scan(
         elif kind == FIRST:
             chunk_aggs.append(F.min_by(value, order_struct).alias(summary))
         elif kind == NEXT:
-            in_cols.append(F.lead(value).over(w_chunk).alias(inner))
-            chunk_aggs.append(F.min_by(value, order_struct).alias(summary))
+            # In a struct, a null value differs from the end of the chunk.
+            held = F.struct(value.alias("value"))
+            in_cols.append(F.lead(held).over(w_chunk).alias(inner))
+            chunk_aggs.append(F.min_by(held, order_struct).alias(summary))
         else:
             raise ValueError(f"unknown scan kind {kind!r}")
 
     # The chunk totals are a partial aggregate over a narrow projection of the
     # same input (key, order and folded values only).
     windowed = staged.select("*", *in_cols)
-    chunks = staged.groupBy(_KEY, BUCKET).agg(*chunk_aggs)
-    w_keys = Window.partitionBy(_KEY).orderBy(BUCKET)
+    chunks = staged.groupBy(*key, BUCKET).agg(*chunk_aggs)
+    w_keys = Window.partitionBy(*key).orderBy(BUCKET)
     earlier = w_keys.rowsBetween(Window.unboundedPreceding, -1)
     prefix_cols: list[Column] = []
     for name, (kind, _) in specs.items():
@@ -172,27 +218,22 @@ def keyed_scan(
             )
         elif kind == NEXT:
             prefix_cols.append(F.lead(summary).over(w_keys).alias(prefix))
-    prefixes = chunks.select(_KEY, BUCKET, *prefix_cols)
-    if broadcast_chunks is None:
-        broadcast_chunks = not keys
-    if broadcast_chunks:
-        # One row per bucket: the size is bounded by the bucket count.
-        prefixes = F.broadcast(prefixes)
-
-    scanned = windowed.join(prefixes, [_KEY, BUCKET], "inner")
+    prefixes = chunks.select(*key, BUCKET, *prefix_cols)
+
+    scanned = windowed.join(prefixes, [*key, BUCKET], "inner")
     out_cols: list[Column] = []
     for name, (kind, _) in specs.items():
         inner, prefix = F.col(f"_in_{name}"), F.col(f"_p_{name}")
         if kind == COUNT:
             out = F.coalesce(prefix, F.lit(0)) + inner
         elif kind == SUM:
-            out = F.when(prefix.isNull(), inner).otherwise(prefix + inner)
+            out = F.coalesce(prefix + inner, prefix, inner)
         elif kind in (MAX, MAX_BEFORE):
             out = F.greatest(prefix, inner)
         elif kind == FIRST:
             out = prefix
         else:
-            out = F.coalesce(inner, prefix)
+            out = F.coalesce(inner, prefix)["value"]
         out_cols.append(out.alias(name))
     helper = {_KEY, *[f"_in_{n}" for n in specs], *[f"_p_{n}" for n in specs]}
     keep = [c for c in scanned.columns if c not in helper]

@@ -26,6 +26,13 @@ def select_tags(tagged: DataFrame, *tags: str) -> DataFrame:
     return tagged.where(F.col("tag").isin(list(tags)))
 
 
+def with_status(tagged: DataFrame, value: str = "temperature") -> DataFrame:
+    """Tagged readings as ``merge_warnings`` merges them, in one pass over rows of the same source."""
+    high = F.col("tag") == HIGH
+    columns = [F.when(high, F.col(value)).alias(c) if c == value else F.col(c) for c in tagged.columns if c != "tag"]
+    return tagged.select(*columns, F.when(high, F.lit("warning")).otherwise(F.lit("healthy")).alias("status"))
+
+
 def merge_warnings(high: DataFrame, low: DataFrame, value: str = "temperature") -> DataFrame:
     """Two differently shaped streams as one: warnings keep the value, healthy rows do not."""
     warnings = high.drop("tag").withColumn("status", F.lit("warning"))

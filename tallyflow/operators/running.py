@@ -19,13 +19,14 @@ from tallyflow.operators.ordering import (
     MAX,
     MAX_BEFORE,
     SUM,
+    OrderRanges,
     keyed_scan,
     with_order_buckets,
 )
 
 
 def running_max_by(
-    readings: DataFrame, key: str = "name", order: str = "line_id", splits: list[float] | None = None
+    readings: DataFrame, key: str = "name", order: str = "line_id", splits: OrderRanges | None = None
 ) -> DataFrame:
     """Each row with the time and value of its key's highest reading so far.
 
@@ -39,7 +40,7 @@ def running_max_by(
 
 
 def running_max_latest(
-    readings: DataFrame, key: str = "name", order: str = "line_id", splits: list[float] | None = None
+    readings: DataFrame, key: str = "name", order: str = "line_id", splits: OrderRanges | None = None
 ) -> DataFrame:
     """Each row's own time with the highest value its key has shown so far."""
     rows = with_order_buckets(readings, F.col(order), splits=splits)
@@ -53,7 +54,7 @@ def running_sum_first(
     order: str = "line_id",
     value: str = "temperature",
     first: str = "timestamp",
-    splits: list[float] | None = None,
+    splits: OrderRanges | None = None,
 ) -> DataFrame:
     """Running sum of ``value``; ``first`` is taken from the key's first row."""
     rows = with_order_buckets(readings, F.col(order), splits=splits)
@@ -87,7 +88,7 @@ def wrapped_power_product(first: Column, steps: Column, factor: int = 100) -> Co
 
 
 def temperature_recurrence(
-    readings: DataFrame, key: str = "id", order: str = "line_id", splits: list[float] | None = None
+    readings: DataFrame, key: str = "id", order: str = "line_id", splits: OrderRanges | None = None
 ) -> DataFrame:
     """Fold ``(x, y) -> (y.id, x.timestamp * 100, y.temperature + 1)`` per key, every step.
 
@@ -108,7 +109,7 @@ def temperature_recurrence(
 
 
 def disorder_report(
-    readings: DataFrame, key: str = "name", order: str = "line_id", splits: list[float] | None = None
+    readings: DataFrame, key: str = "name", order: str = "line_id", splits: OrderRanges | None = None
 ) -> DataFrame:
     """Per key: readings, readings whose time is below an earlier one, and the largest step back."""
     rows = with_order_buckets(readings, F.col(order), splits=splits)
@@ -122,7 +123,7 @@ def disorder_report(
 
 
 def running_count(
-    rows: DataFrame, key: str, order: list[str], bucket_order: str, splits: list[float] | None = None
+    rows: DataFrame, key: str, order: list[str], bucket_order: str, splits: OrderRanges | None = None
 ) -> DataFrame:
     """``count``: occurrences of the row's key so far along ``order``."""
     staged = with_order_buckets(rows, F.col(bucket_order), splits=splits)

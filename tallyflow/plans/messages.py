@@ -17,9 +17,8 @@ from tallyflow.operators.inactivity import inactivity_alerts
 from tallyflow.operators.ordering import (
     MAX_BEFORE,
     bucketize,
-    default_bucket_count,
     keyed_scan,
-    order_splits,
+    order_ranges,
 )
 from tallyflow.session import ensure_checkpoint_dir
 from tallyflow.sinks.files import append_table
@@ -128,7 +127,7 @@ def message_counts_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _with_watermarks(spark: SparkSession, data_dir: str, n_buckets: int | None = None) -> DataFrame:
     records = raw_records(spark, data_dir)
-    splits = msg.arrival_splits(records, n_buckets or default_bucket_count(spark, records))
+    splits = msg.arrival_splits(records, n_buckets)
     d = materialized(decoded_records(spark, data_dir).select(*msg.ARRIVAL_ORDER, "name", "time_long"))
     return msg.with_arrival_watermark(d, splits)
 
@@ -222,7 +221,7 @@ def name_inactivity_alerts(
 ) -> DataFrame:
     """A name's lifetime count each time it then stays silent for ``timeout_ms`` of event time."""
     records = raw_records(spark, data_dir)
-    splits = msg.arrival_splits(records, n_buckets or default_bucket_count(spark, records))
+    splits = msg.arrival_splits(records, n_buckets)
     d = materialized(decoded_records(spark, data_dir).select(*msg.ARRIVAL_ORDER, "name", "time_long"))
     return inactivity_alerts(
         d, "name", msg.ARRIVAL_ORDER, "time_long", timeout_ms, msg.arrival_micros(), splits
@@ -298,8 +297,7 @@ def partition_watermark_window_counts(
     per = d.groupBy("_period").pivot("topic_partition").agg(F.max("time_long"))
     parts = [c for c in per.columns if c != "_period"]
     renamed = per.select("_period", *[F.col(f"`{p}`").alias(f"_p{i}") for i, p in enumerate(parts)])
-    n = n_buckets or default_bucket_count(spark, renamed)
-    rows = bucketize(renamed, F.col("_period"), order_splits(renamed, F.col("_period"), n))
+    rows = bucketize(renamed, F.col("_period"), order_ranges(d, F.col("_period"), n_buckets))
     specs = {f"_m{i}": (MAX_BEFORE, F.col(f"_p{i}")) for i in range(len(parts))}
     scanned = keyed_scan(rows, keys=[], order=["_period"], specs=specs)
     maxima = [F.col(f"_m{i}") for i in range(len(parts))]

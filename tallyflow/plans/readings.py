@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyflow.functions.text import is_blank, utf16_length
 from tallyflow.operators import parsing, routing, running, user
 from tallyflow.operators.inactivity import inactivity_alerts
-from tallyflow.operators.ordering import default_bucket_count, order_splits
+from tallyflow.operators.ordering import OrderRanges, order_ranges
 from tallyflow.operators.tokens import COMMA, explode_tokens
 from tallyflow.plans.messages import INACTIVITY_MS
 from tallyflow.sinks.files import append_table
@@ -26,10 +26,10 @@ def good_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsing.parse_int_readings(reading_lines(spark, data_dir)).good
 
 
-def line_splits(spark: SparkSession, data_dir: str, table: str = "reading_lines") -> list[float]:
-    """Order-range boundaries of ``line_id``, read from that one column of the raw table."""
+def line_splits(spark: SparkSession, data_dir: str, table: str = "reading_lines") -> OrderRanges:
+    """Order ranges of ``line_id``, read from that one column of the raw table."""
     raw = load_table(spark, data_dir, table).select("line_id")
-    return order_splits(raw, F.col("line_id"), default_bucket_count(spark, raw))
+    return order_ranges(raw, F.col("line_id"))
 
 
 def field_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,16 +75,20 @@ def upsert_rows(
     properties: dict[str, str],
     key: str,
     execute: Executor,
-    mysql: bool = False,
+    key_type: str = "VARCHAR(255)",
 ) -> None:
     """Upsert ``latest`` (one row per ``key``) into ``table`` through a staging table.
 
     The staging table is created by this call under a fresh name and dropped
-    afterwards.
+    afterwards.  Its key column has the type ``key_type``, so that the database can
+    compare it with the table's own key.  The URL decides the statement: MySQL and
+    MariaDB have no ``MERGE``.
     """
+    mysql = url.startswith(("jdbc:mysql:", "jdbc:mariadb:"))
     values = [c for c in latest.columns if c != key]
     staging = f"{table}_staging_{uuid.uuid4().hex[:10]}"
-    latest.write.jdbc(url, staging, mode="overwrite", properties=properties)
+    columns = {"createTableColumnTypes": f"{key} {key_type}"}
+    latest.write.jdbc(url, staging, mode="overwrite", properties={**columns, **properties})
     try:
         builder = upsert_on_duplicate_statement if mysql else merge_statement
         execute(builder(table, staging, key, values))

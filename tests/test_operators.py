@@ -151,7 +151,8 @@ def test_late_records_under_zero_delay_watermark(spark):
     rows = [(0, i, i * 1_000_000, n, t) for i, (n, t) in enumerate(arrivals)]
     df = spark.createDataFrame(rows, "topic_partition int, kafka_offset long, micros long, name string, time_long long")
     df = df.withColumn("broker_time", F.timestamp_micros("micros"))
-    for splits in ([float("-inf"), float("inf")], [float("-inf"), 2.5e6, float("inf")]):
+    for n_ranges in (1, 2):
+        splits = msg.arrival_splits(df, n_ranges)
         w = msg.with_arrival_watermark(df, splits)
         start = msg.window_start("time_long", 2000)
         flagged = w.select("name", "time_long", msg.is_late(start, F.col("watermark_before_ms"), 2000).alias("late"))
@@ -222,6 +223,46 @@ def test_keyed_scan_matches_brute_force(spark, seed, n_buckets):
     assert got == brute_scan(rows)
 
 
+def test_keyed_scan_keeps_null_values(spark):
+    rows = [(0, 5), (1, None), (2, None), (3, 7), (4, None), (5, 1)]
+    df = spark.createDataFrame(rows, "seq long, v long").withColumn("key", F.lit("k"))
+    for n_ranges in (1, 2, 3, 6):
+        for keys in (["key"], []):
+            staged = with_order_buckets(df, F.col("seq"), n_ranges)
+            v = F.col("v")
+            got = keyed_scan(staged, keys, ["seq"], {"s": (SUM, v), "m": (MAX, v), "n": (NEXT, v)}).orderBy("seq").collect()
+            assert [r.s for r in got] == [5, 5, 5, 12, 12, 13]
+            assert [r.m for r in got] == [5, 5, 5, 7, 7, 7]
+            assert [r.n for r in got] == [None, None, 7, None, 1, None]
+
+
+def test_order_ranges_are_even_despite_outliers_and_bursts(spark):
+    # One value far below the others, and half of the rows in a thousandth of the remaining span.
+    steady = spark.range(20_000).select((F.col("id") * 1_000_000 + 10**15).alias("t"))
+    burst = spark.range(20_000).select((F.col("id") * 1000 + 10**15 + 3 * 10**9).alias("t"))
+    df = steady.union(burst).union(spark.createDataFrame([(0,), (None,)], "t long"))
+    rows = with_order_buckets(df, F.col("t"), 40).groupBy("_bucket").agg(F.count("*").alias("n"), F.min("t").alias("a"), F.max("t").alias("b"))
+    found = rows.orderBy("_bucket").collect()
+    assert (found[0]._bucket, found[0].n, found[0].a) == (-1, 1, None)
+    assert len(found) >= 40 and max(r.n for r in found) <= 1500
+    assert all(x.b < y.a for x, y in zip(found[1:], found[2:]))
+
+
+def test_order_ranges_end_with_a_value_that_holds_most_rows(spark):
+    df = spark.range(3000).select(F.when(F.col("id") % 3 > 0, 1500).otherwise(F.col("id")).alias("t"))
+    rows = with_order_buckets(df, F.col("t"), 8).groupBy("_bucket").agg(F.min("t").alias("a"), F.max("t").alias("b"))
+    found = rows.orderBy("_bucket").collect()
+    assert len(found) >= 3 and all(x.b < y.a for x, y in zip(found, found[1:]))
+
+
+def test_status_in_one_pass_equals_the_merge(spark):
+    readings = parsing.parse_float_readings(lines_df(spark, TEMP_LINES)).good
+    tagged = routing.tag_high_low(readings)
+    merged = routing.merge_warnings(routing.select_tags(tagged, routing.HIGH), routing.select_tags(tagged, routing.LOW))
+    cols = ("line_id", "id", "temperature", "status")
+    assert rows_of(routing.with_status(tagged), *cols) == rows_of(merged, *cols)
+
+
 def test_partitioning_laws(spark):
     readings = parsing.parse_int_readings(lines_df(spark, SENSOR_LINES * 100)).good
     by_key = routing.partition_by_key(readings, 4, "name").collect()

@@ -122,6 +122,10 @@ def test_upsert_rows_stages_merges_and_drops(spark, scratch, monkeypatch):
     assert sorted(tuple(r) for r in spark.read.parquet(written[staging][1]).collect()) == [("1", 15.0), ("2", None)]
     assert statements[0].startswith(f"MERGE INTO temperatures t USING {staging} s")
     assert statements[1] == f"DROP TABLE {staging}"
+    # MySQL has no MERGE.
+    statements.clear()
+    upsert_rows(latest, "jdbc:mysql://db/test", "temperatures", {"user": "u"}, "sensor", statements.append)
+    assert statements[0].startswith("INSERT INTO temperatures") and "ON DUPLICATE KEY UPDATE" in statements[0]
 
 
 def test_append_rows_appends_in_batches(spark, scratch, monkeypatch):
