@@ -35,6 +35,8 @@ SIMILAR = 0.8
 # Estimates closer to SIMILAR than this, about four standard errors, are settled on the texts.
 DOUBT = 0.1
 NO_DART = np.uint64(0xFFFFFFFFFFFFFFFF)
+# The rows of one text's copies are dealt to this many join keys.
+COPY_PARTS = 1024
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -269,7 +271,9 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
         first = member.join(named, "node").groupBy("label").agg(F.min("doc_id").alias("first_id"))
         joined = member.join(first, "label").select("node", "first_id")
         named = named.join(joined, "node", "left").select("node", F.coalesce("first_id", "doc_id").alias("doc_id"))
-    return signed.select("doc_id", "node").join(named.toDF("node", "class_id"), "node").select("doc_id", "class_id")
+    members = signed.select("doc_id", "node", F.pmod(F.xxhash64("doc_id"), F.lit(COPY_PARTS)).alias("part"))
+    parts = members.select("node", "part").distinct().join(named.toDF("node", "class_id"), "node")
+    return members.join(parts, ["node", "part"]).select("doc_id", "class_id")
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:

@@ -160,6 +160,15 @@ def test_near_duplicates_form_classes(spark):
     assert sorted(r.doc_id for r in near_dedup.without_near_duplicates(rows).collect()) == [0, 3, 4, 6]
 
 
+def test_many_copies_share_a_class_with_their_near_copy(spark):
+    copied = " ".join(f"w{i}" for i in range(200))
+    texts = [copied + " end", *[copied] * 400, "a text of its own"]
+    rows = spark.createDataFrame([*enumerate(texts), (None, copied)], "doc_id long, text string")
+    got = near_dedup.near_duplicate_classes(rows).collect()
+    assert len(got) == len(texts) + 1
+    assert {r.doc_id: r.class_id for r in got} == {**dict.fromkeys(range(401), 0), 401: 401, None: 0}
+
+
 def test_quality_measures_equal_a_plain_count(docs):
     rows = docs.union(docs.sparkSession.createDataFrame([(50, "a b c d a b c\nx y\nx y\n" * 3, None, None, None)], SCHEMA))
     judged = quality.judge(rows)
