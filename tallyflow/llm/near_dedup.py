@@ -128,30 +128,28 @@ def dart_signatures(unit: np.ndarray, text: np.ndarray, n_texts: int, darts: flo
 
 
 def signatures(text: Column) -> Column:
-    """STRUCT<node LONG, bands ARRAY<LONG>, sketch BINARY> of a string column.
+    """STRUCT<node LONG, sketch BINARY> of a string column.
 
-    ``node`` names the whole signature, which copies share; ``bands`` are the bucket keys;
-    ``sketch`` holds a byte of each coordinate, for estimates of similarity.
+    ``node`` names the whole signature, which copies share; ``sketch`` holds a byte of each
+    coordinate, for bucket keys and estimates of similarity.
     """
 
     def sign(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
-            node, bands, sketch = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], []
+            node, sketch = [np.zeros(0, np.int64)], []
             for first, end, data, at in text_groups(column):
                 low = dart_signatures(*weight_units(data, at), end - first)
                 values = mix(low + np.arange(COORDINATES, dtype=np.uint64))
-                keys = np.bitwise_xor.reduce(values.reshape(end - first, BANDS, ROWS), axis=2)
-                keys = mix(keys + np.arange(BANDS, dtype=np.uint64))
-                bands.append(keys.ravel().view(np.int64))
                 node.append(mix(np.add.reduce(values, axis=1)).view(np.int64))
                 sketch += [row.tobytes() for row in (values >> np.uint64(56)).astype(np.uint8)]
-            n = len(column)
-            lists = pa.ListArray.from_arrays(np.arange(n + 1, dtype=np.int32) * BANDS, np.concatenate(bands))
-            yield pa.StructArray.from_arrays(
-                [pa.array(np.concatenate(node)), lists, pa.array(sketch, pa.binary())], names=["node", "bands", "sketch"]
-            )
+            yield pa.StructArray.from_arrays([pa.array(np.concatenate(node)), pa.array(sketch, pa.binary())], names=["node", "sketch"])
 
-    return F.arrow_udf(sign, "struct<node:long,bands:array<long>,sketch:binary>")(text)
+    return F.arrow_udf(sign, "struct<node:long,sketch:binary>")(text)
+
+
+def band_keys(sketch: Column) -> Column:
+    """The bucket keys of a sketch: a hash of each band's bytes."""
+    return F.array(*[F.xxhash64(F.lit(band), F.substring(sketch, band * ROWS + 1, ROWS)) for band in range(BANDS)])
 
 
 def sketch_similarity(a: Column, b: Column) -> Column:
@@ -189,7 +187,7 @@ def similar_pairs(nodes: DataFrame, docs: DataFrame) -> list[DataFrame]:
 
     ``nodes`` has a row for each distinct signature, with the ``doc_id`` of a text that has it.
     """
-    met = nodes.select("node", F.explode("bands").alias("bucket"))
+    met = nodes.select("node", F.explode(band_keys(F.col("sketch"))).alias("bucket"))
     crowds = stored(met.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1"), "buckets")
     met = met.join(crowds, "bucket")
     company = met.groupBy("node").agg(F.sum("crowd").alias("company"))
@@ -258,7 +256,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     rows = docs.select("doc_id", signatures(whole_text()).alias("s"))
     signed = stored(rows.select("doc_id", "s.*"), "signatures")
     nodes = stored(
-        signed.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")),
+        signed.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch")),
         "nodes",
     )
     found = similar_pairs(nodes, docs)
