@@ -68,6 +68,14 @@ def parser() -> argparse.ArgumentParser:
     sw.add_argument("--port", type=int, required=True)
     sw.add_argument("--out-dir", required=True)
 
+    wc = sub.add_parser("socket-window-count", help="token counts of lines typed into a socket, per sliding window")
+    wc.add_argument("--host", required=True)
+    wc.add_argument("--port", type=int, required=True)
+    wc.add_argument("--out-dir", required=True)
+    wc.add_argument("--separator", default=r"\s", help="regular expression between tokens")
+    wc.add_argument("--size", default="2 seconds")
+    wc.add_argument("--slide", default="1 second")
+
     ing = sub.add_parser("ingest-readings", help="ingest reading files landing in a folder")
     for flag in ("--folder", "--table", "--quarantine", "--checkpoint-dir"):
         ing.add_argument(flag, required=True)
@@ -102,6 +110,11 @@ def main(argv: list[str] | None = None) -> None:
 
         lines = jobs.with_arrival_order(read_socket(spark, args.host, args.port))
         queries = (jobs.running_word_counts(lines, args.out_dir).start(),)
+    elif args.command == "socket-window-count":
+        from tallyflow.sources.socket import read_socket
+
+        lines = read_socket(spark, args.host, args.port)
+        queries = (jobs.window_token_counts(lines, args.separator, args.size, args.slide, args.out_dir).start(),)
     else:
         from tallyflow.sources.files import stream_line_files
 

@@ -247,6 +247,16 @@ def window_token_stream(
     )
 
 
+def window_token_counts(lines: DataFrame, pattern: str, size: str, slide: str, out_dir: str):
+    """A writer that adds the token counts of each closed sliding window to ``out_dir``/out."""
+    counts = window_token_stream(lines, pattern, size, slide)
+    return (
+        counts.writeStream.format("parquet")
+        .option("path", f"{out_dir}/out")
+        .option("checkpointLocation", f"{out_dir}/checkpoint")
+    )
+
+
 # Topic to topic ---------------------------------------------------------------
 
 

@@ -262,10 +262,9 @@ def test_sliding_window_stream_closes_windows_like_batch(spark, scratch):
 
     write_parts(folder, [frame(p) for p in [*parts, end]], TIMED_TEXT_ARROW)
     stream = spark.readStream.schema("line STRING, received_at TIMESTAMP").option("maxFilesPerTrigger", 1).parquet(folder)
-    name = f"sw_{uuid.uuid4().hex[:8]}"
-    out = jobs.window_token_stream(stream, tokens.TAB, "2 seconds", "1 second")
-    jobs.run_to_end(out.writeStream.format("memory").queryName(name).outputMode("append"))
-    got = Counter(tuple(r) for r in spark.table(name).collect() if r.word != "end-of-input")
+    out = f"{scratch}/{uuid.uuid4().hex[:8]}"
+    jobs.run_to_end(jobs.window_token_counts(stream, tokens.TAB, "2 seconds", "1 second", out))
+    got = Counter(tuple(r) for r in spark.read.parquet(f"{out}/out").collect() if r.word != "end-of-input")
     batch = spark.createDataFrame([r for p in parts for r in p], "line string, ms long")
     toks = batch.select("ms", F.explode(tokens.java_split("line", tokens.TAB)).alias("token"))
     expected = Counter(tuple(r) for r in tokens.sliding_window_counts(toks, F.col("ms"), 2000, 1000).collect())
