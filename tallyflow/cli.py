@@ -76,6 +76,12 @@ def parser() -> argparse.ArgumentParser:
     wc.add_argument("--size", default="2 seconds")
     wc.add_argument("--slide", default="1 second")
 
+    cw = sub.add_parser("socket-count-window", help="a row each time a token of a socket completes a number of occurrences")
+    cw.add_argument("--host", required=True)
+    cw.add_argument("--port", type=int, required=True)
+    cw.add_argument("--out-dir", required=True)
+    cw.add_argument("--size", type=int, default=10)
+
     ing = sub.add_parser("ingest-readings", help="ingest reading files landing in a folder")
     for flag in ("--folder", "--table", "--quarantine", "--checkpoint-dir"):
         ing.add_argument(flag, required=True)
@@ -110,6 +116,13 @@ def main(argv: list[str] | None = None) -> None:
 
         lines = jobs.with_arrival_order(read_socket(spark, args.host, args.port))
         queries = (jobs.running_word_counts(lines, args.out_dir).start(),)
+    elif args.command == "socket-count-window":
+        from tallyflow.operators.tokens import SPACE, explode_tokens
+        from tallyflow.sources.socket import read_socket
+
+        lines = jobs.with_arrival_order(read_socket(spark, args.host, args.port))
+        tokens = explode_tokens(lines, SPACE, drop_empty=True)
+        queries = (jobs.count_window_sums(tokens, args.out_dir, args.size).start(),)
     elif args.command == "socket-window-count":
         from tallyflow.sources.socket import read_socket
 

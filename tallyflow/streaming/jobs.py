@@ -9,10 +9,12 @@ stops, which is how finite inputs are replayed.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tallyflow.operators import messages as msg
 from tallyflow.operators import parsing
@@ -445,9 +447,16 @@ def with_arrival_order(socket_lines: DataFrame) -> DataFrame:
     ``read_socket`` reads a single partition, so positions rise with arrival and
     tell lines of the same millisecond apart.
     """
-    return socket_lines.withColumn(
-        "line_id", F.unix_millis("received_at") * F.lit(1 << 22) + F.monotonically_increasing_id()
-    )
+
+    def number(batches):
+        position = 0
+        for batch in batches:
+            end = position + batch.num_rows
+            yield batch.append_column("position", pa.array(range(position, end), pa.int64()))
+            position = end
+
+    numbered = socket_lines.mapInArrow(number, StructType([*socket_lines.schema.fields, StructField("position", LongType())]))
+    return numbered.withColumn("line_id", F.unix_millis("received_at") * F.lit(1 << 22) + F.col("position")).drop("position")
 
 
 def count_window_sums(tokens: DataFrame, out_dir: str, size: int = 10):

@@ -140,6 +140,18 @@ def test_count_window_stream_equals_batch(spark, scratch):
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, expected.collect()))
 
 
+def test_lines_without_numbers_are_counted_in_order_of_arrival(spark, scratch):
+    folder = f"{scratch}/in"
+    rows = spark.createDataFrame([("a a b  a",), ("a b",)], "line string").withColumn("received_at", F.current_timestamp())
+    rows.coalesce(1).write.parquet(folder)
+    stream = jobs.with_arrival_order(spark.readStream.schema(rows.schema).parquet(folder))
+    jobs.run_to_end(jobs.running_word_counts(stream, f"{scratch}/run"))
+    got = versions.read_all(spark, f"{scratch}/run/out", folds.RUNNING_COUNT_OUTPUT).where("word != ''")
+    assert [(r["word"], r["count"]) for r in got.orderBy("line_id", "pos").collect()] == [
+        ("a", 1), ("a", 2), ("b", 1), ("a", 3), ("a", 4), ("b", 2)
+    ]
+
+
 def test_running_max_by_stream_equals_batch(spark, scratch):
     rows = [r for r in reading_rows() if r[3].count(",") == 2]
     folder = f"{scratch}/in"
