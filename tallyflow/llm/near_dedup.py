@@ -7,16 +7,19 @@ and a coordinate keeps its lowest dart.  Two signatures then agree in a coordina
 the probability of their weighted Jaccard similarity, and a text costs time for its
 length plus the signature's, not for their product.
 
-Texts whose signatures agree in a whole band meet in a bucket.  The text that meets most
-others is the bucket's hub, and the rest are compared with it: by their sketches, and word
-by word where those leave doubt.  Texts unlike their hub meet again under a new one, for
-as long as that finds similar pairs.  So work grows with a bucket's size, not its square.
+Texts whose signatures agree in a whole band meet in a bucket, and all that meet are
+compared: by their sketches, and word by word where those leave doubt.  Where that makes too
+many pairs, all are first compared with one text, the bucket's hub.  This links the many
+copies of one text, and linked texts need no comparison.  Crowds that stay unlike, such as
+pages of one template, are then compared only where they share one of their rarest shingles,
+as all similar texts do.
 Classes are the connected components of the similar pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +38,10 @@ SIMILAR = 0.8
 # Estimates closer to SIMILAR than this, about four standard errors, are settled on the texts.
 DOUBT = 0.1
 NO_DART = np.uint64(0xFFFFFFFFFFFFFFFF)
+# Buckets with more open pairs than this for each member are thinned by hubs first.
+PAIRS_PER_MEMBER = 4
+# Counters for the frequencies of shingles.
+CELLS = 1 << 20
 # The rows of one text's copies are dealt to this many join keys.
 COPY_PARTS = 1024
 
@@ -182,49 +189,118 @@ def _arrow_pair_udf(compare):
     return F.arrow_udf(compare, "double")
 
 
+def rare_shingle_pairs(texts: DataFrame) -> DataFrame:
+    """Pairs (``node``, ``hub``) of ``texts`` (``node``, ``text``, ``label``), among them all similar ones of different labels.
+
+    Two similar texts have so many units in common that they also share one of their rarest:
+    of the shorter text's share 1 - 2 * SIMILAR / (1 + SIMILAR), and of the longer one's
+    1 - SIMILAR.  Texts that only have common passages in common do not.  Frequencies are
+    counted in CELLS hashed cells: a collision makes a unit look more frequent, which costs
+    time but no pair.
+    """
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(CELLS, np.int64)
+        for batch in batches:
+            for first, end, data, at in text_groups(batch.column(0)):
+                counts += np.bincount((weight_units(data, at)[0] % np.uint64(CELLS)).astype(np.int64), minlength=CELLS)
+        cells = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(counts[cells])], names=["cell", "n"])
+
+    total = texts.select("text").mapInArrow(tally, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    frequency = np.zeros(CELLS, np.int64)
+    frequency[total["cell"].to_numpy()] = total["n"].to_numpy()
+
+    def rarest(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in columns:
+            sizes, shared, leading, weights = [np.zeros(1, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, bool)], [np.zeros(0, np.int64)]
+            for first, end, data, at in text_groups(column):
+                unit, text = weight_units(data, at)
+                often = frequency[(unit % np.uint64(CELLS)).astype(np.int64)]
+                order = np.lexsort((unit, often, text))
+                unit, text, often = unit[order], text[order], often[order]
+                weight = np.bincount(text, minlength=end - first)
+                rank, size = np.arange(len(text)) - (np.cumsum(weight) - weight)[text], weight[text]
+                # Units seen once are in no other text.
+                kept = (rank <= size - np.ceil(SIMILAR * size - 1e-6)) & (often > 1)
+                sizes.append(np.bincount(text[kept], minlength=end - first))
+                shared.append(unit[kept].view(np.int64))
+                leading.append((rank <= size - np.ceil(2 * SIMILAR / (1 + SIMILAR) * size - 1e-6))[kept])
+                weights.append(size[kept])
+            rows = [pa.array(np.concatenate(column)) for column in (shared, leading, weights)]
+            offsets = pa.array(np.cumsum(np.concatenate(sizes)).astype(np.int32))
+            yield pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(rows, names=["unit", "leading", "size"]))
+
+    rare = F.arrow_udf(rarest, "array<struct<unit:long,leading:boolean,size:long>>")("text")
+    units = stored(texts.select("node", "label", F.explode(rare).alias("u")).select("node", "label", "u.*"), "rare-shingles")
+    shorter = units.where("leading").select("unit", F.col("node").alias("hub"), F.col("label").alias("hub_label"), F.col("size").alias("hub_size"))
+    fits = (F.col("hub_size") >= SIMILAR * F.col("size") - 1e-6) & (F.struct("hub_size", "hub") < F.struct("size", "node"))
+    return units.join(shorter, "unit").where(fits & (F.col("label") != F.col("hub_label"))).select("node", "hub")
+
+
 def similar_pairs(nodes: DataFrame, docs: DataFrame) -> list[DataFrame]:
-    """Pairs (``node``, ``hub``) of similar texts, as one stored table for each round of hubs.
+    """Pairs (``node``, ``hub``) of similar texts, as stored tables.
 
     ``nodes`` has a row for each distinct signature, with the ``doc_id`` of a text that has it.
+    Of all texts that share a bucket, every two are compared or linked through other pairs.
     """
     met = nodes.select("node", F.explode(band_keys(F.col("sketch"))).alias("bucket"))
     crowds = stored(met.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1"), "buckets")
-    met = met.join(crowds, "bucket")
-    company = met.groupBy("node").agg(F.sum("crowd").alias("company"))
-    met = stored(met.join(company, "node").select("bucket", "node", "company"), "bucket-members")
+    met = stored(met.join(crowds, "bucket").select("bucket", "node", F.col("node").alias("label")), "bucket-members")
     # Texts of candidates only.  A merge join moves each text once, whatever the number of candidates.
     candidates = stored(nodes.select("node", "doc_id").join(met.select("node").distinct(), "node", "left_semi"), "candidates")
     texts = stored(docs.select("doc_id", whole_text().alias("text")).join(candidates.hint("merge"), "doc_id"), "candidate-texts")
+    texts = texts.select("node", "text")
     sketches = nodes.select("node", "sketch")
 
     def side(table: DataFrame, name: str, value: str) -> DataFrame:
         return table.select(F.col("node").alias(name), F.col(value).alias(f"{name}_{value}"))
 
-    found = []
-    while True:
-        hubs = met.groupBy("bucket").agg(F.max(F.struct("company", "node")).alias("top"), F.count("*").alias("n"))
-        hubs = stored(hubs.where("n > 1").select("bucket", F.col("top.node").alias("hub")), "hubs")
-        asked = stored(met.join(hubs, "bucket").where("node != hub"), "hub-members")
-        pairs = asked.select("node", "hub").distinct()
+    def similar(pairs: DataFrame) -> DataFrame:
         estimated = stored(
-            pairs.join(side(sketches, "node", "sketch"), "node")
+            pairs.distinct()
+            .join(side(sketches, "node", "sketch"), "node")
             .join(side(sketches, "hub", "sketch"), "hub")
-            .select("node", "hub", sketch_similarity(F.col("node_sketch"), F.col("hub_sketch")).alias("estimate")),
+            .select("node", "hub", sketch_similarity(F.col("node_sketch"), F.col("hub_sketch")).alias("estimate"))
+            .where(F.col("estimate") > SIMILAR - DOUBT),
             "estimates",
         )
-        doubtful = estimated.where(F.abs(F.col("estimate") - SIMILAR) < DOUBT)
         settled = (
-            doubtful.join(side(texts, "node", "text"), "node")
+            estimated.where(F.col("estimate") < SIMILAR + DOUBT)
+            .join(side(texts, "node", "text"), "node")
             .join(side(texts, "hub", "text"), "hub")
             .select("node", "hub", text_similarity(F.col("node_text"), F.col("hub_text")).alias("similarity"))
             .where(F.col("similarity") >= SIMILAR)
             .select("node", "hub")
         )
-        similar = stored(estimated.where(F.col("estimate") >= SIMILAR + DOUBT).select("node", "hub").union(settled), "similar")
-        if similar.isEmpty():
+        return stored(estimated.where(F.col("estimate") >= SIMILAR + DOUBT).select("node", "hub").union(settled), "similar")
+
+    found: list[DataFrame] = []
+    before = float("inf")
+    while True:
+        classes = met.groupBy("bucket", "label").agg(F.count("*").alias("n"))
+        crowds = classes.groupBy("bucket").agg(F.sum("n").alias("crowd"), F.sum(F.col("n") * F.col("n")).alias("linked"), F.count("*").alias("classes"))
+        crowds = stored(crowds.where("classes > 1").select("bucket", "crowd", "linked"), "buckets")
+        open_pairs, members = crowds.agg(F.sum((F.col("crowd") * F.col("crowd") - F.col("linked")) / 2), F.sum("crowd")).first()
+        if not open_pairs:
             return found
-        found.append(similar)
-        met = stored(asked.join(similar, ["node", "hub"], "left_anti").select("bucket", "node", "company"), "bucket-members")
+        met = met.join(crowds.select("bucket", "crowd"), "bucket")
+        if open_pairs <= PAIRS_PER_MEMBER * members:
+            others = met.select("bucket", F.col("node").alias("hub"), F.col("label").alias("hub_label"))
+            pairs = met.join(others, "bucket").where("node < hub and label != hub_label")
+            return [*found, similar(pairs.select("node", "hub"))]
+        if open_pairs > before / 2:
+            crowded = met.select("node", "label").distinct()
+            return [*found, similar(rare_shingle_pairs(texts.join(crowded, "node")))]
+        before = open_pairs
+        company = met.groupBy("node").agg(F.sum("crowd").alias("company"))
+        hubs = met.join(company, "node").groupBy("bucket").agg(F.max(F.struct("company", "node", "label")).alias("top"))
+        hubs = stored(hubs.select("bucket", F.col("top.node").alias("hub"), F.col("top.label").alias("hub_label")), "hubs")
+        asked = met.join(hubs, "bucket").where("node != hub")
+        found.append(similar(asked.where("label != hub_label").select("node", "hub")))
+        labels = components(reduce(DataFrame.union, found))
+        met = asked.select("bucket", "node").join(labels, "node", "left")
+        met = stored(met.select("bucket", "node", F.coalesce("label", "node").alias("label")), "bucket-members")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -262,10 +338,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     found = similar_pairs(nodes, docs)
     named = nodes.select("node", "doc_id")
     if found:
-        links = found[0]
-        for more in found[1:]:
-            links = links.union(more)
-        member = components(links)
+        member = components(reduce(DataFrame.union, found))
         first = member.join(named, "node").groupBy("label").agg(F.min("doc_id").alias("first_id"))
         joined = member.join(first, "label").select("node", "first_id")
         named = named.join(joined, "node", "left").select("node", F.coalesce("first_id", "doc_id").alias("doc_id"))

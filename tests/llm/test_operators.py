@@ -169,6 +169,17 @@ def test_many_copies_share_a_class_with_their_near_copy(spark):
     assert {r.doc_id: r.class_id for r in got} == {**dict.fromkeys(range(401), 0), 401: 401, None: 0}
 
 
+def test_near_copies_are_found_among_pages_of_one_template(spark):
+    template = [f"t{i}" for i in range(330)]
+    page = lambda i: template + [f"p{i}x{k}" for k in range(70)]
+    pages = [page(i) for i in range(300)]
+    # Two pages with a near copy each, as like to other pages as those are to each other.
+    pages += [pages[40][:-8] + [f"new{k}" for k in range(8)], pages[200][:-8] + [f"late{k}" for k in range(8)]]
+    rows = spark.createDataFrame([(i, " ".join(p)) for i, p in enumerate(pages)], "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near_dedup.near_duplicate_classes(rows).collect()}
+    assert got == {i: i for i in range(300)} | {300: 40, 301: 200}
+
+
 def test_quality_measures_equal_a_plain_count(docs):
     rows = docs.union(docs.sparkSession.createDataFrame([(50, "a b c d a b c\nx y\nx y\n" * 3, None, None, None)], SCHEMA))
     judged = quality.judge(rows)
