@@ -15,8 +15,6 @@ from tallyflow.llm.tables import read_documents, stored
 BOILERPLATE_RATIO = 0.005
 # On a small site a share means little: a line must also stand on this many pages.
 LEAST_PAGES = 5
-# A page that would lose more of its text than this is a copy of other pages, not a page with boilerplate.
-LARGEST_LOSS = 0.5
 
 
 def _lines(text: Column) -> Column:
@@ -36,12 +34,16 @@ def _line_keys(text: Column) -> Column:
 def boilerplate_lines(pages: DataFrame, site: str, text: str, ratio: float, least_pages: int) -> DataFrame:
     """One row per site with boilerplate: ``site`` and the keys of its boilerplate lines.
 
-    A page counts once for a line however often it repeats it.  A site has at most
+    A page counts once for a line however often it repeats it, and copies of a page count
+    as one page, so that they do not make their own lines frequent.  A site has at most
     (lines per page) / ``ratio`` such lines, so the lists stay short.
     """
-    total = pages.groupBy(F.col(site).alias("site")).agg(F.count("*").alias("pages"))
+    page = F.xxhash64(F.col(text))
+    total = pages.groupBy(F.col(site).alias("site")).agg(F.count_distinct(page).alias("pages"))
     counted = (
-        pages.select(F.col(site).alias("site"), F.explode(_line_keys(F.col(text))).alias("line"))
+        pages.select(F.col(site).alias("site"), page.alias("page"), _line_keys(F.col(text)).alias("lines"))
+        .distinct()
+        .select("site", F.explode("lines").alias("line"))
         .groupBy("site", "line")
         .agg(F.count("*").alias("n"))
         .where(F.col("n") >= least_pages)
@@ -60,14 +62,11 @@ def drop_boilerplate(
     text: str = "text",
     ratio: float = BOILERPLATE_RATIO,
     least_pages: int = LEAST_PAGES,
-    largest_loss: float | None = LARGEST_LOSS,
 ) -> DataFrame:
     """``pages`` with boilerplate lines removed from ``text``, and ``n_lines_dropped`` added.
 
     All rows stay, in all columns; blank lines stay too.  A null text stays null, and rows
-    with a null site form a site of their own.  Repeated rows count as pages each.
-    ``largest_loss`` leaves pages alone that consist of repeated lines for more than that
-    share of their characters: those are whole copies, which are not a matter of lines.
+    with a null site form a site of their own.
     """
     # Stored, so that its size is known and texts are shuffled only if there is too much to broadcast.
     found = stored(boilerplate_lines(pages, site, text, ratio, least_pages), "boilerplate")
@@ -78,8 +77,7 @@ def drop_boilerplate(
     kept = F.filter(_lines(F.col(text)), lambda line: (_bare(line) == "") | ~F.array_contains("_hits", F.xxhash64(_bare(line))))
     cleaned = marked.withColumn("_kept", F.when(F.size("_hits") > 0, kept))
     short = F.array_join("_kept", "\n")
-    copies = F.length(short) < (1 - largest_loss) * F.length(text) if largest_loss is not None else F.lit(False)
-    changed = F.col("_kept").isNotNull() & ~copies
+    changed = F.col("_kept").isNotNull()
     n_lines = F.size(_lines(F.col(text))) - F.size("_kept")
     return cleaned.select(
         *[F.when(changed, short).otherwise(F.col(text)).alias(text) if c == text else F.col(c) for c in pages.columns],

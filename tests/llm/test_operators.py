@@ -150,6 +150,14 @@ def test_boilerplate_goes_only_where_it_is_frequent(spark):
     assert got[100].text.startswith("Menu") and got[200].text is None and len(got) == len(rows)
 
 
+def test_boilerplate_goes_from_short_pages_and_copies_stay(spark):
+    menu = "A long menu that stands on every page of the site"
+    texts = [f"{menu}\nStory {i}" for i in range(12)] + [f"{menu}\nCopied story"] * 9
+    rows = spark.createDataFrame([(i, t, "a") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    got = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(rows, ratio=0.3).collect()}
+    assert got == {i: t.split("\n")[1] for i, t in enumerate(texts)}
+
+
 def test_near_duplicates_form_classes(spark):
     words = [f"w{i}" for i in range(300)]
     near = words[:150] + ["changed"] + words[151:]
