@@ -75,16 +75,15 @@ def fit(table: list[Combination], features: int) -> list[Tree]:
     return trees
 
 
-def calibrated_threshold(table: list[Combination], trees: list[Tree], precision: float) -> float:
-    """The lowest score from which on at least ``precision`` of the rows are positive."""
-    ranked = sorted(((sum(t.value(c.bits) for t in trees), c) for c in table), key=lambda x: -x[0])
-    threshold, rows, positives = math.inf, 0, 0
-    for i, (score, c) in enumerate(ranked):
-        rows, positives = rows + c.rows, positives + c.positives
-        last_of_score = i + 1 == len(ranked) or ranked[i + 1][0] < score
-        if last_of_score and positives >= precision * rows and positives:
-            threshold = score
-    return threshold
+def recall_threshold(positives: dict[int, int], trees: list[Tree], recall: float) -> float:
+    """The highest score that at least ``recall`` of the positive rows reach, given their number by features."""
+    reached, total = 0, sum(positives.values())
+    # Less a little, as a compiled sum may round otherwise.
+    for score, n in sorted(((sum(t.value(bits) for t in trees), n) for bits, n in positives.items() if n), reverse=True):
+        reached += n
+        if reached >= recall * total:
+            return score - 1e-9
+    return math.inf
 
 
 def compiled(trees: list[Tree], bits: Column) -> Column:

@@ -4,9 +4,10 @@ Strict patterns with checks (number ranges, check digits, digit counts) find wha
 personal data.  Generators with high recall propose further, overlapping spans: addresses
 with a spelt-out @, numbers with odd separators or no country code.  Boosted trees score
 each proposal by its format and by the words before it.  They learn from the corpus itself:
-proposals that a strict span covers are positive, the rest are unlabelled.  A proposal is
-selected when it scores above a threshold calibrated for its kind, that is, when its
-features are those of confirmed personal data.
+proposals that a strict span covers are positive, clear non-matches (failed check digits,
+dates, plain numbers) are negative, and the rest are unlabelled and teach nothing.  A
+proposal is selected when it scores like the confirmed ones of its kind: above a threshold
+that nearly all confirmed spans of texts kept out of the fitting reach.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyflow.llm.boosting import Combination, Tree, calibrated_threshold, compiled, fit
+from tallyflow.llm.boosting import Combination, Tree, compiled, fit, recall_threshold
 from tallyflow.llm.spans import described, find_spans, in_order, overlap, replaced
 from tallyflow.llm.tables import read_documents, whole_text
 
@@ -32,7 +33,13 @@ LOOSE_NUMBER = r"(?<![A-Za-z0-9])[+(]{0,2}[0-9](?:[\x20()./-]{0,2}[0-9]){6,}+(?!
 # Words before a number or an address that name what follows.
 CONTEXT = r"(?i)(?:mail|phone|tel|fax|call|mobile|card|visa|credit|ip|host|server|contact)[a-z]*[\x20:.=#-]*$"
 CONTEXT_CHARS = 24
-PRECISION = 0.98
+# Numbers that are no phone numbers: dates, lists of years, four dotted parts, and digits without separators or with a decimal point.
+NO_PHONE = (
+    r"^(?:[0-9]{4}[./-][0-9]{1,2}[./-][0-9]{1,2}(?:\x20[0-9]+)?|[0-9]{1,2}[./-][0-9]{1,2}[./-][0-9]{4}"
+    r"|(?:(?:19|20)[0-9]{2}[\x20/.-]*){2,}|[0-9]+(?:\.[0-9]+){3}|[0-9]+(?:\.[0-9]+)?)$"
+)
+# The share of held-out confirmed spans that a threshold lets pass.
+RECALL = 0.95
 
 
 def luhn(value: Column) -> Column:
@@ -105,13 +112,28 @@ def features(text: Column, span: Column) -> list[Column]:
 N_FEATURES = 12
 
 
+def non_match(text: Column, span: Column) -> Column:
+    """Whether a proposal is clearly not of its kind.  Plain digits after a telling word may be a phone number."""
+    value, kind = span["value"], span["kind"]
+    told = features(text, span)[-1] & F.rlike(value, F.lit("^[0-9]+$"))
+    return (
+        F.when(kind == "card", ~luhn(value))
+        .when(kind == "ip", ~octets(value))
+        .when(kind == "phone", F.rlike(value, F.lit(NO_PHONE)) & ~told)
+        .otherwise(F.lit(False))
+    )
+
+
 def proposals(text: Column, strict: Column) -> Column:
-    """Proposals as structs of ``span``, feature ``bits`` and ``known``: whether a strict span of the kind covers it."""
+    """Proposals as structs of ``span``, feature ``bits``, ``known`` and ``wrong``.
+
+    ``known`` tells whether a strict span of the kind covers it, ``wrong`` whether it is a clear non-match.
+    """
 
     def one(span: Column) -> Column:
         bits = reduce(lambda a, b: a + b, [F.coalesce(f.cast("int"), F.lit(0)) * (1 << i) for i, f in enumerate(features(text, span))])
         known = F.exists(strict, lambda s: (s["kind"] == span["kind"]) & overlap(s, span))
-        return F.struct(span.alias("span"), bits.alias("bits"), known.alias("known"))
+        return F.struct(span.alias("span"), bits.alias("bits"), known.alias("known"), (~known & non_match(text, span)).alias("wrong"))
 
     return F.transform(proposed_spans(text), one)
 
@@ -123,15 +145,27 @@ def fit_selector(docs: DataFrame, text: str = "text") -> tuple[list[Tree], dict[
     """
     found = docs.select(whole_text(text).alias("t")).select("t", strict_spans(F.col("t")).alias("strict"))
     counts = (
-        found.select(F.explode(proposals(F.col("t"), F.col("strict"))).alias("p"))
+        found.select((F.pmod(F.xxhash64("t"), F.lit(4)) == 0).alias("held"), F.explode(proposals(F.col("t"), F.col("strict"))).alias("p"))
+        .where("p.known or p.wrong")
         .groupBy("p.bits")
-        .agg(F.count("*").alias("n"), F.count_if("p.known").alias("known"))
+        .agg(
+            F.count_if(~F.col("held")).alias("n"),
+            F.count_if(F.col("p.known") & ~F.col("held")).alias("known"),
+            F.count_if(F.col("p.known") & F.col("held")).alias("held_known"),
+        )
         .collect()
     )
-    table = sorted((Combination(r["bits"], r["n"], r["known"]) for r in counts), key=lambda c: c.bits)
-    trees = fit(table, N_FEATURES)
-    kind_of = lambda c: next((k for i, k in enumerate(KINDS[:3]) if c.bits >> i & 1), KINDS[3])
-    return trees, {k: calibrated_threshold([c for c in table if kind_of(c) == k], trees, PRECISION) for k in KINDS}
+    counts = sorted(counts, key=lambda r: r["bits"])
+    trees = fit([Combination(r["bits"], r["n"], r["known"]) for r in counts if r["n"]], N_FEATURES)
+    kind_of = lambda bits: next((k for i, k in enumerate(KINDS[:3]) if bits >> i & 1), KINDS[3])
+
+    def threshold(kind: str) -> float:
+        own = [r for r in counts if kind_of(r["bits"]) == kind]
+        # A small corpus may have no confirmed span among the held-out texts.
+        part = "held_known" if any(r["held_known"] for r in own) else "known"
+        return recall_threshold({r["bits"]: r[part] for r in own}, trees, RECALL)
+
+    return trees, {k: threshold(k) for k in KINDS}
 
 
 def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -145,7 +179,7 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     def selected(strict: Column) -> Column:
         def passes(p: Column) -> Column:
             threshold = reduce(lambda other, k: F.when(p["span"]["kind"] == k, thresholds[k]).otherwise(other), KINDS, F.lit(float("inf")))
-            return (compiled(trees, p["bits"]) >= threshold) & ~F.exists(strict, lambda s: overlap(s, p["span"]))
+            return ~p["wrong"] & (compiled(trees, p["bits"]) >= threshold) & ~F.exists(strict, lambda s: overlap(s, p["span"]))
 
         return F.transform(F.filter(proposals(whole_text(text), strict), passes), lambda p: p["span"])
 

@@ -214,3 +214,13 @@ def test_personal_data_is_masked_by_kind(spark):
     rows = spark.createDataFrame([(1, text), (2, None), (3, "")], "doc_id long, text string")
     got = {r.doc_id: r.text for r in pii.redact(rows).collect()}
     assert got == {1: "é mail [EMAIL] from [IP] not 10.0.0.999, card [CARD] or [PHONE].", 2: None, 3: ""}
+
+
+def test_unconfirmed_numbers_are_masked_however_many(spark):
+    texts = [f"call +1 (555) 010-{i:04d} or mail user{i}@example.org" for i in range(20)]
+    texts += [f"call (555) 010-{i:04d} or mail user{i} (at) example (dot) org" for i in range(200)]
+    texts += [f"call on 2024-01-{i:02d} about 1234567{i}.5" for i in range(10, 28)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in pii.redact(rows).collect()}
+    assert {got[i] for i in range(220)} == {"call [PHONE] or mail [EMAIL]"}
+    assert [got[i] for i in range(220, 238)] == texts[220:]
