@@ -178,14 +178,13 @@ def test_many_copies_share_a_class_with_their_near_copy(spark):
 
 
 def test_near_copies_are_found_among_pages_of_one_template(spark):
-    template = [f"t{i}" for i in range(330)]
-    page = lambda i: template + [f"p{i}x{k}" for k in range(70)]
-    pages = [page(i) for i in range(300)]
-    # Two pages with a near copy each, as like to other pages as those are to each other.
-    pages += [pages[40][:-8] + [f"new{k}" for k in range(8)], pages[200][:-8] + [f"late{k}" for k in range(8)]]
+    template = [f"t{i}" for i in range(340)]
+    pages = [template + [f"p{i}x{k}" for k in range(60)] for i in range(300)]
+    # A near copy of a page that is no hub of the buckets they share.
+    pages.append(pages[209][:-35] + [f"new{k}" for k in range(35)])
     rows = spark.createDataFrame([(i, " ".join(p)) for i, p in enumerate(pages)], "doc_id long, text string")
     got = {r.doc_id: r.class_id for r in near_dedup.near_duplicate_classes(rows).collect()}
-    assert got == {i: i for i in range(300)} | {300: 40, 301: 200}
+    assert got == {i: i for i in range(300)} | {300: 209}
 
 
 def test_quality_measures_equal_a_plain_count(docs):
