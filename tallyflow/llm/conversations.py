@@ -137,7 +137,7 @@ def _row_function(function: Callable, schema: str, *columns: str) -> Column:
 def faulty_turns(turns: DataFrame) -> DataFrame:
     """Distinct turns with their number of ``copies`` and first ``fault``: blank, duplicate, truncated or none.
 
-    A null role or text counts as one space.  Turns are in order of ``turn`` (nulls first), then
+    A null role or text counts as one space, and an empty role fits nowhere.  Turns are in order of ``turn`` (nulls first), then
     role, then text; a duplicate repeats the role and text of an earlier turn.
     """
     filled = turns.select("conv_id", "turn", *[F.coalesce(c, F.lit(" ")).alias(c) for c in ("role", "text")])
