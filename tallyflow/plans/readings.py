@@ -13,6 +13,7 @@ from tallyflow.operators.tokens import COMMA, explode_tokens
 from tallyflow.plans.messages import INACTIVITY_MS
 from tallyflow.sinks.files import append_table
 from tallyflow.sinks.jdbc import append_rows
+from tallyflow.sinks.user import Sink, save_through
 from tallyflow.sources.tables import load_table
 
 PARTITIONS = 4
@@ -161,6 +162,17 @@ def append_readings(
     append_rows(parsed.good.select("name", "time", "value"), url, table, properties)
 
 
+def load_readings(lines: DataFrame, sink: Sink, quarantine_path: str, place: tuple[str, ...] = ("file_name", "line_no")) -> None:
+    """Load every good reading of ``lines`` through a user's sink, with the columns of its ``place``.
+
+    Bad lines go to ``quarantine_path`` with their place and reason.  After a failure the sink
+    holds no row of this load.
+    """
+    parsed = parsing.parse_int_readings(lines, keep=place)
+    append_table(parsed.bad.select(*place, "reason"), quarantine_path)
+    save_through(parsed.good, sink)
+
+
 def keep_latest_time_max_value(acc: tuple, row: tuple) -> tuple:
     """An example fold: the key, the new row's time and the greater value."""
     return (acc[0], row[1], max(acc[2], row[2]))
