@@ -9,13 +9,12 @@ Rows reach the functions as pandas data in Arrow batches.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from typing import Any
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, StatefulProcessor, StatefulProcessorHandle, TimerValues
 from pyspark.sql.types import StructField, StructType
 
 Reducer = Callable[[tuple, tuple], tuple]
@@ -135,103 +134,79 @@ def window_apply(
     return parted.mapInPandas(run, out_schema)
 
 
-class KeyedProcess:
-    """User logic with per-key state and event-time timers.
-
-    Subclasses set ``state_schema`` and ``output_schema`` (DDL strings) and
-    implement ``process`` and, if they set timers, ``on_timer``.  Both return
-    ``(outputs, state, timer_ms)``: output tuples, the new state as a dict (or
-    None to drop it), and an event time at which ``on_timer`` should run (or
-    None for no timer).  A timer fires once the watermark passes it.
-    """
-
-    state_schema: str = ""
-    output_schema: str = ""
-
-    def process(self, key: tuple, rows: pd.DataFrame, state: dict | None) -> tuple[list[tuple], dict | None, int | None]:
-        raise NotImplementedError
-
-    def on_timer(self, key: tuple, state: dict, timer_ms: int) -> tuple[list[tuple], dict | None, int | None]:
-        return [], state, None
-
-
 def keyed_process(
-    df: DataFrame,
+    stream: DataFrame,
     keys: Sequence[str],
     event_time: str,
-    logic: KeyedProcess,
-    watermark_delay: str | None = "0 seconds",
-    order: Sequence[str] = (),
+    logic: StatefulProcessor,
+    output_schema: str,
+    watermark_delay: str = "0 seconds",
 ) -> DataFrame:
-    """Run ``logic`` over a stream keyed by ``keys``, with event-time timers.
+    """Run a Spark ``StatefulProcessor`` over a stream keyed by ``keys``, with event-time timers.
 
-    ``event_time`` is a timestamp column; the watermark trails it by
-    ``watermark_delay`` (None when ``df`` already defines its watermark).
-    Each call sees a key's new rows sorted by ``order``.
+    The watermark trails the timestamp column ``event_time`` by ``watermark_delay`` and fires
+    timers, but drops nothing: late rows reach the processor as well.  It sees ``event_time`` in
+    epoch milliseconds.  Start the query with ``session.rocksdb_state``, which such state needs.
     """
-    state_type = StructType.fromDDL(logic.state_schema)
-    names = [f.name for f in state_type.fields]
-    full_state = StructType([*state_type.fields]).add("_timer", "long")
-    out_names = [f.name for f in StructType.fromDDL(logic.output_schema).fields]
-    order = list(order)
-
-    def run(key: tuple, chunks: Iterator[pd.DataFrame], state: Any) -> Iterator[pd.DataFrame]:
-        stored = dict(zip(names, state.get[:-1], strict=True)) if state.exists else None
-        if state.hasTimedOut:
-            timer = state.get[-1]
-            outs, new, next_timer = logic.on_timer(key, stored, timer)
-        else:
-            rows = pd.concat(list(chunks), ignore_index=True)
-            if order:
-                rows = rows.sort_values(order, kind="stable")
-            outs, new, next_timer = logic.process(key, rows, stored)
-        if new is None:
-            state.remove()
-        else:
-            state.update((*[new[n] for n in names], next_timer))
-            if next_timer is not None:
-                state.setTimeoutTimestamp(max(int(next_timer), state.getCurrentWatermarkMs() + 1))
-        if outs:
-            yield pd.DataFrame(outs, columns=out_names)
-
-    timed = df.withWatermark(event_time, watermark_delay) if watermark_delay else df
-    return timed.groupBy(*keys).applyInPandasWithState(
-        run, logic.output_schema, full_state, "append", GroupStateTimeout.EventTimeTimeout
-    )
+    timed = stream.withWatermark(event_time, watermark_delay)
+    # Spark drops late rows by the marked column, so it stays behind.
+    plain = timed.select(*[F.unix_millis(c).alias(c) if c == event_time else F.col(c) for c in timed.columns])
+    return plain.groupBy(*keys).transformWithStateInPandas(logic, output_schema, "append", "EventTime")
 
 
-class CountWithTimeout(KeyedProcess):
-    """Count a key's records; report the count once the key has been silent for ``timeout_ms``.
+class CountWithTimeout(StatefulProcessor):
+    """Count a key's records; report ``(name, count, fired_at_ms)`` once the key has been silent for ``timeout_ms``.
 
-    Each record sets the last-modified time to its own event time and asks for
-    a timer ``timeout_ms`` later; a timer reports only if no later record moved
-    the deadline.  Spark hands over a key's new records once per micro-batch,
-    so a silence between two of them (or between the stored last record and
-    the first new one) is decided here from the next record instead of by a
-    timer; ``fired`` keeps a deadline from being reported twice.  Counts are
-    never reset.
+    Each record moves the deadline to its own time plus the timeout.  Records of one batch come
+    together, so a silence between two of them is decided by the later one, and any other by a
+    timer.  ``order`` sorts records by arrival.  With ``offset`` (a partition and an offset column,
+    rising by arrival in each partition) a record that is read again does not count again.
+    Counts are never reset.
     """
 
-    state_schema = "count LONG, last_modified LONG, fired BOOLEAN"
     output_schema = "name STRING, count LONG, fired_at_ms LONG"
 
-    def __init__(self, timeout_ms: int = 60000, time_col: str = "time_long"):
-        self.timeout_ms = timeout_ms
-        self.time_col = time_col
-
-    def process(self, key, rows, state):
-        times = rows[self.time_col].to_numpy(dtype=np.int64)
-        count0 = state["count"] if state else 0
-        outputs = []
-        if state and not state["fired"] and times[0] > state["last_modified"] + self.timeout_ms:
-            outputs.append((key[0], count0, state["last_modified"] + self.timeout_ms))
-        gaps = np.flatnonzero(times[1:] > times[:-1] + self.timeout_ms)
-        outputs += [(key[0], count0 + int(i) + 1, int(times[i]) + self.timeout_ms) for i in gaps]
-        last = int(times[-1])
-        new_state = {"count": count0 + len(times), "last_modified": last, "fired": False}
-        return outputs, new_state, last + self.timeout_ms
-
-    def on_timer(self, key, state, timer_ms):
-        if not state["fired"] and timer_ms == state["last_modified"] + self.timeout_ms:
-            return [(key[0], state["count"], timer_ms)], {**state, "fired": True}, None
-        return [], state, None
+    def __init__(self, time_col: str, order: Sequence[str], offset: tuple[str, str] | None = None, timeout_ms: int = 60000):
+        self.time_col, self.order, self.offset, self.timeout_ms = time_col, list(order), offset, timeout_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.total = handle.getValueState("total", "count LONG, last_time LONG, reported BOOLEAN")
+        self.read = handle.getMapState("read", "part LONG", "offset LONG")
+
+    def _unread(self, rows: pd.DataFrame) -> pd.DataFrame:
+        part, offset = self.offset
+        rows = rows.drop_duplicates([part, offset])
+        before = {p: self.read.getValue((p,))[0] for p in rows[part].unique().tolist() if self.read.containsKey((p,))}
+        rows = rows[rows[offset] > rows[part].map(before).fillna(-1)]
+        for p, latest in rows.groupby(part)[offset].max().items():
+            self.read.updateValue((int(p),), (int(latest),))
+        return rows
+
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: TimerValues) -> Iterator[pd.DataFrame]:
+        new = pd.concat(list(rows), ignore_index=True).sort_values(self.order, kind="stable")
+        if self.offset:
+            new = self._unread(new)
+        if new.empty:
+            return
+        count, last, reported = self.total.get() if self.total.exists() else (0, None, True)
+        times = new[self.time_col].tolist()
+        ends = []
+        for time in times:
+            if not reported and time > last + self.timeout_ms:
+                ends.append((key[0], count, last + self.timeout_ms))
+            count, last, reported = count + 1, time, False
+        self.total.update((count, last, reported))
+        self.handle.registerTimer(last + self.timeout_ms)
+        if ends:
+            yield pd.DataFrame(ends, columns=["name", "count", "fired_at_ms"])
+
+    def handleExpiredTimer(self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo) -> Iterator[pd.DataFrame]:
+        count, last, reported = self.total.get()
+        # Deadlines that a later record moved pass silently.
+        if not reported and expiredTimerInfo.getExpiryTimeInMs() == last + self.timeout_ms:
+            self.total.update((count, last, True))
+            yield pd.DataFrame({"name": [key[0]], "count": [count], "fired_at_ms": [last + self.timeout_ms]})
+
+    def close(self) -> None:
+        pass

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.operators import messages as msg
-from tallyflow.session import new_run_dir
+from tallyflow.operators import user
+from tallyflow.session import new_run_dir, rocksdb_state
 from tallyflow.sources.tables import load_table, table_stream
 from tallyflow.streaming import jobs
 from tallyflow.sinks import versions
@@ -80,28 +81,17 @@ def keyed_process_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """User logic with per-name state and event-time timers over the message stream.
 
     The example logic counts a name's messages and reports the count once the
-    name has been silent for 60 seconds of event time.  Spark hands the logic
-    each name's new messages once per micro-batch and fires timers between
-    batches as the watermark advances.  Re-read copies are removed under the
-    zero-delay event-time watermark, which also drops messages arriving after
-    the watermark has passed them, and messages without an event time (time
-    0); ``name_inactivity_stream`` keeps every message and decides each gap by
-    the next message instead.
+    name has been silent for 60 seconds of event time.  Late messages count too, and
+    a record that is read again does not count again.
     """
-    from tallyflow.operators.user import CountWithTimeout, keyed_process
-
     run = new_run_dir(spark, "keyed_process_user")
-    records = table_stream(spark, data_dir, "message_log")
-    timed = jobs.decoded_stream(records)
-    out = keyed_process(
-        timed, ["name"], "event_ts", CountWithTimeout(), watermark_delay=None, order=msg.ARRIVAL_ORDER
-    )
-    run_to_end(
-        out.writeStream.format("parquet")
-        .option("path", f"{run}/out")
-        .option("checkpointLocation", f"{run}/checkpoint")
-    )
-    return spark.read.schema(CountWithTimeout.output_schema).parquet(f"{run}/out")
+    decoded = msg.decode_messages(table_stream(spark, data_dir, "message_log")).good
+    timed = decoded.withColumn("event_ts", F.coalesce(msg.event_timestamp(F.col("time_long")), F.timestamp_millis(F.lit(0))))
+    logic = user.CountWithTimeout("time_long", msg.ARRIVAL_ORDER, offset=tuple(msg.RECORD_KEY))
+    out = user.keyed_process(timed.select(*msg.ARRIVAL_ORDER, "name", "time_long", "event_ts"), ["name"], "event_ts", logic, logic.output_schema)
+    with rocksdb_state(spark):
+        run_to_end(out.writeStream.format("parquet").option("path", f"{run}/out").option("checkpointLocation", f"{run}/checkpoint"))
+    return spark.read.schema(logic.output_schema).parquet(f"{run}/out")
 
 
 # DuckDB statements of what the replays above return (test oracles).

@@ -13,7 +13,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tallyflow.operators import messages as msg
@@ -21,9 +20,8 @@ from tallyflow.operators import parsing
 from tallyflow.sinks import versions
 from tallyflow.sinks.console import console_writer
 from tallyflow.sinks.files import append_table
-from tallyflow.sinks.paths import list_names, path_exists
+from tallyflow.sinks.paths import path_exists
 from tallyflow.streaming import folds
-from tallyflow.streaming import state as st
 
 CHECKPOINT_INTERVAL = "5 seconds"
 
@@ -341,58 +339,6 @@ def ingest_readings(lines: DataFrame, table: str, quarantine: str, checkpoint_di
 # Inactivity counts ----------------------------------------------------------
 
 
-def inactivity_stream(
-    timed: DataFrame,
-    timeout_ms: int = 60000,
-    order_cols: tuple[str, ...] = ("line_id",),
-    watermark_delay: str | None = None,
-) -> DataFrame:
-    """Per key lifetime counts emitted after each silent gap, as a stream.
-
-    ``timed`` holds ``name``, ``time`` (epoch ms) and the order columns.  With
-    ``watermark_delay`` the key's last row also fires when the event-time
-    watermark passes its deadline; without it, it waits for the key's next row
-    or for ``flush_pending_inactivity`` at the end of the input.
-    """
-    if watermark_delay:
-        timed = timed.withColumn("_event_ts", F.timestamp_millis("time")).withWatermark(
-            "_event_ts", watermark_delay
-        )
-        timeout = GroupStateTimeout.EventTimeTimeout
-    else:
-        timeout = GroupStateTimeout.NoTimeout
-    fn = st.inactivity_counter(timeout_ms, list(order_cols), "time", timers=bool(watermark_delay))
-    return timed.groupBy("name").applyInPandasWithState(
-        fn, st.INACTIVITY_OUTPUT, st.INACTIVITY_STATE, "append", timeout
-    )
-
-
-def flush_pending_inactivity(
-    spark: SparkSession, checkpoint: str, output: str, timeout_ms: int = 60000
-) -> None:
-    """At the end of the input, emit every key's last pending row from the stored state.
-
-    The state is read with the state-store reader at the last committed batch.
-    The flush writes under a folder named for that batch, so flushing twice
-    writes once.
-    """
-    offsets = [int(f) for f in list_names(spark, f"{checkpoint}/commits") if f.isdigit()]
-    target = f"{output}/batch={max(offsets) if offsets else -1}"
-    if path_exists(spark, target):
-        return
-    stored = spark.read.format("statestore").load(checkpoint)
-    s = stored.select(
-        F.col("key.name").alias("name"),
-        F.col("value.groupState.count").alias("count"),
-        F.col("value.groupState.last_time").alias("last_time"),
-        F.col("value.groupState.pending").alias("pending"),
-    )
-    pending = s.where("pending").select(
-        "name", "count", (F.col("last_time") + timeout_ms).alias("fired_at_ms")
-    )
-    pending.write.parquet(target)
-
-
 def run_inactivity_to_end(
     lines: DataFrame, out_dir: str, timeout_ms: int = 60000
 ) -> DataFrame:

@@ -117,18 +117,10 @@ def test_file_ingest_holds_each_good_line_once(spark, sf001, duck):
 
 
 def test_keyed_process_example_agrees_with_inactivity_alerts(spark, sf001):
-    from pyspark.sql import functions as F
-
-    from tallyflow.operators import messages as msg
-    from tallyflow.operators.inactivity import inactivity_alerts
     from tallyflow.plans import messages
 
     got = Counter(map(tuple, streams.keyed_process_user(spark, sf001).collect()))
-    # Records without an event time (time 0) are late for an event-time
-    # watermark, so the stream never sees them.
-    timed = messages.decoded_records(spark, sf001).where(F.col("time_long") > 0)
-    rule = inactivity_alerts(timed, "name", msg.ARRIVAL_ORDER, "time_long", 60000, msg.arrival_micros())
-    exact = Counter(map(tuple, rule.collect()))
+    exact = Counter(map(tuple, messages.name_inactivity_alerts(spark, sf001).collect()))
     # Every reported silence is a true one; only each name's last record may
     # still be waiting for the watermark when the input ends.
     assert not got - exact

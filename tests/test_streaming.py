@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tallyflow.operators import parsing, running, tokens
 from tallyflow.operators.inactivity import inactivity_alerts
 from tallyflow.operators.user import CountWithTimeout, keyed_process
+from tallyflow.session import rocksdb_state
 from tallyflow.sources.files import stream_line_files
 from tallyflow.sinks import versions
 from tallyflow.streaming import folds, jobs
@@ -79,28 +80,6 @@ def test_inactivity_stream_equals_batch(spark, scratch, sizes):
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, expected.collect()))
 
 
-@pytest.mark.parametrize("sizes", [[100], [4, 4, 4, 4, 4, 4, 4, 4, 4]])
-def test_state_store_inactivity_equals_batch(spark, scratch, sizes):
-    rows = reading_rows()
-    folder = f"{scratch}/in"
-    write_parts(folder, [pd.DataFrame(c, columns=READING_ARROW.names) for c in chunks(rows, sizes)], READING_ARROW)
-    stream = spark.readStream.schema(LINES_SCHEMA).option("maxFilesPerTrigger", 1).parquet(folder)
-    timed = parsing.keyed_times(stream).good
-    ck = f"{scratch}/ck"
-    jobs.run_to_end(
-        jobs.inactivity_stream(timed).writeStream.format("parquet")
-        .option("path", f"{scratch}/fired").option("checkpointLocation", ck)
-    )
-    jobs.flush_pending_inactivity(spark, ck, f"{scratch}/flushed")
-    jobs.flush_pending_inactivity(spark, ck, f"{scratch}/flushed")
-    got = spark.read.parquet(f"{scratch}/fired").unionByName(
-        spark.read.parquet(f"{scratch}/flushed").select("name", "count", "fired_at_ms")
-    )
-    timed_batch = parsing.keyed_times(spark.createDataFrame(rows, LINES_SCHEMA)).good
-    expected = inactivity_alerts(timed_batch, "name", ["line_id"], "time")
-    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, expected.collect()))
-
-
 def text_rows():
     # Made-up text lines with a frequent token, empty tokens and a blank line.
     words = ["a", "b", "a", "c", "a", "", "b"]
@@ -237,20 +216,22 @@ def test_file_ingest_exactly_once_across_restart(spark, scratch):
     assert bad == [("a.txt", 2), ("a.txt", 3)]
 
 
-def test_keyed_process_timers_fire_after_silence(spark, scratch):
-    # Made-up messages: a goes silent after 1000 ms, b after 50000 ms; c's late
-    # message moves the watermark past both deadlines.
-    events = [[("a", 1000), ("b", 2000)], [("b", 50000)], [("c", 200000)]]
-    folder = f"{scratch}/in"
-    arrow = pa.schema([("name", pa.string()), ("time_long", pa.int64())])
-    write_parts(folder, [pd.DataFrame(e, columns=arrow.names) for e in events], arrow)
-    stream = spark.readStream.schema("name STRING, time_long BIGINT").option("maxFilesPerTrigger", 1).parquet(folder)
-    timed = stream.withColumn("event_ts", F.timestamp_millis("time_long"))
-    name = f"kp_{uuid.uuid4().hex[:8]}"
-    out = keyed_process(timed, ["name"], "event_ts", CountWithTimeout(), order=["time_long"])
-    jobs.run_to_end(out.writeStream.format("memory").queryName(name))
-    got = sorted(tuple(r) for r in spark.table(name).collect())
-    assert got == [("a", 1, 61000), ("b", 2, 110000)]
+def test_keyed_process_counts_late_records_and_survives_a_restart(spark, scratch):
+    # Made-up messages: a goes silent after 1000 ms, b after 50000 ms; c moves the watermark past
+    # both deadlines, and then a late message of b and a copy of its first one arrive.
+    first = [[("a", 1000, 1), ("b", 2000, 2)], [("b", 50000, 3)], [("c", 200000, 4)]]
+    later = [[("b", 3000, 5), ("b", 2000, 2), ("c", 200001, 6)], [("c", 900000, 7), (None, 900000, 8)], [("d", 2000000, 9)]]
+    arrow = pa.schema([("name", pa.string()), ("time_long", pa.int64()), ("at", pa.int64())])
+    stream = spark.readStream.schema("name STRING, time_long BIGINT, at BIGINT").option("maxFilesPerTrigger", 1).parquet(f"{scratch}/in/*")
+    timed = stream.withColumn("event_ts", F.timestamp_millis("time_long")).withColumn("part", F.lit(0))
+    logic = CountWithTimeout("time_long", ["at"], offset=("part", "at"))
+    for i, events in enumerate([first, later]):
+        write_parts(f"{scratch}/in/{i}", [pd.DataFrame(e, columns=arrow.names) for e in events], arrow)
+        out = keyed_process(timed, ["name"], "event_ts", logic, logic.output_schema)
+        with rocksdb_state(spark):
+            jobs.run_to_end(out.writeStream.format("parquet").option("path", f"{scratch}/out").option("checkpointLocation", f"{scratch}/ck"))
+    got = Counter(map(tuple, spark.read.parquet(f"{scratch}/out").collect()))
+    assert got == Counter([("a", 1, 61000), ("b", 2, 110000), ("b", 3, 63000), ("c", 2, 260001), ("c", 3, 960000), (None, 1, 960000)])
 
 
 TIMED_TEXT_ARROW = pa.schema([("line", pa.string()), ("received_at", pa.timestamp("us", tz="UTC"))])
@@ -354,20 +335,6 @@ def test_name_inactivity_stream_equals_batch(spark, scratch, sizes):
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, expected.collect()))
 
 
-def test_state_store_inactivity_timers_fire_as_watermark_passes(spark, scratch):
-    # Made-up probe lines: probe a falls silent after 1000 ms; probe b's later
-    # line moves the watermark past a's deadline, so a's timer fires live.
-    parts = [[(1, "f", 1, "a,1000,1"), (2, "f", 2, "a,30000,1")], [(3, "f", 3, "b,200000,1")]]
-    folder = f"{scratch}/in"
-    write_parts(folder, [pd.DataFrame(p, columns=READING_ARROW.names) for p in parts], READING_ARROW)
-    stream = spark.readStream.schema(LINES_SCHEMA).option("maxFilesPerTrigger", 1).parquet(folder)
-    timed = parsing.keyed_times(stream).good
-    name = f"tm_{uuid.uuid4().hex[:8]}"
-    out = jobs.inactivity_stream(timed, watermark_delay="0 seconds")
-    jobs.run_to_end(out.writeStream.format("memory").queryName(name).option("checkpointLocation", f"{scratch}/ck"))
-    assert sorted(tuple(r) for r in spark.table(name).collect()) == [("a", 2, 90000)]
-
-
 @settings(max_examples=6, deadline=None)
 @given(
     st.lists(st.tuples(st.sampled_from(["p", "q", "r"]), st.integers(0, 400_000)), min_size=1, max_size=40),
