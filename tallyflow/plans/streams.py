@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from tallyflow.operators import messages as msg
 from tallyflow.operators import user
+from tallyflow.plans.readings import GOOD_READINGS_SQL
 from tallyflow.session import new_run_dir, rocksdb_state
 from tallyflow.sources.tables import load_table, table_stream
 from tallyflow.streaming import jobs
 from tallyflow.sinks import versions
-from tallyflow.streaming import folds
+from tallyflow.streaming import delivery, folds
 from tallyflow.streaming.jobs import run_to_end
 
 
@@ -94,6 +95,17 @@ def keyed_process_user(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(logic.output_schema).parquet(f"{run}/out")
 
 
+def readings_delivery_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the delivery of reading lines leaves in its table, its index and its topic, by line."""
+    run = new_run_dir(spark, "readings_delivery_stream")
+    lines = table_stream(spark, data_dir, "reading_lines")
+    run_to_end(delivery.deliver_readings(lines, delivery.folders(run), f"{run}/quarantine", f"{run}/checkpoint"))
+    rows = versions.read_all(spark, f"{run}/rows", "line_id BIGINT, name STRING, time BIGINT, value BIGINT")
+    documents = versions.read_all(spark, f"{run}/documents", "line_id BIGINT, source STRING").withColumnRenamed("source", "document")
+    messages = versions.read_all(spark, f"{run}/messages", "line_id BIGINT, value STRING").withColumnRenamed("value", "message")
+    return rows.join(documents, "line_id").join(messages, "line_id")
+
+
 # DuckDB statements of what the replays above return (test oracles).
 
 TOPIC_LANDING_SQL = """
@@ -105,3 +117,10 @@ TOPIC_CONSOLE_PRINT_SQL = """
 SELECT topic_partition, kafka_offset, payload AS value FROM message_log
 QUALIFY row_number() OVER (PARTITION BY topic_partition, kafka_offset) = 1
 """
+
+READINGS_DELIVERY_SQL = f"""
+SELECT line_id, name, time, value,
+       '{{"name":' || to_json(name) || ',"time":' || time || ',"value":' || value || '}}' AS document,
+       'SensorReading{{name=''' || name || ''', time=' || time || ', value=' || value || '}}' AS message
+FROM ({GOOD_READINGS_SQL})
+"""

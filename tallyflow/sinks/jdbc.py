@@ -15,6 +15,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 Executor = Callable[[str], None]
+# Runs all statements or none.
+Transaction = Callable[[list[str]], None]
 
 
 def append_rows(
@@ -49,6 +51,31 @@ def upsert_on_duplicate_statement(table: str, staging: str, key: str, values: li
     return f"INSERT INTO {table} ({cols}) SELECT {cols} FROM {staging} ON DUPLICATE KEY UPDATE {sets}"
 
 
+def jvm_transaction(spark: SparkSession, url: str, properties: dict[str, str]) -> Transaction:
+    """Run statements as one transaction through the JDBC driver on the cluster's classpath."""
+
+    def run(statements: list[str]) -> None:
+        jvm = spark.sparkContext._jvm
+        props = jvm.java.util.Properties()
+        for k, v in properties.items():
+            props.setProperty(k, v)
+        conn = jvm.java.sql.DriverManager.getConnection(url, props)
+        try:
+            conn.setAutoCommit(False)
+            for text in statements:
+                stmt = conn.createStatement()
+                stmt.execute(text)
+                stmt.close()
+            conn.commit()
+        except BaseException:
+            conn.rollback()
+            raise
+        finally:
+            conn.close()
+
+    return run
+
+
 def jvm_executor(spark: SparkSession, url: str, properties: dict[str, str]) -> Executor:
     """Run one statement through the JDBC driver already on the cluster's classpath."""
 
@@ -94,3 +121,27 @@ def upsert_rows(
         execute(builder(table, staging, key, values))
     finally:
         execute(f"DROP TABLE {staging}")
+
+
+def append_batch(
+    rows: DataFrame, url: str, table: str, properties: dict[str, str], ledger: str, job: str, batch: int, transact: Transaction
+) -> bool:
+    """Append a stream's batch to ``table`` once, however often the batch is run; True if appended.
+
+    ``ledger`` is a table with the columns ``job`` and ``batch`` and a unique key over both.  The
+    rows go to a staging table in parallel; one transaction then notes the batch in the ledger
+    and copies them.  A batch that the ledger already holds is skipped, and of two runs at the same
+    time the unique key stops one.
+    """
+    spark = rows.sparkSession
+    name = job.replace("'", "''")
+    noted = spark.read.jdbc(url, f"(SELECT batch FROM {ledger} WHERE job = '{name}' AND batch = {batch}) noted", properties=properties)
+    if noted.head(1):
+        return False
+    staging, columns = f"{table}_staging_{uuid.uuid4().hex[:10]}", ", ".join(_quoted(c) for c in rows.columns)
+    rows.write.jdbc(url, staging, mode="error", properties=properties)
+    try:
+        transact([f"INSERT INTO {ledger} (job, batch) VALUES ('{name}', {batch})", f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}"])
+    finally:
+        transact([f"DROP TABLE {staging}"])
+    return True

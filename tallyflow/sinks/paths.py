@@ -22,3 +22,9 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [s.getPath().getName() for s in fs.listStatus(p)]
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a pattern with ``*``, from one request to the store."""
+    fs, p = _fs(spark, pattern)
+    return sorted(f.getPath().toString() for f in fs.globStatus(p) or [])

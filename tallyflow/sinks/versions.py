@@ -15,22 +15,25 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyflow.sinks.paths import list_names, path_exists
+from tallyflow.sinks.paths import matching_paths
 
 
-def complete_versions(spark: SparkSession, root: str) -> dict[int, str]:
-    """Version number to folder, for versions whose write finished."""
+def _complete(spark: SparkSession, root: str, number: str) -> dict[int, str]:
     found: dict[int, str] = {}
-    for name in sorted(list_names(spark, root)):
-        if name.startswith("v=") and path_exists(spark, f"{root}/{name}/_SUCCESS"):
-            found.setdefault(int(name[2:].split("-")[0]), f"{root}/{name}")
+    for marker in matching_paths(spark, f"{root}/v={number}-*/_SUCCESS"):
+        folder = marker.rsplit("/", 1)[0]
+        found.setdefault(int(folder.rsplit("/v=", 1)[1].split("-")[0]), folder)
     return found
 
 
+def complete_versions(spark: SparkSession, root: str) -> dict[int, str]:
+    """Version number to folder, for versions whose write finished."""
+    return _complete(spark, root, "*")
+
+
 def write_version(df: DataFrame, root: str, version: int) -> bool:
     """Write ``df`` as version ``version`` unless it is already complete; True if written."""
-    spark = df.sparkSession
-    if version in complete_versions(spark, root):
+    if _complete(df.sparkSession, root, f"{version:012d}"):
         return False
     df.write.parquet(f"{root}/v={version:012d}-{uuid.uuid4().hex[:8]}")
     return True
