@@ -63,6 +63,14 @@ def parser() -> argparse.ArgumentParser:
     for flag in ("--brokers", "--input", "--output", "--checkpoint-dir", "--quarantine"):
         rf.add_argument(flag, required=True)
 
+    for topic_reader in (mw, land, ni, pr, rf):
+        topic_reader.add_argument("--start", choices=["earliest", "latest"], default="earliest", help="where a first run begins")
+
+    tw = sub.add_parser("socket-top-words", help="the ten most frequent words of each minute of a socket, as it closes")
+    tw.add_argument("--host", required=True)
+    tw.add_argument("--port", type=int, required=True)
+    tw.add_argument("--out-dir", required=True)
+
     sw = sub.add_parser("socket-word-count", help="running token counts of lines typed into a socket")
     sw.add_argument("--host", required=True)
     sw.add_argument("--port", type=int, required=True)
@@ -99,18 +107,23 @@ def main(argv: list[str] | None = None) -> None:
         return
     if args.command == "message-window-counts":
         queries = jobs.run_message_window_counts(
-            spark, args.brokers, args.topic, args.group, args.checkpoint_dir, args.quarantine
+            spark, args.brokers, args.topic, args.group, args.checkpoint_dir, args.quarantine, args.start
         )
     elif args.command == "land-topic":
-        queries = (jobs.land_topic(read_topic(spark, args.brokers, args.topic), args.table, args.checkpoint),)
+        queries = (jobs.land_topic(read_topic(spark, args.brokers, args.topic, args.start), args.table, args.checkpoint),)
     elif args.command == "name-inactivity":
-        queries = (jobs.name_inactivity_stream(read_topic(spark, args.brokers, args.topic), args.out_dir).start(),)
+        queries = (jobs.name_inactivity_stream(read_topic(spark, args.brokers, args.topic, args.start), args.out_dir).start(),)
     elif args.command == "print-topic":
-        queries = (jobs.print_topic(read_topic(spark, args.brokers, args.topic), args.checkpoint).start(),)
+        queries = (jobs.print_topic(read_topic(spark, args.brokers, args.topic, args.start), args.checkpoint).start(),)
     elif args.command == "reformat-topic":
         queries = jobs.run_reformat_topic(
-            spark, args.brokers, args.input, args.output, args.checkpoint_dir, args.quarantine
+            spark, args.brokers, args.input, args.output, args.checkpoint_dir, args.quarantine, args.start
         )
+    elif args.command == "socket-top-words":
+        from tallyflow.sources.socket import read_socket
+
+        lines = read_socket(spark, args.host, args.port)
+        queries = (jobs.top_words_stream(lines, f"{args.out_dir}/out", f"{args.out_dir}/checkpoint").start(),)
     elif args.command == "socket-word-count":
         from tallyflow.sources.socket import read_socket
 

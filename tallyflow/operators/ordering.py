@@ -149,6 +149,7 @@ MAX = "max"  # maximum so far, this row included (works on structs too)
 MAX_BEFORE = "max_before"  # maximum over earlier rows only; null for the first
 FIRST = "first"  # the key's first value
 NEXT = "next"  # the next row's value within the key; null for the last
+PREVIOUS = "previous"  # the value of the row before it; null for the first
 
 
 def keyed_scan(
@@ -196,6 +197,10 @@ def keyed_scan(
             held = F.struct(value.alias("value"))
             in_cols.append(F.lead(held).over(w_chunk).alias(inner))
             chunk_aggs.append(F.min_by(held, order_struct).alias(summary))
+        elif kind == PREVIOUS:
+            held = F.struct(value.alias("value"))
+            in_cols.append(F.lag(held).over(w_chunk).alias(inner))
+            chunk_aggs.append(F.max_by(held, order_struct).alias(summary))
         else:
             raise ValueError(f"unknown scan kind {kind!r}")
 
@@ -218,6 +223,8 @@ def keyed_scan(
             )
         elif kind == NEXT:
             prefix_cols.append(F.lead(summary).over(w_keys).alias(prefix))
+        elif kind == PREVIOUS:
+            prefix_cols.append(F.lag(summary).over(w_keys).alias(prefix))
     prefixes = chunks.select(*key, BUCKET, *prefix_cols)
 
     scanned = windowed.join(prefixes, [*key, BUCKET], "inner")

@@ -7,7 +7,7 @@ tokenizer lower-cases and keeps maximal runs of ASCII word characters.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyflow.functions.text import java_split
@@ -106,3 +106,12 @@ def sliding_window_counts(
 def top_words(counts: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` most frequent words (ties broken by word): a distributed top-k."""
     return counts.orderBy(F.col("count").desc(), F.col("word")).limit(k)
+
+
+def top_words_of(counts: DataFrame, group: str, k: int) -> DataFrame:
+    """The ``k`` most frequent words of each group by ``rank`` from 1, equal counts in ASCII order.
+
+    Each task first keeps its own best ``k``, so few rows move.
+    """
+    rank = F.row_number().over(Window.partitionBy(group).orderBy(F.desc("count"), "word"))
+    return counts.withColumn("rank", rank).where(F.col("rank") <= k).select(group, "rank", "word", "count")

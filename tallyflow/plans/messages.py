@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.operators import messages as msg
 from tallyflow.operators import user
+from tallyflow.operators.episodes import most_open, sessions
 from tallyflow.operators.inactivity import inactivity_alerts
 from tallyflow.operators.ordering import (
     MAX_BEFORE,
@@ -26,6 +27,7 @@ from tallyflow.sources.tables import load_table
 
 WINDOW_MS = 2000
 INACTIVITY_MS = 60000
+HOUR_MS = 3_600_000
 
 
 def topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -346,6 +348,33 @@ def message_lag_report(spark: SparkSession, data_dir: str, late_ms: int = 2000)
         "late_over_ms",
     )
 
+
+def user_sessions(spark: SparkSession, data_dir: str, gap_ms: int = INACTIVITY_MS) -> DataFrame:
+    """Each name's sessions: runs of messages at most ``gap_ms`` of event time apart."""
+    found = sessions(decoded_records(spark, data_dir).select("name", "time_long"), "name", "time_long", gap_ms)
+    return found.select("name", F.col("start").alias("session_start_ms"), F.col("end").alias("session_end_ms"), F.col("rows").alias("messages"))
+
+
+def peak_open_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour, how many user sessions were open, how many at once at most, and when first."""
+    found = most_open(user_sessions(spark, data_dir), "session_start_ms", "session_end_ms", HOUR_MS)
+    return found.select(F.col("period").alias("hour"), F.col("spans").alias("sessions"), F.col("most").alias("peak"), F.col("at").alias("peak_at_ms"))
+
+
+def hourly_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per name and hour of event time, the messages, each counted once however often it was written.
+
+    Of the records that share a ``bizID`` only the earliest in arrival order counts.
+    """
+    d = decoded_records(spark, data_dir).select(*msg.ARRIVAL_ORDER, "biz_id", "name", "time_long")
+    # Records without an id stay apart: their own place in the topic tells them apart.
+    alone = F.when(F.col("biz_id").isNull(), F.struct(*msg.RECORD_KEY))
+    first = d.groupBy("biz_id", alone.alias("alone")).agg(F.min(F.struct(*msg.ARRIVAL_ORDER, "name", "time_long")).alias("m"))
+    t = F.col("m.time_long")
+    hour = F.floor((t - F.pmod(t, F.lit(HOUR_MS))) / HOUR_MS)
+    return first.groupBy(F.col("m.name").alias("name"), hour.alias("hour")).agg(F.count("*").alias("visits"))
+
+
 # DuckDB statements of what the jobs above return (test oracles).
 
 # One row per record with its payload condition and decoded fields.
@@ -473,3 +502,30 @@ WHERE next_time IS NULL OR next_time > time_long + 60000
 """
 
 WINDOW_APPLY_USER_SQL = MESSAGE_WINDOW_RECOUNT_SQL
+
+USER_SESSIONS_SQL = f"""
+WITH d AS (SELECT name, time_long AS t FROM ({DECODED_RECORDS_SQL})),
+s AS (SELECT *, coalesce(t - lag(t) OVER (PARTITION BY name ORDER BY t) > 60000, true)::INT AS is_new FROM d),
+n AS (SELECT *, sum(is_new) OVER (PARTITION BY name ORDER BY t, is_new DESC ROWS UNBOUNDED PRECEDING) AS session FROM s)
+SELECT name, min(t) AS session_start_ms, max(t) AS session_end_ms, count(*)::BIGINT AS messages FROM n GROUP BY name, session
+"""
+
+PEAK_OPEN_SESSIONS_SQL = f"""
+WITH s AS ({USER_SESSIONS_SQL}),
+p AS (
+  SELECT h AS hour, greatest(session_start_ms, h * 3600000) AS a, least(session_end_ms, h * 3600000 + 3599999) AS b
+  FROM s, unnest(range((session_start_ms // 3600000)::BIGINT, (session_end_ms // 3600000)::BIGINT + 1)) AS u(h)),
+e AS (SELECT hour, a AS ms, 1 AS step FROM p UNION ALL SELECT hour, b + 1, -1 FROM p),
+c AS (SELECT hour, ms, sum(step) AS step, count(*) FILTER (WHERE step = 1) AS opened FROM e GROUP BY hour, ms),
+r AS (SELECT *, sum(step) OVER (PARTITION BY hour ORDER BY ms) AS n FROM c)
+SELECT hour, sum(opened)::BIGINT AS sessions, max(n)::BIGINT AS peak, arg_max(ms, (n, -ms)) AS peak_at_ms
+FROM r GROUP BY hour
+"""
+
+HOURLY_VISITS_SQL = f"""
+WITH d AS (SELECT * FROM ({DECODED_RECORDS_SQL})),
+m AS (
+  SELECT name, time_long FROM d
+  QUALIFY biz_id IS NULL OR row_number() OVER (PARTITION BY biz_id ORDER BY broker_time, topic_partition, kafka_offset) = 1)
+SELECT name, floor(time_long / 3600000)::BIGINT AS hour, count(*)::BIGINT AS visits FROM m GROUP BY ALL
+"""

@@ -36,11 +36,15 @@ def topic_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_console_print(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The set of values the console job prints: every record once, payload as stored."""
-    records = load_table(spark, data_dir, "message_log")
-    return msg.distinct_records(records).select(
-        "topic_partition", "kafka_offset", F.col("payload").alias("value")
-    )
+    """What the console job prints of the message topic, kept in a table instead: every record once, payload as stored."""
+    run = new_run_dir(spark, "topic_console_print")
+    records = table_stream(spark, data_dir, "message_log")
+
+    def keep(new: DataFrame, epoch: int) -> None:
+        versions.write_version(new.select("topic_partition", "kafka_offset", F.col("payload").alias("value")), f"{run}/printed", epoch)
+
+    run_to_end(jobs.consume_topic(records, f"{run}/checkpoint", keep))
+    return versions.read_all(spark, f"{run}/printed", "topic_partition INT, kafka_offset BIGINT, value STRING")
 
 
 def reading_files_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,6 +82,15 @@ def temps_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return current if current is not None else initial
 
 
+def temp_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each change that a stream of temperature lines makes to the keyed temperature table, with the old value."""
+    run = new_run_dir(spark, "temp_change_log")
+    initial = load_table(spark, data_dir, "temp_current").select("sensor", "temp")
+    lines = table_stream(spark, data_dir, "temp_lines").select("line_id", "line")
+    run_to_end(jobs.log_temperature_changes(lines, f"{run}/table", f"{run}/log", f"{run}/checkpoint", initial))
+    return versions.read_all(spark, f"{run}/log", "line_id BIGINT, sensor STRING, change STRING, old_temp DOUBLE, new_temp DOUBLE")
+
+
 def keyed_process_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """User logic with per-name state and event-time timers over the message stream.
 

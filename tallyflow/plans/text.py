@@ -12,6 +12,7 @@ from tallyflow.plans.readings import line_splits
 from tallyflow.sources.tables import load_table
 
 COUNT_WINDOW = 10
+TOP_WORDS = 10
 TOP_K = 100
 
 
@@ -87,6 +88,17 @@ def top_words_approx(spark: SparkSession, data_dir: str, k: int = TOP_K) -> Data
     return tokens.top_words(counts, k).select("word", F.col("count").alias("approx_count"))
 
 
+def top_words_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most frequent normalized words of each minute of arrival.
+
+    ``streaming.jobs.top_words_stream`` gives the same rows live, each minute as it closes.
+    """
+    t = F.unix_millis("received_at")
+    minute = (t - F.pmod(t, F.lit(60_000))).alias("minute_start_ms")
+    words = text_lines(spark, data_dir).select(minute, F.explode(tokens.normalized_words("line")).alias("word"))
+    return tokens.top_words_of(words.groupBy("minute_start_ms", "word").agg(F.count("*").alias("count")), "minute_start_ms", TOP_WORDS)
+
+
 def tag_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line with the index of the task that handled it."""
     return routing.tag_partitions(text_lines(spark, data_dir).select("line_id", "line"))
@@ -161,3 +173,10 @@ FROM w GROUP BY word, window_start_ms
 
 SLIDING_WORD_COUNT_2S_SQL = _sliding_sql(SQL_TAB_TOKENS, 2000)
 SLIDING_WORD_COUNT_5S_SQL = _sliding_sql(SQL_WHITESPACE_TOKENS, 5000)
+
+TOP_WORDS_PER_MINUTE_SQL = """
+WITH w AS (SELECT epoch_ms(date_trunc('minute', received_at)) AS minute_start_ms, unnest(regexp_extract_all(lower(line), '[a-z0-9_]+')) AS word FROM text_lines),
+c AS (SELECT minute_start_ms, word, count(*)::BIGINT AS count FROM w GROUP BY ALL)
+SELECT minute_start_ms, row_number() OVER (PARTITION BY minute_start_ms ORDER BY count DESC, word)::INT AS rank, word, count
+FROM c QUALIFY rank <= 10
+"""

@@ -95,6 +95,11 @@ INACTIVITY_STATE = "_k STRUCT<name: STRING>, count BIGINT, last_time BIGINT"
 INACTIVITY_OUTPUT = "name STRING, count BIGINT, fired_at_ms BIGINT"
 
 
+def _deadline(time: str, timeout_ms: int) -> Column:
+    """The time plus the timeout; null where 64 bits cannot hold it, which no later time can pass."""
+    return F.try_add(F.col(time), F.lit(timeout_ms).cast("bigint"))
+
+
 def inactivity_fold(
     timeout_ms: int = 60000,
     order: tuple[str, ...] = ("line_id",),
@@ -110,6 +115,9 @@ def inactivity_fold(
     """
     order = list(order)
 
+    def deadline(time: str) -> Column:
+        return _deadline(time, timeout_ms)
+
     def fold(rows: DataFrame, prior: DataFrame) -> tuple[DataFrame, DataFrame]:
         timed = rows.select(*order, "name", F.col(time_col).alias("time")).withColumn("_k", F.struct("name"))
         value = bucket_value if bucket_value is not None else F.col(order[0])
@@ -123,12 +131,12 @@ def inactivity_fold(
         with_prior = scanned.join(prior.withColumnRenamed("count", "_count0"), "_k", "left")
         count0 = F.coalesce("_count0", F.lit(0))
         inside = with_prior.where(
-            F.col("_next").isNotNull() & (F.col("_next") > F.col("time") + timeout_ms)
-        ).select("name", (count0 + F.col("_c")).alias("count"), (F.col("time") + timeout_ms).alias("fired_at_ms"))
+            F.col("_next").isNotNull() & (F.col("_next") > deadline("time"))
+        ).select("name", (count0 + F.col("_c")).alias("count"), deadline("time").alias("fired_at_ms"))
         firsts = with_prior.where(F.col("_c") == 1)
         across = firsts.where(
-            F.col("last_time").isNotNull() & (F.col("_first") > F.col("last_time") + timeout_ms)
-        ).select("name", F.col("_count0").alias("count"), (F.col("last_time") + timeout_ms).alias("fired_at_ms"))
+            F.col("last_time").isNotNull() & (F.col("_first") > deadline("last_time"))
+        ).select("name", F.col("_count0").alias("count"), deadline("last_time").alias("fired_at_ms"))
         batch_state = timed.groupBy("_k").agg(
             F.count(F.lit(1)).alias("_n"), F.max_by("time", F.struct(*order)).alias("_last")
         )
@@ -146,7 +154,7 @@ def flush_inactivity(spark: SparkSession, state_root: str, timeout_ms: int = 600
     """At the end of the input, every key's last row fires."""
     state = versions.read_latest(spark, state_root, INACTIVITY_STATE)
     return state.select(
-        F.col("_k.name").alias("name"), "count", (F.col("last_time") + timeout_ms).alias("fired_at_ms")
+        F.col("_k.name").alias("name"), "count", _deadline("last_time", timeout_ms).alias("fired_at_ms")
     )
 
 

@@ -9,6 +9,8 @@ stops, which is how finite inputs are replayed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +19,10 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from tallyflow.operators import messages as msg
 from tallyflow.operators import parsing
+from tallyflow.operators.episodes import changes
+from tallyflow.operators.tokens import normalized_words, top_words_of
 from tallyflow.sinks import versions
-from tallyflow.sinks.console import console_writer
+from tallyflow.sinks.console import console_writer, labelled, print_row
 from tallyflow.sinks.files import append_table
 from tallyflow.sinks.paths import path_exists
 from tallyflow.streaming import folds
@@ -116,14 +120,36 @@ def land_topic(records: DataFrame, table: str, checkpoint: str) -> StreamingQuer
     )
 
 
-def print_topic(records: DataFrame, checkpoint: str, label: str | None = None):
-    """A writer that prints every record's value once, with checkpoints every 5 seconds.
+PRINTED_OFFSETS = "topic_partition INT, kafka_offset BIGINT"
+
+
+def consume_topic(records: DataFrame, checkpoint: str, deliver: Callable[[DataFrame, int], object]):
+    """A writer that hands every record of a topic to ``deliver`` once, a batch at a time.
 
-    A re-read copy is recognised for ten minutes of broker time.
+    Offsets rise in each partition, so a record that is read again is known by the greatest
+    offset delivered before its batch: one number for each partition, however late records arrive.
+    After a stop in the middle of a batch, ``deliver`` gets the same batch again.
     """
-    once = records.withWatermark("broker_time", "10 minutes").dropDuplicatesWithinWatermark(msg.RECORD_KEY)
-    values = once.select("topic_partition", "kafka_offset", F.col("payload").alias("value"))
-    return console_writer(values, checkpoint, label, trigger_interval=CHECKPOINT_INTERVAL)
+    spark = records.sparkSession
+
+    def each(batch: DataFrame, epoch: int) -> None:
+        done = versions.read_latest(spark, f"{checkpoint}/delivered", PRINTED_OFFSETS, below=epoch)
+        before = F.broadcast(done.withColumnRenamed("kafka_offset", "before"))
+        new = batch.dropDuplicates(msg.RECORD_KEY).join(before, "topic_partition", "left")
+        deliver(new.where(F.col("before").isNull() | (F.col("kafka_offset") > F.col("before"))).drop("before"), epoch)
+        latest = batch.select(*msg.RECORD_KEY).unionByName(done).groupBy("topic_partition").agg(F.max("kafka_offset").alias("kafka_offset"))
+        versions.write_version(latest, f"{checkpoint}/delivered", epoch)
+
+    return records.writeStream.foreachBatch(each).option("checkpointLocation", f"{checkpoint}/progress")
+
+
+def print_topic(records: DataFrame, checkpoint: str, label: str | None = None, show=print_row):
+    """A writer that prints every record's value once, with checkpoints every 5 seconds."""
+
+    def deliver(new: DataFrame, epoch: int) -> None:
+        labelled(new.select("topic_partition", "kafka_offset", F.col("payload").alias("value")), label).foreach(show)
+
+    return consume_topic(records, checkpoint, deliver).trigger(processingTime=CHECKPOINT_INTERVAL)
 
 
 # Windowed message counts ---------------------------------------------------
@@ -192,8 +218,9 @@ def run_message_window_counts(
     group: str,
     checkpoint_dir: str,
     quarantine_path: str,
+    start: str = "earliest",
 ) -> tuple[StreamingQuery, StreamingQuery]:
-    """The windowed-count service: read the topic from the earliest offset, count, print.
+    """The windowed-count service: read the topic from its ``start`` (earliest or latest), count, print.
 
     Undecodable payloads are quarantined by a second query on the same topic, which
     reads under a group of its own: queries that share one may each miss records.
@@ -202,13 +229,13 @@ def run_message_window_counts(
     """
     from tallyflow.sources.topic import read_topic
 
-    records = read_topic(spark, brokers, topic, "earliest", group)
+    records = read_topic(spark, brokers, topic, start, group)
     counts = console_writer(
         message_window_stream(records), f"{checkpoint_dir}/counts", trigger_interval=CHECKPOINT_INTERVAL
     ).start()
     bad = (
         quarantine_payloads(
-            read_topic(spark, brokers, topic, "earliest", f"{group}-quarantine"), quarantine_path, f"{checkpoint_dir}/quarantine"
+            read_topic(spark, brokers, topic, start, f"{group}-quarantine"), quarantine_path, f"{checkpoint_dir}/quarantine"
         )
         .trigger(processingTime=CHECKPOINT_INTERVAL)
         .start()
@@ -257,6 +284,23 @@ def window_token_counts(lines: DataFrame, pattern: str, size: str, slide: str, o
     )
 
 
+def top_words_stream(lines: DataFrame, out: str, checkpoint: str, window: str = "1 minute", k: int = 10, delay: str = "10 seconds"):
+    """A writer of the ``k`` most frequent words of each window, once the window has closed.
+
+    ``lines`` holds ``line`` and ``received_at``.  A window closes when a line arrives that is
+    ``delay`` past its end; all its words leave the state in one batch, which ranks them.
+    The versioned table ``out`` gets ``minute_start_ms``, ``rank``, ``word`` and ``count``.
+    """
+    words = lines.withWatermark("received_at", delay).select("received_at", F.explode(normalized_words("line")).alias("word"))
+    counts = words.groupBy(F.window("received_at", window), "word").agg(F.count("*").alias("count"))
+    closed = counts.select(F.unix_millis("window.start").alias("minute_start_ms"), "word", "count")
+
+    def each(batch: DataFrame, epoch: int) -> None:
+        versions.write_version(top_words_of(batch, "minute_start_ms", k), out, epoch)
+
+    return closed.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+
+
 # Topic to topic ---------------------------------------------------------------
 
 
@@ -290,8 +334,9 @@ def run_reformat_topic(
     output_topic: str,
     checkpoint_dir: str,
     quarantine_path: str,
+    start: str = "earliest",
 ) -> tuple[StreamingQuery, StreamingQuery]:
-    """Read temperature lines from one topic and write their text form to another, keyless.
+    """Read temperature lines from the ``start`` of one topic (earliest or latest) and write their text form to another, keyless.
 
     Lines that do not parse go to ``quarantine_path``.  Both queries resume
     from ``checkpoint_dir``; the topic write is at least once.
@@ -299,7 +344,7 @@ def run_reformat_topic(
     from tallyflow.sinks.topic import stream_to_topic
     from tallyflow.sources.topic import read_topic
 
-    records = read_topic(spark, brokers, input_topic, "earliest")
+    records = read_topic(spark, brokers, input_topic, start)
     messages, bad = reformat_temperature_records(records)
     out = stream_to_topic(messages, brokers, output_topic, f"{checkpoint_dir}/topic")
     quarantine = (
@@ -439,6 +484,13 @@ def latest_per_sensor(batch: DataFrame) -> DataFrame:
     return last.select("sensor", F.when(F.isnan("temp"), None).otherwise(F.col("temp")).alias("temp"))
 
 
+def temperature_changes(readings: DataFrame, current: DataFrame) -> DataFrame:
+    """What readings change in the keyed table ``current`` (``sensor``, ``temp``), in ``line_id`` order."""
+    temp = F.when(~F.isnan("temperature"), F.col("temperature"))
+    found = changes(readings.select("line_id", F.col("id").alias("sensor"), temp.alias("temp")), current, "sensor", "line_id", "temp")
+    return found.select("line_id", "sensor", "change", F.col("old").alias("old_temp"), F.col("new").alias("new_temp"))
+
+
 TEMPERATURE_TABLE = "sensor STRING, temp DOUBLE"
 
 
@@ -473,6 +525,32 @@ def upsert_temperatures_stream(
     return lines.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
 
 
+def log_temperature_changes(lines: DataFrame, table: str, log: str, checkpoint: str, initial: DataFrame):
+    """A writer that keeps the keyed temperature table current and logs what each reading changes in it.
+
+    The table as the batch before left it is where a batch's first readings look up the old value,
+    so the log (a versioned table) does not depend on how the stream is split.
+    """
+    spark = lines.sparkSession
+
+    def each(batch: DataFrame, epoch: int) -> None:
+        batch = batch.persist()
+        try:
+            earlier = [v for v in versions.complete_versions(spark, table) if v < epoch]
+            prior = versions.read_latest(spark, table, TEMPERATURE_TABLE, below=epoch) if earlier else initial
+            versions.write_version(temperature_changes(parsing.parse_float_readings(batch).good, prior), log, epoch)
+            upsert_snapshot(spark, latest_per_sensor(batch), table, epoch, prior)
+        finally:
+            batch.unpersist()
+
+    return lines.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+
+
+def topic_lines(records: DataFrame) -> DataFrame:
+    """Temperature lines carried as records of a topic with one partition, numbered by their offset."""
+    return records.select(F.col("kafka_offset").alias("line_id"), F.coalesce("payload", F.lit("")).alias("line"))
+
+
 def upsert_temperatures_jdbc_stream(
     lines: DataFrame, url: str, table: str, properties: dict[str, str], checkpoint: str, execute
 ):

@@ -58,6 +58,14 @@ CASES = [
     (messages.window_apply_user, messages.WINDOW_APPLY_USER_SQL),
     (streams.topic_landing, streams.TOPIC_LANDING_SQL),
     (streams.topic_console_print, streams.TOPIC_CONSOLE_PRINT_SQL),
+    (streams.readings_delivery_stream, streams.READINGS_DELIVERY_SQL),
+    (streams.temp_change_log, temperatures.TEMP_CHANGE_LOG_SQL),
+    (temperatures.warning_episodes, temperatures.WARNING_EPISODES_SQL),
+    (temperatures.temps_hourly_summary, temperatures.TEMPS_HOURLY_SUMMARY_SQL),
+    (messages.user_sessions, messages.USER_SESSIONS_SQL),
+    (messages.peak_open_sessions, messages.PEAK_OPEN_SESSIONS_SQL),
+    (messages.hourly_visits, messages.HOURLY_VISITS_SQL),
+    (text.top_words_per_minute, text.TOP_WORDS_PER_MINUTE_SQL),
     (readings.running_reduce_user, readings.RUNNING_MAX_LATEST_SQL),
     (streams.reading_inactivity_stream, readings.READING_INACTIVITY_COUNTS_SQL),
     (streams.socket_running_word_count, text.RUNNING_WORD_COUNT_SQL),
