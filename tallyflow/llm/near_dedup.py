@@ -194,7 +194,9 @@ def rare_shingle_pairs(texts: DataFrame) -> DataFrame:
 
     Two similar texts have so many units in common that they also share one of their rarest:
     of the shorter text's share 1 - 2 * SIMILAR / (1 + SIMILAR), and of the longer one's
-    1 - SIMILAR.  Texts that only have common passages in common do not.  Frequencies are
+    1 - SIMILAR.  With all units in one order, rare ones first, nothing before the first shared
+    unit is in both texts, so what follows it bounds what they share; pages that only have a
+    common passage in common fail that bound.  Frequencies are
     counted in CELLS hashed cells: a collision makes a unit look more frequent, which costs
     time but no pair.
     """
@@ -213,7 +215,7 @@ def rare_shingle_pairs(texts: DataFrame) -> DataFrame:
 
     def rarest(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
-            sizes, shared, leading, weights = [np.zeros(1, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, bool)], [np.zeros(0, np.int64)]
+            sizes, shared, leading, left, weights = [np.zeros(1, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, bool)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
             for first, end, data, at in text_groups(column):
                 unit, text = weight_units(data, at)
                 often = frequency[(unit % np.uint64(CELLS)).astype(np.int64)]
@@ -226,16 +228,18 @@ def rare_shingle_pairs(texts: DataFrame) -> DataFrame:
                 sizes.append(np.bincount(text[kept], minlength=end - first))
                 shared.append(unit[kept].view(np.int64))
                 leading.append((rank <= size - np.ceil(2 * SIMILAR / (1 + SIMILAR) * size - 1e-6))[kept])
+                left.append((size - rank)[kept])
                 weights.append(size[kept])
-            rows = [pa.array(np.concatenate(column)) for column in (shared, leading, weights)]
+            rows = [pa.array(np.concatenate(column)) for column in (shared, leading, left, weights)]
             offsets = pa.array(np.cumsum(np.concatenate(sizes)).astype(np.int32))
-            yield pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(rows, names=["unit", "leading", "size"]))
+            yield pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(rows, names=["unit", "leading", "left", "size"]))
 
-    rare = F.arrow_udf(rarest, "array<struct<unit:long,leading:boolean,size:long>>")("text")
+    rare = F.arrow_udf(rarest, "array<struct<unit:long,leading:boolean,left:long,size:long>>")("text")
     units = stored(texts.select("node", "label", F.explode(rare).alias("u")).select("node", "label", "u.*"), "rare-shingles")
-    shorter = units.where("leading").select("unit", F.col("node").alias("hub"), F.col("label").alias("hub_label"), F.col("size").alias("hub_size"))
-    fits = (F.col("hub_size") >= SIMILAR * F.col("size") - 1e-6) & (F.struct("hub_size", "hub") < F.struct("size", "node"))
-    return units.join(shorter, "unit").where(fits & (F.col("label") != F.col("hub_label"))).select("node", "hub")
+    shorter = units.where("leading").select("unit", *[F.col(c).alias(f"hub_{c}") for c in ("node", "label", "left", "size")])
+    ordered = F.struct("hub_size", "hub_node") < F.struct("size", "node")
+    enough = (1 + SIMILAR) * F.least("left", "hub_left") >= SIMILAR * (F.col("size") + F.col("hub_size")) - 1e-6
+    return units.join(shorter, "unit").where(ordered & enough & (F.col("label") != F.col("hub_label"))).select("node", F.col("hub_node").alias("hub"))
 
 
 def similar_pairs(nodes: DataFrame, docs: DataFrame) -> list[DataFrame]:
