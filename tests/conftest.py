@@ -19,9 +19,12 @@ def spark() -> SparkSession:
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tallyflow-ckpt-"))
     )
     session = builder.getOrCreate()
+    if not session.conf.get("spark.checkpoint.dir", None):
+        # Fixed when a session starts.
+        session.stop()
+        session = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tallyflow-ckpt-")).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
