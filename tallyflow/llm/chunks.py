@@ -9,10 +9,12 @@ becomes a table lookup over numpy arrays.
 
 from __future__ import annotations
 
+import ctypes
 import hashlib
 import sys
 from array import array
 from collections.abc import Callable, Iterator
+from functools import wraps
 from itertools import islice
 from types import ModuleType
 
@@ -22,6 +24,10 @@ import pyarrow as pa
 
 # Texts are handled in groups of about this many bytes, which bounds a task's memory.
 GROUP_BYTES = 1 << 20
+# Nor are there more than this many in a group, as some results have a fixed size for each text.
+GROUP_TEXTS = 1024
+# The tokenizer gets this many chunks at once; what it returns is far larger than their ids.
+ENCODED_AT_ONCE = 4096
 # A full table of known chunks loses its older half; this bounds memory and changes no result.
 KNOWN_CHUNKS = 500_000
 # Low n bytes of a little-endian word, for n from 0 to 8.
@@ -48,6 +54,7 @@ def text_groups(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nda
     first, rows = 0, len(at) - 1
     while first < rows:
         end = max(first + 1, int(np.searchsorted(at, at[first] + GROUP_BYTES, side="right")) - 1)
+        end = min(end, first + GROUP_TEXTS)
         yield first, end, data[at[first] : at[end]], at[first : end + 1] - at[first]
         first = end
 
@@ -94,8 +101,10 @@ class ChunkEncoder:
         if len(self._known) > KNOWN_CHUNKS:
             self._known = dict(islice(self._known.items(), KNOWN_CHUNKS // 2, None))
         new = list({c for c in chunks if c not in self._known})
-        for c, ids in zip(new, self._encode([c.decode("utf-8", "replace") for c in new])):
-            self._known[c] = array("I", ids).tobytes()
+        for i in range(0, len(new), ENCODED_AT_ONCE):
+            part = new[i : i + ENCODED_AT_ONCE]
+            for c, ids in zip(part, self._encode([c.decode("utf-8", "replace") for c in part])):
+                self._known[c] = array("I", ids).tobytes()
         return [self._known[c] for c in chunks]
 
     def encode(self, data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -141,6 +150,24 @@ def _distinct(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[
     return codes, np.concatenate([example, apart])
 
 
+def returns_memory(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """``task``, followed by giving the memory it freed back to the system.
+
+    A worker process outlives its task, and its allocators keep freed memory for themselves
+    while the executor's later stages may need it.
+    """
+
+    @wraps(task)
+    def run(batches: Iterator) -> Iterator:
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+        if trim is not None:
+            trim(0)
+
+    return run
+
+
 def kept_in_worker(name: str, make: Callable[[], ChunkEncoder]) -> ChunkEncoder:
     """The encoder that an earlier task of this worker process made under ``name``, or a new one.
 

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyflow.llm.chunks import LOW_BYTES, ragged_index, text_buffers, text_groups
+from tallyflow.llm.chunks import LOW_BYTES, ragged_index, returns_memory, text_buffers, text_groups
 from tallyflow.llm.tables import read_documents, stored, whole_text
 
 SHINGLE_WORDS = 5
@@ -141,6 +141,7 @@ def signatures(text: Column) -> Column:
     coordinate, for bucket keys and estimates of similarity.
     """
 
+    @returns_memory
     def sign(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
             node, sketch = [np.zeros(0, np.int64)], []
@@ -201,6 +202,7 @@ def rare_shingle_pairs(texts: DataFrame) -> DataFrame:
     time but no pair.
     """
 
+    @returns_memory
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(CELLS, np.int64)
         for batch in batches:
@@ -213,6 +215,7 @@ def rare_shingle_pairs(texts: DataFrame) -> DataFrame:
     frequency = np.zeros(CELLS, np.int64)
     frequency[total["cell"].to_numpy()] = total["n"].to_numpy()
 
+    @returns_memory
     def rarest(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
             sizes, shared, leading, left, weights = [np.zeros(1, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, bool)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]

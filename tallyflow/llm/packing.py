@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyflow.llm.chunks import library_encoder, text_groups
+from tallyflow.llm.chunks import library_encoder, returns_memory, text_groups
 from tallyflow.llm.tables import read_documents, stored, whole_text
 
 SEQUENCE_TOKENS = 2048
@@ -104,6 +104,7 @@ def pack_pieces(pieces: DataFrame, keys: list[str], capacity: int = SEQUENCE_TOK
 def token_bytes(text: Column, tokenizer_json: str, end_id: int) -> Column:
     """Ids of a text and the end id after them, as little-endian unsigned 32-bit integers."""
 
+    @returns_memory
     def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = library_encoder(tokenizer_json)
         end = np.array([end_id], dtype="<u4").tobytes()
