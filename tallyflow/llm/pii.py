@@ -7,11 +7,12 @@ each proposal by its format and by the words before it.  They learn from the cor
 proposals that a strict span covers are positive, clear non-matches (failed check digits,
 dates, plain numbers) are negative, and the rest are unlabelled and teach nothing.  A
 proposal is selected when it scores like the confirmed ones of its kind: above a threshold
-that nearly all confirmed spans of texts kept out of the fitting reach.
+that nearly all confirmed spans of texts kept out of the fitting reach, or where the trees are sure.
 """
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,8 +28,12 @@ EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){15,18}+(?![\x20-]?[0-9])"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-# The generators: an address with its @ or dots spelt out, and any group of 7 or more digits.
-LOOSE_EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++\x20?(?:@|[(\[]at[)\]])\x20?[A-Za-z0-9-]++(?:\x20?(?:\.|[(\[]dot[)\]])\x20?[A-Za-z0-9-]++)++"
+# The generators: an address with its @ or dots spelt out, and any group of 7 or more digits.  An @ has
+# spaces on both sides or on none, and a dot on none, so that no address runs into a mention or the next sentence.
+LOOSE_EMAIL = (
+    r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++(?:@|\x20@\x20|\x20?[(\[]at[)\]]\x20?)"
+    r"[A-Za-z0-9-]++(?:(?:\.|\x20?[(\[]dot[)\]]\x20?)[A-Za-z0-9-]++)++"
+)
 LOOSE_NUMBER = r"(?<![A-Za-z0-9])[+(]{0,2}[0-9](?:[\x20()./-]{0,2}[0-9]){6,}+(?![A-Za-z0-9])"
 # Words before a number or an address that name what follows.
 CONTEXT = r"(?i)(?:mail|phone|tel|fax|call|mobile|card|visa|credit|ip|host|server|contact)[a-z]*[\x20:.=#-]*$"
@@ -38,8 +43,28 @@ NO_PHONE = (
     r"^(?:[0-9]{4}[./-][0-9]{1,2}[./-][0-9]{1,2}(?:\x20[0-9]+)?|[0-9]{1,2}[./-][0-9]{1,2}[./-][0-9]{4}"
     r"|(?:(?:19|20)[0-9]{2}[\x20/.-]*){2,}|[0-9]+(?:\.[0-9]+){3}|[0-9]+(?:\.[0-9]+)?)$"
 )
+# Addresses end in a name of letters; a capitalised one begins a sentence.
+NO_EMAIL = r"(?:[.)\]\x20][A-Za-z0-9-]*[0-9-][A-Za-z0-9-]*|[.)\]\x20][A-Za-z]|\.[A-Z][a-z]+)$"
+# Digits without separators that are too short for most cards: times in milliseconds, article numbers.
+NO_CARD = r"^[0-9]{12,14}$"
+# Made-up examples of every kind, which join the corpus for fitting.  A kind that the corpus never confirms gets
+# its threshold from them.
+EXAMPLES = (
+    "write to jane.doe@example.org",
+    "jane@example.com",
+    "host 192.0.2.17",
+    "from 198.51.100.23 on",
+    "card 4111 1111 1111 1111",
+    "paid with 5555-5555-5555-4444",
+    "call +1 (555) 010-0000",
+    "+1 (555) 010-0199",
+    "phone +1 555-010-0142",
+    "+1 555 010 0123 in the evening",
+)
 # The share of held-out confirmed spans that a threshold lets pass.
 RECALL = 0.95
+# No threshold lies above this score, at which a proposal is ten times as likely a confirmed span as a clear non-match.
+SURE = math.log(10)
 
 
 def luhn(value: Column) -> Column:
@@ -104,7 +129,7 @@ def features(text: Column, span: Column) -> list[Column]:
         F.rlike(value, F.lit(r"\([0-9]{2,4}\)")),
         F.rlike(value, F.lit(r"[0-9]{3}[\x20.-][0-9]{4}$")),
         F.rlike(value, F.lit(r"[.)\]]\x20?[A-Za-z]{2,6}$")),
-        F.rlike(value, F.lit(r"[/.]")),
+        F.rlike(value, F.lit(r"[/.]|dot[)\]]")),
         F.rlike(before, F.lit(CONTEXT)),
     ]
 
@@ -113,11 +138,12 @@ N_FEATURES = 12
 
 
 def non_match(text: Column, span: Column) -> Column:
-    """Whether a proposal is clearly not of its kind.  Plain digits after a telling word may be a phone number."""
+    """Whether a proposal is clearly not of its kind.  Plain digits after a telling word may be a phone or card number."""
     value, kind = span["value"], span["kind"]
     told = features(text, span)[-1] & F.rlike(value, F.lit("^[0-9]+$"))
     return (
-        F.when(kind == "card", ~luhn(value))
+        F.when(kind == "email", F.rlike(value, F.lit(NO_EMAIL)))
+        .when(kind == "card", ~luhn(value) | (F.rlike(value, F.lit(NO_CARD)) & ~told))
         .when(kind == "ip", ~octets(value))
         .when(kind == "phone", F.rlike(value, F.lit(NO_PHONE)) & ~told)
         .otherwise(F.lit(False))
@@ -139,11 +165,12 @@ def proposals(text: Column, strict: Column) -> Column:
 
 
 def fit_selector(docs: DataFrame, text: str = "text") -> tuple[list[Tree], dict[str, float]]:
-    """Trees and a threshold for each kind, from all proposals of ``docs``.
+    """Trees and a threshold for each kind, from all proposals of ``docs`` and ``EXAMPLES``.
 
     What reaches the driver is one row per combination of features, at most 2 ** 12.
     """
-    found = docs.select(whole_text(text).alias("t")).select("t", strict_spans(F.col("t")).alias("strict"))
+    examples = docs.sparkSession.range(1).select(F.explode(F.array(*[F.lit(e) for e in EXAMPLES])).alias("t"))
+    found = docs.select(whole_text(text).alias("t")).union(examples).select("t", strict_spans(F.col("t")).alias("strict"))
     counts = (
         found.select((F.pmod(F.xxhash64("t"), F.lit(4)) == 0).alias("held"), F.explode(proposals(F.col("t"), F.col("strict"))).alias("p"))
         .where("p.known or p.wrong")
@@ -163,7 +190,7 @@ def fit_selector(docs: DataFrame, text: str = "text") -> tuple[list[Tree], dict[
         own = [r for r in counts if kind_of(r["bits"]) == kind]
         # A small corpus may have no confirmed span among the held-out texts.
         part = "held_known" if any(r["held_known"] for r in own) else "known"
-        return recall_threshold({r["bits"]: r[part] for r in own}, trees, RECALL)
+        return min(SURE, recall_threshold({r["bits"]: r[part] for r in own}, trees, RECALL))
 
     return trees, {k: threshold(k) for k in KINDS}
 
@@ -197,11 +224,11 @@ def by_kind(spans: Column) -> Column:
 def redact(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with each span of personal data replaced by its kind in brackets.
 
-    All rows and columns stay; a null text stays null.
+    All rows and columns stay, whatever their names; a null text stays null.
     """
-    found = find_personal_data(docs, text)
-    clean = replaced(F.col(text), in_order(F.col("pii_spans"), KINDS))
-    return found.select(*[clean.alias(c) if c == text else F.col(c) for c in docs.columns])
+    found = find_personal_data(docs.select(F.struct(*[c for c in docs.columns if c != text]).alias("others"), F.col(text).alias("text")))
+    clean = replaced(F.col("text"), in_order(F.col("pii_spans"), KINDS))
+    return found.select(*[clean.alias(c) if c == text else F.col("others")[c].alias(c) for c in docs.columns])
 
 
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

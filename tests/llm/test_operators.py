@@ -223,3 +223,15 @@ def test_unconfirmed_numbers_are_masked_however_many(spark):
     got = {r.doc_id: r.text for r in pii.redact(rows).collect()}
     assert {got[i] for i in range(220)} == {"call [PHONE] or mail [EMAIL]"}
     assert [got[i] for i in range(220, 238)] == texts[220:]
+
+
+def test_prose_stays_and_loose_numbers_go_without_any_strict_match(spark):
+    prose = ["thanks @john. See you there", "tickets 2 @ 5.50 each", "look [at] this. Now", "it took 1700000000000 ms", "built on 2024-01-02"]
+    mails = [f"write to user{i}@example.org" for i in range(30)]
+    texts = prose + mails + ["call (555) 010-0000 now", "mail jane @ example.org", "mail jane [at] example [dot] org"]
+    rows = spark.createDataFrame([(t, "own", i) for i, t in enumerate(texts)], "text string, pii_spans string, doc_id long")
+    got = pii.redact(rows)
+    assert got.columns == rows.columns and {r.pii_spans for r in got.collect()} == {"own"}
+    expected = prose + ["write to [EMAIL]"] * 30 + ["call [PHONE] now", "mail [EMAIL]", "mail [EMAIL]"]
+    assert [r.text for r in got.orderBy("doc_id").collect()] == expected
+    assert pii.redact(rows.select("text").limit(0)).count() == 0
