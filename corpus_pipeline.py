@@ -28,7 +28,7 @@ def reject_junk(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, without the lines that their source repeats on many pages."""
-    return _recounted(line_dedup.drop_boilerplate(docs), docs.columns)
+    return _recounted(line_dedup.drop_boilerplate(docs, count_as=None), docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -62,26 +62,31 @@ def drop_boilerplate(
     text: str = "text",
     ratio: float = BOILERPLATE_RATIO,
     least_pages: int = LEAST_PAGES,
+    count_as: str | None = "n_lines_dropped",
 ) -> DataFrame:
-    """``pages`` with boilerplate lines removed from ``text``, and ``n_lines_dropped`` added.
+    """``pages`` with boilerplate lines removed from ``text``, and their number added.
 
     All rows stay, in all columns; blank lines stay too.  A null text stays null, and rows
-    with a null site form a site of their own.
+    with a null site form a site of their own.  The number of lines dropped is named
+    ``count_as``, which replaces a column of that name; None leaves it out.
     """
     # Stored, so that its size is known and texts are shuffled only if there is too much to broadcast.
     found = stored(boilerplate_lines(pages, site, text, ratio, least_pages), "boilerplate")
-    found = found.select(F.col("site").alias("_site"), F.col("boilerplate").alias("_boilerplate"))
-    joined = pages.join(found, pages[site].eqNullSafe(found["_site"]), "left")
-    hits = F.array_intersect(_line_keys(F.col(text)), "_boilerplate")
-    marked = joined.withColumn("_hits", F.when(F.col("_boilerplate").isNotNull(), hits))
-    kept = F.filter(_lines(F.col(text)), lambda line: (_bare(line) == "") | ~F.array_contains("_hits", F.xxhash64(_bare(line))))
-    cleaned = marked.withColumn("_kept", F.when(F.size("_hits") > 0, kept))
-    short = F.array_join("_kept", "\n")
-    changed = F.col("_kept").isNotNull()
-    n_lines = F.size(_lines(F.col(text))) - F.size("_kept")
+    others = [c for c in pages.columns if c not in (text, count_as)]
+    packed = F.struct(F.col(site).alias("site"), *[F.col(c).alias(f"c{i}") for i, c in enumerate(others)])
+    rows = pages.select(packed.alias("page"), F.col(text).alias("text"))
+    joined = rows.join(found, F.col("page.site").eqNullSafe(found["site"]), "left")
+    hits = F.array_intersect(_line_keys(F.col("text")), "boilerplate")
+    marked = joined.withColumn("hits", F.when(F.col("boilerplate").isNotNull(), hits))
+    kept = F.filter(_lines(F.col("text")), lambda line: (_bare(line) == "") | ~F.array_contains("hits", F.xxhash64(_bare(line))))
+    cleaned = marked.withColumn("kept", F.when(F.size("hits") > 0, kept))
+    changed = F.col("kept").isNotNull()
+    columns = {c: F.col("page")[f"c{i}"] for i, c in enumerate(others)}
+    columns[text] = F.when(changed, F.array_join("kept", "\n")).otherwise(F.col("text"))
+    n_lines = F.when(changed, F.size(_lines(F.col("text"))) - F.size("kept")).otherwise(0).cast("long")
     return cleaned.select(
-        *[F.when(changed, short).otherwise(F.col(text)).alias(text) if c == text else F.col(c) for c in pages.columns],
-        F.when(changed, n_lines).otherwise(0).cast("long").alias("n_lines_dropped"),
+        *[columns[c].alias(c) for c in pages.columns if c != count_as],
+        *([] if count_as is None else [n_lines.alias(count_as)]),
     )
 
 

@@ -132,8 +132,8 @@ def judge(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES)
 
 
 def good_documents(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """The rows of ``docs`` that pass, unchanged."""
-    return judge(docs.drop("quality"), text, rules).where("quality.kept").drop("quality")
+    """The rows of ``docs`` that pass, unchanged in all columns."""
+    return judge(docs.select(F.struct("*").alias("doc")), f"doc.`{text}`", rules).where("quality.kept").select("doc.*")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,9 @@
 Patterns find candidates; the corpus tells what they are worth.  An example key from a
 manual is copied into many repositories by many owners, while a live credential stays with
 its owner.  So candidates are hashed and counted by distinct repositories and owners.
-That count also decides about values without a telling name or prefix: long mixed strings
-count as secrets only where one owner alone holds them.
+So does one that a single owner repeats through many repositories, such as a manual's.
+The counts also decide about values without a telling name or prefix: long mixed strings
+count as secrets only where they look live.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyflow.llm.spans import described, find_spans, in_order, overlap
+from tallyflow.llm.spans import SPAN, described, find_spans, in_order, no_spans, overlap
 from tallyflow.llm.tables import read_documents, stored, whole_text
 
 KINDS = ("assign", "access", "hex", "mixed")
@@ -22,8 +23,9 @@ HEX = r"[0-9a-f]{16,}"
 # Candidates without a name or prefix: long strings of letters in both cases and digits.
 MIXED = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{24,}+"
 LEAST_VALUE = 12
-# Held by more owners than this, a value is a copied example.
+# Held by more owners than this, or by more repositories even of one owner, a value is a copied example.
 LIVE_OWNERS = 1
+LIVE_REPOSITORIES = 10
 
 
 def named_secrets(text: Column) -> Column:
@@ -62,32 +64,41 @@ def ownership(found: DataFrame, repository: str, owner: str) -> DataFrame:
 
 
 def scan_secrets(files: DataFrame, repository: str, owner: str, text: str = "text") -> DataFrame:
-    """``files`` without ``text`` and with ``named``, ``secrets`` and ``live``, arrays of spans by start.
+    """``files`` without ``text`` and with ``named``, ``secrets``, ``live`` and ``held``, arrays by start.
 
-    ``named`` has what the patterns find.  ``secrets`` adds mixed strings that one owner alone
-    holds.  ``live`` are those of ``secrets`` that no second owner holds.  A null text has no
-    spans.  Repeated rows keep their own results and count as one repository.
+    ``named`` has the spans that the patterns find.  ``live`` are candidates that one owner
+    alone holds, in at most ``LIVE_REPOSITORIES`` repositories; ``secrets`` adds the mixed
+    strings among them to ``named``.  ``held`` gives ``n_repositories`` and ``n_owners`` of every
+    candidate.  A null text has no spans.  Repeated rows keep their own results and count as
+    one repository.  Other columns named like the added ones are replaced.
     """
-    others = [c for c in files.columns if c not in (text, "named", "secrets", "live", "candidates")]
-    needed = files.select(*others, named_secrets(whole_text(text)).alias("named"), whole_text(text).alias("_text"))
-    found = needed.select(*others, "named", F.concat("named", mixed_strings(F.col("_text"), F.col("named"))).alias("candidates"))
-    found = stored(found, "secret-candidates")
-    numbered = found.select("*", F.monotonically_increasing_id().alias("_row"))
-    counts = ownership(found, repository, owner)
+    others = [c for c in files.columns if c not in (text, "named", "secrets", "live", "held")]
+    kept = F.struct(F.col(repository).alias("repository"), F.col(owner).alias("owner"), *[F.col(c).alias(f"c{i}") for i, c in enumerate(others)])
+    needed = files.select(kept.alias("file"), named_secrets(whole_text(text)).alias("named"), whole_text(text).alias("text"))
+    found = needed.select("file", "named", F.concat("named", mixed_strings(F.col("text"), F.col("named"))).alias("candidates"))
+    # Numbered before it is stored, so that every later reading sees the same numbers.
+    found = stored(found.withColumn("row", F.monotonically_increasing_id()), "secret-candidates")
+    counts = ownership(found.select("file.repository", "file.owner", "candidates"), "repository", "owner")
+    place = F.struct(F.col("span.start").alias("start"), F.array_position(F.array(*[F.lit(k) for k in KINDS]), F.col("span.kind")).alias("kind"))
     judged = (
-        numbered.select("_row", F.explode("candidates").alias("span"))
+        found.select("row", F.explode("candidates").alias("span"))
         .withColumn("secret", secret_key(F.col("span")))
         .join(counts, "secret")
-        .where(F.col("n_owners") <= LIVE_OWNERS)
-        .groupBy("_row")
-        .agg(F.collect_list("span").alias("owned"))
+        .groupBy("row")
+        .agg(F.array_sort(F.collect_list(F.struct(place.alias("place"), "span", "n_repositories", "n_owners"))).alias("held"))
     )
-    owned = F.coalesce(F.col("owned"), F.filter("candidates", lambda s: F.lit(False)))
-    return (
-        numbered.join(judged, "_row", "left")
-        .withColumn("live", in_order(owned, KINDS))
-        .withColumn("secrets", in_order(F.concat("named", F.filter(owned, lambda s: s["kind"] == "mixed")), KINDS))
-        .select(*others, "named", "secrets", "live")
+    alone = lambda h: (h["n_owners"] <= LIVE_OWNERS) & (h["n_repositories"] <= LIVE_REPOSITORIES)
+    spans = lambda held: F.coalesce(F.transform(held, lambda h: h["span"]), no_spans())
+    live = spans(F.filter("held", alone))
+    return found.join(judged, "row", "left").select(
+        *[F.col("file")[f"c{i}"].alias(c) for i, c in enumerate(others)],
+        "named",
+        spans(F.filter("held", lambda h: (h["span"]["kind"] != "mixed") | alone(h))).alias("secrets"),
+        live.alias("live"),
+        F.coalesce(
+            F.transform("held", lambda h: F.struct(h["span"].alias("span"), h["n_repositories"].alias("n_repositories"), h["n_owners"].alias("n_owners"))),
+            F.array().cast(f"array<struct<span:{SPAN},n_repositories:bigint,n_owners:bigint>>"),
+        ).alias("held"),
     )
 
 
@@ -101,4 +112,6 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(described(F.col("named")), 256).alias("base_sha256"),
         described(F.col("secrets")).alias("spans"),
         described(F.col("live")).alias("live_spans"),
+        F.transform("held", lambda h: h["n_repositories"]).alias("n_repositories"),
+        F.transform("held", lambda h: h["n_owners"]).alias("n_owners"),
     )

@@ -79,15 +79,17 @@ def assign_shards(rows: DataFrame, key: str, shards: int, ties: list[str] | None
 
     The result depends on the rows, ``shards`` and ``seed`` only.  With fewer rows than
     shards the last shards stay empty; an empty table stays empty.  Columns of ``rows`` named
-    like the added ones (or ``row_number``, ``row_count``, ``number_group``) are replaced.
+    ``shard`` or ``slot`` are replaced; all others stay.
     """
-    place = F.col("place")
-    return (
-        numbered(rows.drop("row_number", "row_count", "shard", "slot"), key, ties or [])
-        .withColumn("place", permuted(F.col("row_number"), F.col("row_count"), seed))
-        .withColumn("shard", (place % shards).cast("int"))
-        .withColumn("slot", F.floor(place / shards))
-        .drop("place", "row_number", "row_count")
+    others = [c for c in rows.columns if c not in ("shard", "slot")]
+    order = [F.col(c).alias(f"order{i}") for i, c in enumerate([key, *(ties or [])])]
+    packed = rows.select(F.struct(*[F.col(c).alias(f"c{i}") for i, c in enumerate(others)]).alias("row"), *order)
+    places = numbered(packed, "order0", [f"order{i}" for i in range(1, len(order))])
+    places = places.withColumn("place", permuted(F.col("row_number"), F.col("row_count"), seed))
+    return places.select(
+        *[F.col("row")[f"c{i}"].alias(c) for i, c in enumerate(others)],
+        (F.col("place") % shards).cast("int").alias("shard"),
+        F.floor(F.col("place") / shards).alias("slot"),
     )
 
 

@@ -235,3 +235,34 @@ def test_prose_stays_and_loose_numbers_go_without_any_strict_match(spark):
     expected = prose + ["write to [EMAIL]"] * 30 + ["call [PHONE] now", "mail [EMAIL]", "mail [EMAIL]"]
     assert [r.text for r in got.orderBy("doc_id").collect()] == expected
     assert pii.redact(rows.select("text").limit(0)).count() == 0
+
+
+def test_a_secret_copied_within_one_source_is_not_live(spark):
+    manual, own = "token=0a1b2c3d4e5f60718", "token=99aa88bb77cc66dd5"  # made up
+    rows = [(i, manual + f" page {i}", "docs") for i in range(12)] + [(50, own, "docs"), (51, "Zz9" * 10, "docs")]
+    got = {r.doc_id: r for r in secrets.scan_secrets(spark.createDataFrame(rows, "doc_id long, text string, source string"), "doc_id", "source").collect()}
+    assert got[3].live == [] and [s.kind for s in got[3].named] == ["assign", "hex"]
+    assert {(h.n_repositories, h.n_owners) for h in got[3].held} == {(12, 1)}
+    assert [s.kind for s in got[50].live] == ["assign", "hex"] and [s.kind for s in got[51].secrets] == ["mixed"]
+
+
+CLASHES = ["quality", "n_lines_dropped", "site", "boilerplate", "hits", "row", "place", "group_start", "number_group", "row_number", "owned", "strict_spans", "pii_spans", "class_id", "node", "kept"]
+
+
+def test_columns_of_the_caller_survive_whatever_their_names(spark):
+    texts = [*TEXTS, " ".join(f"the word{i}" for i in range(60))]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("source", F.lit("s"))
+    rows = rows.select("*", *[F.lit(f"own {c}").alias(c) for c in CLASHES])
+    results = [
+        quality.good_documents(rows),
+        line_dedup.drop_boilerplate(rows, count_as=None),
+        near_dedup.without_near_duplicates(rows),
+        pii.redact(rows),
+        sharding.assign_shards(rows, "doc_id", 3).drop("shard", "slot"),
+    ]
+    for got in results:
+        assert Counter(got.columns) == Counter(rows.columns)
+        kept = got.select(*CLASHES).distinct().collect()
+        assert [tuple(r) for r in kept] == [tuple(f"own {c}" for c in CLASHES)]
+    found = secrets.scan_secrets(rows, "doc_id", "source").select("doc_id", "owned", "row").collect()
+    assert len(found) == len(texts) and {(r.owned, r.row) for r in found} == {("own owned", "own row")}
