@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.llm.chunks import LOW_BYTES, ragged_index, returns_memory, text_buffers, text_groups
-from tallyflow.llm.tables import read_documents, stored, whole_text
+from tallyflow.llm.tables import likely_among, read_documents, stored, whole_text
 
 SHINGLE_WORDS = 5
 BANDS, ROWS = 30, 8
@@ -253,12 +253,15 @@ def similar_pairs(nodes: DataFrame, docs: DataFrame) -> list[DataFrame]:
     """
     met = nodes.select("node", F.explode(band_keys(F.col("sketch"))).alias("bucket"))
     crowds = stored(met.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1"), "buckets")
-    met = stored(met.join(crowds, "bucket").select("bucket", "node", F.col("node").alias("label")), "bucket-members")
-    # Texts of candidates only.  A merge join moves each text once, whatever the number of candidates.
-    candidates = stored(nodes.select("node", "doc_id").join(met.select("node").distinct(), "node", "left_semi"), "candidates")
-    texts = stored(docs.select("doc_id", whole_text().alias("text")).join(candidates.hint("merge"), "doc_id"), "candidate-texts")
+    met = likely_among(met, "bucket", crowds).join(crowds, "bucket")
+    met = stored(met.select("bucket", "node", F.col("node").alias("label")), "bucket-members")
+    # Most texts share no bucket: only those that do, and their sketches, are moved from here on.
+    candidates = stored(likely_among(nodes, "node", met).join(met.select("node").distinct(), "node"), "candidates")
+    texts = likely_among(docs.select("doc_id", whole_text().alias("text")), "doc_id", candidates)
+    # A merge join moves each text once, whatever the number of candidates.
+    texts = stored(texts.join(candidates.select("node", "doc_id").hint("merge"), "doc_id"), "candidate-texts")
     texts = texts.select("node", "text")
-    sketches = nodes.select("node", "sketch")
+    sketches = candidates.select("node", "sketch")
 
     def side(table: DataFrame, name: str, value: str) -> DataFrame:
         return table.select(F.col("node").alias(name), F.col(value).alias(f"{name}_{value}"))
@@ -272,10 +275,10 @@ def similar_pairs(nodes: DataFrame, docs: DataFrame) -> list[DataFrame]:
             .where(F.col("estimate") > SIMILAR - DOUBT),
             "estimates",
         )
+        doubtful = estimated.where(F.col("estimate") < SIMILAR + DOUBT)
         settled = (
-            estimated.where(F.col("estimate") < SIMILAR + DOUBT)
-            .join(side(texts, "node", "text"), "node")
-            .join(side(texts, "hub", "text"), "hub")
+            doubtful.join(likely_among(side(texts, "node", "text"), "node", doubtful), "node")
+            .join(likely_among(side(texts, "hub", "text"), "hub", doubtful), "hub")
             .select("node", "hub", text_similarity(F.col("node_text"), F.col("hub_text")).alias("similarity"))
             .where(F.col("similarity") >= SIMILAR)
             .select("node", "hub")
@@ -297,8 +300,8 @@ def similar_pairs(nodes: DataFrame, docs: DataFrame) -> list[DataFrame]:
             pairs = met.join(others, "bucket").where("node < hub and label != hub_label")
             return [*found, similar(pairs.select("node", "hub"))]
         if open_pairs > before / 2:
-            crowded = met.select("node", "label").distinct()
-            return [*found, similar(rare_shingle_pairs(texts.join(crowded, "node")))]
+            crowded = stored(met.select("node", "label").distinct(), "crowded")
+            return [*found, similar(rare_shingle_pairs(likely_among(texts, "node", crowded).join(crowded, "node")))]
         before = open_pairs
         company = met.groupBy("node").agg(F.sum("crowd").alias("company"))
         hubs = met.join(company, "node").groupBy("bucket").agg(F.max(F.struct("company", "node", "label")).alias("top"))

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from tallyflow.session import checkpoint_root
 from tallyflow.sources.tables import table_path
 
+# Bits in which ``likely_among`` marks keys, in words of 64: at most some ten MB for a task.
+KEY_BITS = 1 << 25
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``documents`` table of ``data_dir``."""
@@ -39,3 +42,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def whole_text(column: str = "text"):
     """The text as a column, with null read as empty."""
     return F.coalesce(F.col(column), F.lit(""))
+
+
+def likely_among(df: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """The rows of ``df`` whose ``column`` is in that column of ``keys``, and a few others.
+
+    For use before a join that needs few rows of a large table, so that the others are not
+    shuffled.  Every task gets a bitmap of the hashed keys.  Its size is bounded: more keys let
+    more of the other rows through, and the join drops those.
+    """
+    bit = F.pmod(F.xxhash64(column), F.lit(KEY_BITS))
+    word, place = F.shiftright(bit, 6).alias("key_word"), F.pmod(bit, F.lit(64)).cast("int")
+    marks = keys.select(word, F.call_function("shiftleft", F.lit(1).cast("long"), place).alias("mark"))
+    marks = marks.groupBy("key_word").agg(F.bit_or("mark").alias("key_marks"))
+    return df.select("*", word).join(F.broadcast(marks), "key_word").where(F.getbit("key_marks", place) == 1).select(df.columns)

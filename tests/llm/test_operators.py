@@ -18,7 +18,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tallyflow.llm import bpe, chunks, line_dedup, near_dedup, packing, pii, quality, secrets, sharding, token_files, topk
+from tallyflow.llm import bpe, chunks, line_dedup, near_dedup, packing, pii, quality, secrets, sharding, tables, token_files, topk
 from tallyflow.llm.perfect_hash import PerfectHash
 from tallyflow.llm.tables import scratch_path
 
@@ -187,6 +187,36 @@ def test_near_copies_are_found_among_pages_of_one_template(spark):
     assert got == {i: i for i in range(300)} | {300: 209}
 
 
+def test_near_copies_are_found_without_moving_the_other_texts(spark, monkeypatch, capsys):
+    texts = [" ".join(f"w{i}x{k}" for k in range(30)) for i in range(2000)]
+    rows = spark.createDataFrame([*enumerate(texts), (2000, texts[7] + " end")], "doc_id long, text string")
+    moved = {}
+
+    def counted(df, name):
+        df.collect()
+        capsys.readouterr()
+        df.explain("formatted")
+        final = capsys.readouterr().out.split("== Initial Plan ==")[0]
+        moved.setdefault(name, [int(float(n)) for n in re.findall(r"ShuffleQueryStage.*rowCount=([0-9.E+]+)", final)])
+        return tables.stored(df, name)
+
+    monkeypatch.setattr(near_dedup, "stored", counted)
+    got = {r.doc_id: r.class_id for r in near_dedup.near_duplicate_classes(rows).collect()}
+    assert got == {i: i for i in range(2000)} | {2000: 7}
+    for name in ("bucket-members", "candidates", "candidate-texts"):
+        assert moved[name] and max(moved[name]) < 200, (name, moved[name])
+
+
+@pytest.mark.parametrize("keys", [[], [None], [3, 3, None, 64, 1999, -5]])
+def test_no_row_with_a_key_is_lost(spark, keys):
+    rows = spark.createDataFrame([*[(i, f"t{i}") for i in range(-10, 2000)], (3, "again"), (None, "none")], "id long, text string")
+    wanted = spark.createDataFrame([(k,) for k in keys], "id long")
+    got = tables.likely_among(rows, "id", wanted)
+    found = Counter((r.id, r.text) for r in got.collect() if r.id in keys and r.id is not None)
+    assert found == Counter((r.id, r.text) for r in rows.collect() if r.id in keys and r.id is not None)
+    assert got.columns == rows.columns and got.count() <= len(keys) + 5
+
+
 def test_quality_measures_equal_a_plain_count(docs):
     rows = docs.union(docs.sparkSession.createDataFrame([(50, "a b c d a b c\nx y\nx y\n" * 3, None, None, None)], SCHEMA))
     judged = quality.judge(rows)
