@@ -38,6 +38,8 @@ LEAST_TEXTS = 3
 PRIOR_TEXTS = 3.0
 TELLING = 2.0
 WORD_COST = 0.05
+# Totals no further apart are equal; sums of costs carry rounding errors.
+ROUNDING = 1e-9
 PREDICTED_FROM = 0.3
 WORD = re.compile(r"\w+")
 PASSAGES = "array<struct<start:int,end:int,score:double>>"
@@ -79,10 +81,10 @@ def maximal_passages(scored: list[tuple[int, float]]) -> list[tuple[int, int, fl
         total += score
         before = len(found) - 1
         while True:
-            # Nearest earlier stretch that starts from a lower total; each one knows its own.
-            while before >= 0 and found[before][0] >= left:
+            # Nearest earlier stretch that starts from no higher total; each one knows its own.
+            while before >= 0 and found[before][0] > left + ROUNDING:
                 before = found[before][4]
-            if before < 0 or found[before][1] >= total:
+            if before < 0 or found[before][1] >= total - ROUNDING:
                 found.append((left, total, first, at, before))
                 break
             left, _, first, _, earlier = found[before]

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import random
 
-from hypothesis import given
+from hypothesis import example, given
 from hypothesis import strategies as st
 
 from tallyflow.llm import toxicity
@@ -44,6 +44,7 @@ def maximal_by_definition(scored, cost):
 
 
 @given(st.dictionaries(st.integers(0, 400), st.floats(2, 6).map(lambda x: round(x, 3)), max_size=12))
+@example({7: 3.0, 68: 4.0})
 def test_scan_finds_all_maximal_passages(scores):
     scored = sorted(scores.items())
     got = [(a, b, round(s, 6)) for a, b, s in toxicity.maximal_passages(scored)]
