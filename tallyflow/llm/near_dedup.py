@@ -26,8 +26,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyflow.llm.chunks import LOW_BYTES, ragged_index, returns_memory, text_buffers, text_groups
-from tallyflow.llm.tables import likely_among, read_documents, stored, whole_text
+from tallyflow.llm.chunks import GROUP_BYTES, LOW_BYTES, ragged_index, returns_memory, text_buffers, text_groups
+from tallyflow.llm.tables import likely_among, no_finer_than, read_documents, stored, whole_text
 
 SHINGLE_WORDS = 5
 BANDS, ROWS = 30, 8
@@ -174,13 +174,22 @@ def text_similarity(a: Column, b: Column) -> Column:
     """Exact weighted Jaccard similarity of two texts; 1 where neither has words."""
 
     def compare(a: pa.Array, b: pa.Array) -> pa.Array:
-        out = []
-        for x, y in zip(a, b):
-            units = [np.sort(weight_units(*text_buffers(pa.array([v.as_py()])))[0]) for v in (x, y)]
-            common = len(np.intersect1d(*units, assume_unique=True))
-            total = len(units[0]) + len(units[1]) - common
-            out.append(common / total if total else 1.0)
-        return pa.array(out, pa.float64())
+        sides = [text_buffers(column) for column in (a, b)]
+        ends = sides[0][1] + sides[1][1]
+        out, first = [np.zeros(0)], 0
+        while first < len(a):
+            end = max(first + 1, int(np.searchsorted(ends, ends[first] + GROUP_BYTES, side="right")) - 1)
+            units = [weight_units(data[at[first] : at[end]], at[first : end + 1] - at[first]) for data, at in sides]
+            unit, pair = (np.concatenate(parts) for parts in zip(*units))
+            order = np.lexsort((unit, pair))
+            unit, pair = unit[order], pair[order]
+            # No unit is in one text twice.
+            shared = pair[1:][(unit[1:] == unit[:-1]) & (pair[1:] == pair[:-1])]
+            common = np.bincount(shared, minlength=end - first)
+            total = np.bincount(pair, minlength=end - first) - common
+            out.append(np.where(total > 0, common / np.maximum(total, 1), 1.0))
+            first = end
+        return pa.array(np.concatenate(out), pa.float64())
 
     return _arrow_pair_udf(compare)(a, b)
 
@@ -252,14 +261,16 @@ def similar_pairs(nodes: DataFrame, docs: DataFrame) -> list[DataFrame]:
     Of all texts that share a bucket, every two are compared or linked through other pairs.
     """
     met = nodes.select("node", F.explode(band_keys(F.col("sketch"))).alias("bucket"))
-    crowds = stored(met.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1"), "buckets")
+    crowds = met.groupBy("bucket").agg(F.count("*").alias("crowd"), F.count("*").alias("linked"))
+    crowds = stored(no_finer_than(crowds.where("crowd > 1"), nodes), "buckets")
     met = likely_among(met, "bucket", crowds).join(crowds, "bucket")
     met = stored(met.select("bucket", "node", F.col("node").alias("label")), "bucket-members")
     # Most texts share no bucket: only those that do, and their sketches, are moved from here on.
     candidates = stored(likely_among(nodes, "node", met).join(met.select("node").distinct(), "node"), "candidates")
     texts = likely_among(docs.select("doc_id", whole_text().alias("text")), "doc_id", candidates)
     # A merge join moves each text once, whatever the number of candidates.
-    texts = stored(texts.join(candidates.select("node", "doc_id").hint("merge"), "doc_id"), "candidate-texts")
+    texts = texts.join(candidates.select("node", "doc_id").hint("merge"), "doc_id")
+    texts = stored(no_finer_than(texts, nodes), "candidate-texts")
     texts = texts.select("node", "text")
     sketches = candidates.select("node", "sketch")
 
@@ -267,9 +278,9 @@ def similar_pairs(nodes: DataFrame, docs: DataFrame) -> list[DataFrame]:
         return table.select(F.col("node").alias(name), F.col(value).alias(f"{name}_{value}"))
 
     def similar(pairs: DataFrame) -> DataFrame:
+        pairs = stored(no_finer_than(pairs.distinct(), nodes), "pairs")
         estimated = stored(
-            pairs.distinct()
-            .join(side(sketches, "node", "sketch"), "node")
+            pairs.join(side(sketches, "node", "sketch"), "node")
             .join(side(sketches, "hub", "sketch"), "hub")
             .select("node", "hub", sketch_similarity(F.col("node_sketch"), F.col("hub_sketch")).alias("estimate"))
             .where(F.col("estimate") > SIMILAR - DOUBT),
@@ -285,12 +296,13 @@ def similar_pairs(nodes: DataFrame, docs: DataFrame) -> list[DataFrame]:
         )
         return stored(estimated.where(F.col("estimate") >= SIMILAR + DOUBT).select("node", "hub").union(settled), "similar")
 
+    def among_crowds(members: DataFrame) -> DataFrame:
+        crowded = stored(no_finer_than(members.select("node", "label").distinct(), nodes), "crowded")
+        return similar(rare_shingle_pairs(likely_among(texts, "node", crowded).join(crowded, "node")))
+
     found: list[DataFrame] = []
     before = float("inf")
     while True:
-        classes = met.groupBy("bucket", "label").agg(F.count("*").alias("n"))
-        crowds = classes.groupBy("bucket").agg(F.sum("n").alias("crowd"), F.sum(F.col("n") * F.col("n")).alias("linked"), F.count("*").alias("classes"))
-        crowds = stored(crowds.where("classes > 1").select("bucket", "crowd", "linked"), "buckets")
         open_pairs, members = crowds.agg(F.sum((F.col("crowd") * F.col("crowd") - F.col("linked")) / 2), F.sum("crowd")).first()
         if not open_pairs:
             return found
@@ -300,36 +312,48 @@ def similar_pairs(nodes: DataFrame, docs: DataFrame) -> list[DataFrame]:
             pairs = met.join(others, "bucket").where("node < hub and label != hub_label")
             return [*found, similar(pairs.select("node", "hub"))]
         if open_pairs > before / 2:
-            crowded = stored(met.select("node", "label").distinct(), "crowded")
-            return [*found, similar(rare_shingle_pairs(likely_among(texts, "node", crowded).join(crowded, "node")))]
+            return [*found, among_crowds(met)]
         before = open_pairs
         company = met.groupBy("node").agg(F.sum("crowd").alias("company"))
         hubs = met.join(company, "node").groupBy("bucket").agg(F.max(F.struct("company", "node", "label")).alias("top"))
-        hubs = stored(hubs.select("bucket", F.col("top.node").alias("hub"), F.col("top.label").alias("hub_label")), "hubs")
+        hubs = hubs.select("bucket", F.col("top.node").alias("hub"), F.col("top.label").alias("hub_label"))
+        hubs = stored(no_finer_than(hubs, nodes), "hubs")
         asked = met.join(hubs, "bucket").where("node != hub")
-        found.append(similar(asked.where("label != hub_label").select("node", "hub")))
+        links = similar(asked.where("label != hub_label").select("node", "hub"))
+        if links.isEmpty():
+            return [*found, among_crowds(met)]
+        found.append(links)
         labels = components(reduce(DataFrame.union, found))
         met = asked.select("bucket", "node").join(labels, "node", "left")
-        met = stored(met.select("bucket", "node", F.coalesce("label", "node").alias("label")), "bucket-members")
+        met = met.select("bucket", "node", F.coalesce("label", "node").alias("label"))
+        met = stored(no_finer_than(met, nodes), "bucket-members")
+        classes = met.groupBy("bucket", "label").agg(F.count("*").alias("n"))
+        crowds = classes.groupBy("bucket").agg(F.sum("n").alias("crowd"), F.sum(F.col("n") * F.col("n")).alias("linked"), F.count("*").alias("classes"))
+        crowds = stored(no_finer_than(crowds.where("classes > 1").select("bucket", "crowd", "linked"), nodes), "buckets")
 
 
 def components(links: DataFrame) -> DataFrame:
-    """The connected component of each node of ``links`` (``node``, ``hub``): its smallest node.
+    """The connected component of each node of ``links`` (``node``, ``hub``), named by one of its nodes.
 
-    Each round takes the smallest label among a node's neighbours, then that label's own
+    Nodes are ranked by their number of links, so that a hub and all its copies agree at once.
+    Each round takes the highest ranked label among a node's neighbours, then that label's own
     label, so the number of rounds grows with the logarithm of the longest path.
     """
-    edges = stored(links.union(links.select("hub", "node")).distinct().toDF("node", "other"), "links")
-    labels, total = edges.groupBy("node").agg(F.least("node", F.min("other")).alias("label")), None
+    edges = links.union(links.select("hub", "node")).distinct().toDF("node", "other")
+    edges = stored(no_finer_than(edges, links), "links")
+    ranks = edges.groupBy("node").agg(F.struct((-F.count("*")).alias("rank"), F.col("node").alias("id")).alias("label"))
+    labels, total = stored(no_finer_than(ranks, edges), "labels"), None
     while True:
-        labels = stored(labels, "labels")
-        seen = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
-        if seen == total:
-            return labels
-        total = seen
         near = edges.join(labels.toDF("other", "label"), "other").select("node", "label").union(labels)
         near = near.groupBy("node").agg(F.min("label").alias("label"))
-        labels = near.join(labels.toDF("label", "next"), "label").select("node", F.least("label", "next").alias("label"))
+        jump = labels.select(F.col("node").alias("id"), F.col("label").alias("next"))
+        near = near.withColumn("id", F.col("label.id")).join(jump, "id").select("node", F.least("label", "next").alias("label"))
+        labels = stored(no_finer_than(near, edges), "labels")
+        # Labels only ever fall, first by rank: equal sums mean that none did.
+        seen = labels.agg(F.sum("label.rank"), F.sum(F.col("label.id").cast("decimal(38,0)"))).first()
+        if seen == total:
+            return labels.select("node", F.col("label.id").alias("label"))
+        total = seen
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -341,10 +365,8 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """
     rows = docs.select("doc_id", signatures(whole_text()).alias("s"))
     signed = stored(rows.select("doc_id", "s.*"), "signatures")
-    nodes = stored(
-        signed.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch")),
-        "nodes",
-    )
+    nodes = signed.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch"))
+    nodes = stored(no_finer_than(nodes, signed), "nodes")
     found = similar_pairs(nodes, docs)
     named = nodes.select("node", "doc_id")
     if found:
@@ -363,7 +385,8 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     Rows that share an id stay or go together, and rows without an id stay.
     """
     classes = near_duplicate_classes(docs.select("doc_id", "text"))
-    others = stored(classes.where(F.col("doc_id") != F.col("class_id")).select("doc_id").distinct(), "near-duplicates")
+    others = classes.where(F.col("doc_id") != F.col("class_id")).select("doc_id").distinct()
+    others = stored(no_finer_than(others, classes), "near-duplicates")
     return docs.join(others, "doc_id", "left_anti")
 
 

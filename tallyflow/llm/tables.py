@@ -12,6 +12,8 @@ from tallyflow.sources.tables import table_path
 
 # Bits in which ``likely_among`` marks keys, in words of 64: at most some ten MB for a task.
 KEY_BITS = 1 << 25
+# Tasks for each core in ``no_finer_than``, so that a slow one does not hold up the others.
+TASKS_PER_CORE = 2
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +41,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def no_finer_than(df: DataFrame, source: DataFrame) -> DataFrame:
+    """``df`` in at most as many partitions as ``source`` has files, but enough for all cores.
+
+    For use before ``stored``: a shuffle deals even a few rows to all its partitions, and
+    writing a file for each takes far longer than the rows themselves.  ``source`` is a stored
+    table of about the size of ``df`` or larger, so partitions grow in number with the data.
+    Not for what Python functions return after a shuffle: a task keeps their buffers for every
+    partition it takes over.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.coalesce(max(len(source.inputFiles()), TASKS_PER_CORE * cores))
+
+
 def whole_text(column: str = "text"):
     """The text as a column, with null read as empty."""
     return F.coalesce(F.col(column), F.lit(""))

@@ -208,6 +208,38 @@ def test_near_copies_are_found_without_moving_the_other_texts(spark, monkeypatch
         assert max(moved[name], default=0) < 200, (name, moved[name])
 
 
+def test_small_tables_of_near_copy_search_go_to_few_files(spark, monkeypatch):
+    texts = [" ".join(f"w{i // 2}x{k}" for k in range(60)) + f" end{i}" for i in range(400)]
+    rows = spark.createDataFrame(enumerate(texts), "doc_id long, text string")
+    settings = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before, files = {k: spark.conf.get(k) for k in settings}, {}
+
+    def counted(df, name):
+        table = tables.stored(df, name)
+        files[name] = max(files.get(name, 0), len(table.inputFiles()))
+        return table
+
+    monkeypatch.setattr(near_dedup, "stored", counted)
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        got = {r.doc_id: r.class_id for r in near_dedup.near_duplicate_classes(rows).collect()}
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert got == {i: i // 2 * 2 for i in range(400)}
+    assert {"nodes", "buckets", "candidate-texts", "links", "labels"} <= files.keys()
+    assert max(files.values()) <= tables.TASKS_PER_CORE * spark.sparkContext.defaultParallelism, files
+
+
+def test_exact_similarity_of_many_pairs(spark):
+    words = [f"w{i}" for i in range(104)]
+    pairs = [(" ".join(words), " ".join(words[:54])), ("", " "), ("", "a"), ("a a a a a a", "a a a a a a a")] * 300
+    rows = spark.createDataFrame([(i, *p) for i, p in enumerate(pairs)], "id long, a string, b string").coalesce(1)
+    got = rows.select("id", near_dedup.text_similarity(F.col("a"), F.col("b")).alias("s")).collect()
+    assert {r.id: r.s for r in got} == {i: [0.5, 1.0, 0.0, 2 / 3][i % 4] for i in range(1200)}
+
+
 @pytest.mark.parametrize("keys", [[], [None], [3, 3, None, 64, 1999, -5]])
 def test_no_row_with_a_key_is_lost(spark, keys):
     rows = spark.createDataFrame([*[(i, f"t{i}") for i in range(-10, 2000)], (3, "again"), (None, "none")], "id long, text string")
